@@ -8,6 +8,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def utc_wall(ts: Column) -> Column:
+    """The UTC wall-clock time of a ``timestamp`` as ``timestamp_ntz``.
+
+    Calendar fields, differences and formats taken from the result do not depend
+    on the session time zone.
+    """
+    return F.convert_timezone(None, F.lit("UTC"), ts)
+
+
+def from_utc_wall(ts_ntz: Column) -> Column:
+    """Inverse of :func:`utc_wall`: a UTC wall-clock time back to ``timestamp``."""
+    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), ts_ntz).cast("timestamp")
+
+
 def as_of_literal(as_of: dt.datetime | str) -> Column:
     """A fixed point in time as a timestamp literal; reports never read the clock."""
     if isinstance(as_of, str):

@@ -25,6 +25,35 @@ def round_to(col: Column, scale: int, precision: int = 19) -> Column:
     return F.round(col, scale).cast(DecimalType(precision, scale))
 
 
+def rounded_mean(total: Column, count: Column, scale: int, precision: int = 19) -> Column:
+    """Exact mean ``total / count`` rounded once, half away from zero, to
+    ``scale`` places; NULL when ``count`` is 0 or ``total`` is NULL.
+
+    ``avg`` on decimals first rounds to (input scale + 4) places, and rounding
+    that again can move a value lying just below a half upward. The quotient of
+    a ``decimal(29,4)`` sum by a count keeps 13 places, and a mean of values
+    with 4 places lies at least 1/(200 * count) cents from a rounding
+    half-point, so the single rounding here is exact for counts below 5e8.
+    """
+    return F.round(F.try_divide(total, count), scale).cast(DecimalType(precision, scale))
+
+
+def rounded_mean_sql(total: str, count: str, scale: int, input_scale: int = 4,
+                     precision: int = 19) -> str:
+    """DuckDB expression for :func:`rounded_mean`, in exact integer arithmetic
+    (DuckDB divides decimals in double precision)."""
+    if scale >= input_scale:
+        num = f"CAST({total} * {10 ** scale} AS HUGEINT)"
+        den = f"({count})"
+    else:
+        num = f"CAST({total} * {10 ** input_scale} AS HUGEINT)"
+        den = f"({count}) * {10 ** (input_scale - scale)}"
+    units = f"sign({num}) * ((2 * abs({num}) + {den}) // (2 * {den}))"
+    step = "0." + "0" * (scale - 1) + "1" if scale > 0 else "1"
+    return (f"CASE WHEN ({count}) > 0 THEN CAST(CAST({units} AS DECIMAL(38,0)) * {step} "
+            f"AS DECIMAL({precision},{scale})) END")
+
+
 def salary_level(amount: Column, lo=30000, hi=50000) -> Column:
     """``Low`` below ``lo``, ``Average`` from ``lo`` to ``hi`` inclusive, ``High``
     above; NULL for NULL (there is no ``else`` branch)."""

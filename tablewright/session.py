@@ -2,12 +2,13 @@
 
 Jobs that cut lineage or write intermediate tables put them under the folder the
 cluster names in ``spark.checkpoint.dir``; that folder must be visible to every
-executor (HDFS, S3, a shared mount). This module reads it from the session and
-never invents a machine-local one.
+executor (HDFS, S3, a shared mount). This module reads it from the session; only
+a single-machine ``local[...]`` session without one gets a scratch folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +49,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if path:
             spark.sparkContext.setCheckpointDir(path)
             path = spark.sparkContext.getCheckpointDir() or path
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no cluster to share with: a scratch folder
+        # on this machine is the shared folder.
+        path = tempfile.mkdtemp(prefix="tablewright-checkpoints-")
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir() or path
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor "
