@@ -25,17 +25,27 @@ def round_to(col: Column, scale: int, precision: int = 19) -> Column:
     return F.round(col, scale).cast(DecimalType(precision, scale))
 
 
-def rounded_mean(total: Column, count: Column, scale: int, precision: int = 19) -> Column:
-    """Exact mean ``total / count`` rounded once, half away from zero, to
-    ``scale`` places; NULL when ``count`` is 0 or ``total`` is NULL.
-
-    ``avg`` on decimals first rounds to (input scale + 4) places, and rounding
-    that again can move a value lying just below a half upward. The quotient of
-    a ``decimal(29,4)`` sum by a count keeps 13 places, and a mean of values
-    with 4 places lies at least 1/(200 * count) cents from a rounding
-    half-point, so the single rounding here is exact for counts below 5e8.
+def rounded_mean(total: str, count: str, scale: int, input_scale: int = 4,
+                 precision: int = 19) -> Column:
+    """Exact mean of decimals, rounded once, half away from zero, to ``scale``
+    places; NULL when ``count`` is 0. ``total`` and ``count`` name the columns of
+    an exact sum (values with ``input_scale`` places) and its count.
+
+    ``avg`` on decimals divides to 13 places and then rounds again, which can
+    move a mean lying just below a half-point upward once a group has 100,000
+    or more values. Here the mean is an integer division of the scaled sum,
+    exact for any group size.
     """
-    return F.round(F.try_divide(total, count), scale).cast(DecimalType(precision, scale))
+    units = f"CAST(`{total}` * {10 ** input_scale} AS DECIMAL(38,0))"
+    if scale >= input_scale:
+        num, den = f"({units} * {10 ** (scale - input_scale)})", f"`{count}`"
+    else:
+        num, den = units, f"(`{count}` * {10 ** (input_scale - scale)})"
+    quotient = f"((2 * abs({num}) + {den}) div (2 * {den}))"
+    signed = f"CAST(CASE WHEN `{total}` < 0 THEN -{quotient} ELSE {quotient} END AS DECIMAL(20,0))"
+    step = f"CAST(1E-{scale} AS DECIMAL({scale + 1},{scale}))" if scale else "1"
+    return F.expr(f"CASE WHEN `{count}` > 0 THEN CAST({signed} * {step} "
+                  f"AS DECIMAL({precision},{scale})) END")
 
 
 def rounded_mean_sql(total: str, count: str, scale: int, input_scale: int = 4,

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.functions import money
+
 
 def distinct_rows(df: DataFrame, *cols: str) -> DataFrame:
     """One row per distinct combination of ``cols`` (repeated identical rows of a
@@ -28,6 +30,15 @@ def totals_above(df: DataFrame, keys: Sequence[str], value: str, threshold: Colu
             .where(F.col(total_name) > threshold))
 
 
+def group_means(df: DataFrame, key: str, value: str, mean_name: str, scale: int = 8,
+                precision: int = 23) -> DataFrame:
+    """Exact mean of the non-NULL ``value`` per ``key``, rounded half away
+    from zero to ``scale`` places (NULL when a group has no values)."""
+    sums = df.groupBy(key).agg(F.sum(value).alias("_total"), F.count(value).alias("_n"))
+    return sums.select(key, money.rounded_mean("_total", "_n", scale, precision=precision)
+                       .alias(mean_name))
+
+
 def groups_with_min_mean(df: DataFrame, key: str, value: str,
                          mean_name: str = "avg_salary") -> DataFrame:
     """Every group whose mean of ``value`` equals the lowest group mean; ties kept.
@@ -35,7 +46,7 @@ def groups_with_min_mean(df: DataFrame, key: str, value: str,
     The per-group means form a table with one row per group; the global minimum
     is a one-row aggregate joined back as a broadcast (one row, size known).
     """
-    means = df.groupBy(key).agg(F.avg(value).alias(mean_name)).where(F.col(mean_name).isNotNull())
+    means = group_means(df, key, value, mean_name).where(F.col(mean_name).isNotNull())
     lowest = means.agg(F.min(mean_name).alias("_lowest"))
     return (means.join(F.broadcast(lowest), F.col(mean_name) == F.col("_lowest"))
             .select(key, mean_name))

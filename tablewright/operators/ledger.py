@@ -30,7 +30,8 @@ request; then repeat a round:
 2. every block is folded exactly in ``seq`` order (``mapInPandas`` over
    partitions sorted by account, block and seq): decision legs are judged
    against the running balance, credit legs apply last round's verdict;
-3. credit legs take the new verdict of their transfer.
+3. credit legs take the new verdict of their transfer (at the start of the
+   next round, so each round writes one table).
 
 The earliest wrong verdict moves strictly later each round, so the rounds end in
 the serial answer; in the last round nothing changes and the folded balances are
@@ -184,8 +185,8 @@ def _fold_round(legs: DataFrame, num_partitions: int) -> DataFrame:
     ready = (legs.drop("start").join(starts, ["account", "block"])
              .repartition(num_partitions, "account", "block")
              .sortWithinPartitions("account", "block", "seq", "role"))
-    return ready.select(*[f.name for f in LEG_SCHEMA.fields if f.name not in
-                          ("prev_ok", "before", "after")]).mapInPandas(_fold, LEG_SCHEMA)
+    columns = [f.name for f in LEG_SCHEMA.fields if f.name not in ("prev_ok", "before", "after")]
+    return ready.select(*columns).mapInPandas(_fold, LEG_SCHEMA)
 
 
 def _refresh_credits(folded: DataFrame) -> DataFrame:
@@ -205,20 +206,19 @@ def apply_requests(accounts: DataFrame, requests: DataFrame, kinds: Sequence[str
     spark = accounts.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     judged, legs = _legs(distinct_requests(requests), accounts, kinds, block_size)
-    judged = cut_lineage(judged)
-    state = cut_lineage(legs.withColumn("start", F.lit(None).cast(MONEY)))
+    judged = cut_lineage(judged, "ledger_requests")
+    state = cut_lineage(legs.withColumn("start", F.lit(None).cast(MONEY)), "ledger_legs")
     rounds = 0
     while True:
         rounds += 1
         if rounds > max_rounds:
             raise RuntimeError(f"ledger verdicts did not settle within {max_rounds} rounds")
-        folded = cut_lineage(_fold_round(state, n))
-        changed = folded.where((F.col("role") == DECISION)
-                               & (F.col("ok") != F.col("prev_ok"))).count()
+        refreshed = _refresh_credits(state) if rounds > 1 else state
+        state = cut_lineage(_fold_round(refreshed, n), "ledger_round")
+        changed = state.where((F.col("role") == DECISION)
+                              & (F.col("ok") != F.col("prev_ok"))).count()
         if changed == 0:
-            state = folded
             break
-        state = cut_lineage(_refresh_credits(folded).drop("prev_ok", "before", "after"))
     verdicts = state.where(F.col("role") == DECISION).select("seq", F.col("ok").alias("_ok"))
     decided = (judged.join(verdicts, "seq", "left")
                .withColumn("accepted", F.coalesce(F.col("_ok"), F.lit(False)) & F.col("static_ok"))

@@ -88,8 +88,8 @@ GROUP BY department_id
 def lowest_department_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lowest per-department mean salary, as one row."""
     staff = employees(spark, tables_dir, "employee_id", "department_id", "salary")
-    means = staff.groupBy("department_id").agg(F.avg("salary").alias("m"))
-    return means.agg(F.min("m").cast("decimal(23,8)").alias("min_average_salary"))
+    means = grouping.group_means(staff, "department_id", "salary", "m")
+    return means.agg(F.min("m").alias("min_average_salary"))
 
 
 LOWEST_DEPARTMENT_AVERAGE_SQL = f"""
@@ -614,7 +614,7 @@ def project_staff_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return projects.join(stats, "project_id", "left").select(
         "project_id", "name",
         F.coalesce(F.col("staff_count"), F.lit(0).cast("bigint")).alias("staff_count"),
-        money.rounded_mean(F.col("_total"), F.col("_paid"), 2).alias("avg_salary"))
+        money.rounded_mean("_total", "_paid", 2).alias("avg_salary"))
 
 
 PROJECT_STAFF_STATS_SQL = f"""

@@ -68,11 +68,14 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{base}/tablewright/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` reliably in the checkpoint folder and cut its lineage.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialize ``df`` as a Parquet table in the shared checkpoint folder and
+    return a DataFrame reading it, so later plans start from the written rows.
 
-    Reliable checkpoints survive the loss of the executors that computed them,
-    unlike local checkpoints, so iterative jobs can be resumed after a failure.
+    The written table survives the loss of the executors that computed it
+    (unlike a local checkpoint), and the plan is computed exactly once (an RDD
+    checkpoint of an unpersisted Dataset computes it twice).
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
