@@ -44,3 +44,25 @@ def append(df: DataFrame, path: str) -> None:
 def create_empty(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
     """An empty typed table at ``path``."""
     return write(spark.createDataFrame([], schema), path)
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).isDirectory()
+
+
+def stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
+           ) -> DataFrame:
+    """Read one table as a stream of newly arriving files, with its declared
+    schema. A table stored as a folder is streamed from that folder; a table
+    stored as a single file is streamed from its parent folder, restricted to
+    that file name."""
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
