@@ -54,3 +54,17 @@ def insert_missing(links: DataFrame, parents: DataFrame, key: str,
 def touch_on_update(old: Column, new: Column, stamp: Column) -> Column:
     """``stamp`` where the value really changed (NULL-safe), else NULL."""
     return F.when(~old.eqNullSafe(new), stamp)
+
+
+def raise_once_per_item(items: DataFrame, item_key: str, price: str, chosen: DataFrame,
+                        amount: Column) -> DataFrame:
+    """Add ``amount`` to ``price`` of every item whose key appears in
+    ``chosen`` (one column ``item_key``), once per item however many times it
+    appears: the chosen keys are deduplicated first, so the left join finds at
+    most one match per item and never multiplies item rows."""
+    hit = items.join(chosen.select(item_key).distinct().withColumn("_hit", F.lit(True)),
+                     item_key, "left")
+    types = dict(items.dtypes)
+    return hit.select(*[(F.when(F.col("_hit"), F.col(price) + amount).otherwise(F.col(price))
+                         .cast(types[price]).alias(price)) if c == price else F.col(c)
+                        for c in items.columns])

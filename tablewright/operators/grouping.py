@@ -141,3 +141,42 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int,
     head = df.orderBy(*order).limit(k)
     return head.withColumn(position_name,
                            F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def group_summary(df: DataFrame, key: str, amount: str, key_name: str | None = None,
+                  count_name: str = "count") -> DataFrame:
+    """Per ``key``: row count, largest, smallest and exact total ``amount``."""
+    return df.groupBy(F.col(key).alias(key_name or key)).agg(
+        F.count(F.lit(1)).alias(count_name),
+        F.max(amount).alias("max_amount"), F.min(amount).alias("min_amount"),
+        F.sum(amount).cast("decimal(29,4)").alias("total_amount"))
+
+
+def outer_group_stats(parents: DataFrame, parent_key: str, links: DataFrame, child_key: str,
+                      children: DataFrame, value: str, count_name: str, mean_name: str,
+                      scale: int = 2, input_scale: int = 2, precision: int = 14) -> DataFrame:
+    """Per parent row: the number of distinct children linked to it (links
+    whose child is on file) and their exact mean ``value`` rounded half away
+    from zero to ``scale`` places; 0 and NULL for parents with none.
+
+    Links are deduplicated and aggregated per parent before the join with the
+    parents, so the join sees one row per parent.
+    """
+    linked = links.select(parent_key, child_key).distinct().join(
+        children.select(child_key, value), child_key)
+    stats = linked.groupBy(parent_key).agg(F.count(F.lit(1)).alias(count_name),
+                                           F.sum(value).alias("_total"),
+                                           F.count(value).alias("_n"))
+    return parents.join(stats, parent_key, "left").select(
+        *[F.col(c) for c in parents.columns],
+        F.coalesce(F.col(count_name), F.lit(0).cast("bigint")).alias(count_name),
+        money.rounded_mean("_total", "_n", scale, input_scale=input_scale, precision=precision)
+        .alias(mean_name))
+
+
+def fanout_counts(items_per_parent: Column, staff_per_parent: Column) -> tuple[Column, Column]:
+    """Row counts a report gets when it joins a parent's P items and E staff
+    in one query (each item row repeats per staff row): items counted
+    P * max(E, 1) times and staff max(P, 1) * E times."""
+    p, e = items_per_parent, staff_per_parent
+    return p * F.greatest(e, F.lit(1)), F.greatest(p, F.lit(1)) * e
