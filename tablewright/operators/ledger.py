@@ -80,8 +80,11 @@ class LedgerRun:
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per ``seq`` (rows sharing a seq are copies of one request)."""
-    return requests.dropDuplicates(["seq"])
+    """One row per ``seq``. Rows sharing a seq are identical copies of one
+    request, so a distinct over all columns (a hash aggregate with map-side
+    combine) gives the same rows as deduplicating on seq, without the
+    sort-based ``first()`` aggregate that string and decimal columns force."""
+    return requests.distinct()
 
 
 def _legs(requests: DataFrame, accounts: DataFrame, kinds: Sequence[str], block_size: int
