@@ -1,7 +1,9 @@
 """Ledger jobs: apply money-movement requests and report what they did.
 
 All jobs share :func:`tablewright.operators.ledger.apply_requests`, which applies
-requests in arrival order with the serial result, computed in parallel. Outputs
+requests in arrival order with the serial result, computed in parallel. A run is
+materialized (its legs are written tables) and reused by later reports of the
+same session while the input files are unchanged. Outputs
 that stand for tables (the next accounts table, verdicts, the audit log and
 notification messages) are written; the audit log and notifications are
 appended as one batch per set of requests, replacing a rerun of the same batch
@@ -16,14 +18,25 @@ from pyspark.sql import functions as F
 from tablewright.functions import dates
 from tablewright.operators import ids
 from tablewright.operators import ledger as engine
-from tablewright.session import work_path
+from tablewright.session import input_fingerprint, work_path
 from tablewright.sources import tables
 
 
+# Materialized ledger runs of this process, keyed by session, inputs and kinds.
+_RUNS: dict[tuple, engine.LedgerRun] = {}
+
+
 def _run(spark: SparkSession, tables_dir: str, kinds=engine.KINDS) -> tuple[DataFrame, engine.LedgerRun]:
+    """Apply the requests, or reuse the run this session already made over the
+    same, unchanged input files (its legs are written tables)."""
     accounts = tables.load(spark, tables_dir, "accounts")
     requests = tables.load(spark, tables_dir, "account_requests")
-    return accounts, engine.apply_requests(accounts, requests, kinds)
+    key = (spark.sparkContext.applicationId, tables_dir, tuple(kinds),
+           input_fingerprint(spark, [tables.table_path(tables_dir, "accounts"),
+                                     tables.table_path(tables_dir, "account_requests")]))
+    if key not in _RUNS:
+        _RUNS[key] = engine.apply_requests(accounts, requests, kinds)
+    return accounts, _RUNS[key]
 
 
 def _batch_key(requests: DataFrame) -> str:
