@@ -68,3 +68,38 @@ def raise_once_per_item(items: DataFrame, item_key: str, price: str, chosen: Dat
     return hit.select(*[(F.when(F.col("_hit"), F.col(price) + amount).otherwise(F.col(price))
                          .cast(types[price]).alias(price)) if c == price else F.col(c)
                         for c in items.columns])
+
+
+def modify_column(df: DataFrame, name: str, dtype: str | None = None,
+                  nullable: bool | None = None, default=None) -> DataFrame:
+    """Change a column's type, nullability or default.
+
+    A new type is a cast (ANSI casts fail on values that do not fit, as a
+    column change on a filled table would). Making a column required fails
+    when it holds NULLs; a default fills the NULLs of existing rows only when
+    the column is made required, as a server fills them on such a change.
+    """
+    col = F.col(name) if dtype is None else F.col(name).cast(dtype)
+    if nullable is False:
+        if default is not None:
+            col = F.coalesce(col, F.lit(default).cast(dtype or dict(df.dtypes)[name]))
+        else:
+            missing = df.where(F.col(name).isNull()).limit(1).count()
+            if missing:
+                raise ValueError(f"column {name} holds NULLs and cannot be made required")
+    return df.withColumn(name, col)
+
+
+def fill_defaults(rows: DataFrame, schema_columns: Mapping[str, str],
+                  defaults: Mapping[str, object]) -> DataFrame:
+    """Give rows the columns they omit: each omitted column takes its default
+    (or NULL); columns the rows carry keep their values, NULLs included."""
+    present = set(rows.columns)
+    return rows.select(*[
+        (F.col(name) if name in present else F.lit(defaults.get(name)).cast(dtype)).alias(name)
+        for name, dtype in schema_columns.items()])
+
+
+def safe_modulo(a, b):
+    """``a % b`` that gives NULL for a zero divisor instead of failing."""
+    return F.try_mod(a, b)
