@@ -27,9 +27,10 @@ request; then repeat a round:
 
 1. every block's starting balance is the account's opening balance plus the
    accepted amounts of its earlier blocks (a prefix sum over blocks);
-2. every block is folded exactly in ``seq`` order (``mapInPandas`` over
-   partitions sorted by account, block and seq): decision legs are judged
-   against the running balance, credit legs apply last round's verdict;
+2. every block is folded exactly in ``seq`` order (``applyInPandas`` over
+   hash buckets of blocks, each bucket sorted by account, block and seq):
+   decision legs are judged against the running balance, credit legs apply
+   last round's verdict;
 3. credit legs take the new verdict of their transfer (at the start of the
    next round, so each round writes one table).
 
@@ -57,6 +58,7 @@ DEPOSIT, WITHDRAW, TRANSFER = 0, 1, 2
 DECISION, CREDIT = 0, 1
 MONEY = DecimalType(19, 4)
 DEFAULT_BLOCK_SIZE = 1 << 20
+DEFAULT_LEGS_PER_BUCKET = 200_000
 MAX_ROUNDS = 500
 
 LEG_SCHEMA = StructType([
@@ -182,14 +184,31 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             "before": before_out, "after": after_out})
 
 
-def _fold_round(legs: DataFrame, num_partitions: int) -> DataFrame:
-    """Steps 1 and 2 of a round: block starts, then the exact fold per block."""
-    starts = _block_starts(legs)
-    ready = (legs.drop("start").join(starts, ["account", "block"])
-             .repartition(num_partitions, "account", "block")
-             .sortWithinPartitions("account", "block", "seq", "role"))
+def _fold_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Fold one bucket of blocks: sort its legs by account, block, seq and
+    role, then apply them in that order."""
+    ordered = pdf.sort_values(["account", "block", "seq", "role"], kind="stable")
+    return next(_fold(iter([ordered.reset_index(drop=True)])))
+
+
+def _fold_round(legs: DataFrame, buckets: int, single_block: bool = False) -> DataFrame:
+    """Steps 1 and 2 of a round: block starts, then the exact fold per block.
+
+    When every arrival number falls in one block, each block starts from the
+    account's opening balance and the prefix sum over blocks is skipped. Blocks
+    are hashed into ``buckets`` groups; grouping declares the distribution the
+    fold needs, so Spark always delivers each block whole to one call however
+    the joins before it are planned, and one call folds many blocks.
+    """
+    if single_block:
+        with_starts = legs.withColumn("start", F.col("b0"))
+    else:
+        with_starts = legs.drop("start").join(_block_starts(legs), ["account", "block"])
     columns = [f.name for f in LEG_SCHEMA.fields if f.name not in ("prev_ok", "before", "after")]
-    return ready.select(*columns).mapInPandas(_fold, LEG_SCHEMA)
+    bucketed = with_starts.select(
+        *columns, F.pmod(F.xxhash64("account", "block"), F.lit(buckets)).alias("_bucket"))
+    return bucketed.groupBy("_bucket").applyInPandas(
+        lambda pdf: _fold_bucket(pdf.drop(columns="_bucket")), LEG_SCHEMA)
 
 
 def _refresh_credits(folded: DataFrame) -> DataFrame:
@@ -202,8 +221,8 @@ def _refresh_credits(folded: DataFrame) -> DataFrame:
 
 
 def apply_requests(accounts: DataFrame, requests: DataFrame, kinds: Sequence[str] = KINDS,
-                   block_size: int = DEFAULT_BLOCK_SIZE, max_rounds: int = MAX_ROUNDS
-                   ) -> LedgerRun:
+                   block_size: int = DEFAULT_BLOCK_SIZE, max_rounds: int = MAX_ROUNDS,
+                   legs_per_bucket: int = DEFAULT_LEGS_PER_BUCKET) -> LedgerRun:
     """Apply ``requests`` (seq, kind, account_id, to_account_id, amount, ...) of
     the given ``kinds`` to ``accounts`` (id, balance) in ascending seq."""
     spark = accounts.sparkSession
@@ -211,13 +230,17 @@ def apply_requests(accounts: DataFrame, requests: DataFrame, kinds: Sequence[str
     judged, legs = _legs(distinct_requests(requests), accounts, kinds, block_size)
     judged = cut_lineage(judged, "ledger_requests")
     state = cut_lineage(legs.withColumn("start", F.lit(None).cast(MONEY)), "ledger_legs")
+    first_block, last_block, n_legs = state.agg(F.min("block"), F.max("block"),
+                                                F.count(F.lit(1))).first()
+    single_block = first_block == last_block
+    buckets = max(n, -(-n_legs // legs_per_bucket))
     rounds = 0
     while True:
         rounds += 1
         if rounds > max_rounds:
             raise RuntimeError(f"ledger verdicts did not settle within {max_rounds} rounds")
         refreshed = _refresh_credits(state) if rounds > 1 else state
-        state = cut_lineage(_fold_round(refreshed, n), "ledger_round")
+        state = cut_lineage(_fold_round(refreshed, buckets, single_block), "ledger_round")
         changed = state.where((F.col("role") == DECISION)
                               & (F.col("ok") != F.col("prev_ok"))).count()
         if changed == 0:

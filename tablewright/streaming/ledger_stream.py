@@ -2,8 +2,11 @@
 
 Requests arrive as new files of the requests table. Each micro-batch is joined
 with the accounts table (stream-static join: requests for unknown accounts
-drop out) and grouped by account; ``applyInPandasWithState`` keeps, per
-account, the running balance and the highest ``seq`` applied. Within a batch an
+drop out) and grouped by a hash bucket of the account; ``applyInPandasWithState``
+keeps, per bucket, every account's running balance and the highest ``seq``
+applied. Grouping by bucket rather than by account keeps the number of Python
+calls per batch at the bucket count instead of one per active account, and the
+state of a bucket stays small (accounts / buckets entries). Within a batch an
 account's requests are applied in ascending ``seq``; a request whose ``seq`` is
 not above the highest applied one is a resend of a request already seen and is
 skipped, so each request applies at most once. Arrival numbers grow with
@@ -27,14 +30,19 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (BooleanType, DecimalType, LongType, StructField, StructType)
+from pyspark.sql.types import (ArrayType, BooleanType, DecimalType, LongType, StructField,
+                               StructType)
 
 from tablewright.operators import ids
 from tablewright.sources import tables
 
 MONEY = DecimalType(19, 4)
-STATE_SCHEMA = StructType([StructField("balance", MONEY), StructField("known", BooleanType()),
-                           StructField("last_seq", LongType())])
+DEFAULT_STATE_BUCKETS = 256
+STATE_SCHEMA = StructType([
+    StructField("accounts", ArrayType(LongType())),
+    StructField("balances", ArrayType(MONEY)),
+    StructField("known", ArrayType(BooleanType())),
+    StructField("last_seqs", ArrayType(LongType()))])
 CHANGE_SCHEMA = StructType([StructField("seq", LongType()), StructField("account_id", LongType()),
                             StructField("old_sum", MONEY), StructField("new_sum", MONEY)])
 
@@ -43,22 +51,28 @@ def _missing(value) -> bool:
     return value is None or (isinstance(value, float) and value != value)
 
 
-def apply_account_requests(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-                           ) -> Iterator[pd.DataFrame]:
-    """Apply one account's requests of a micro-batch in ascending seq."""
+def apply_bucket_requests(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+                          ) -> Iterator[pd.DataFrame]:
+    """Apply one state bucket's requests of a micro-batch: per account, in
+    ascending seq, skipping seqs not above the highest already applied."""
     rows = pd.concat(list(batches), ignore_index=True)
-    account = key[0]
+    book: dict[int, list] = {}
     if state.exists:
-        balance, _, last_seq = state.get
-    else:
-        opening = rows["b0"].iloc[0]
-        balance, last_seq = (None if _missing(opening) else opening), None
-    if last_seq is not None:
-        rows = rows[rows["seq"] > last_seq]
-    rows = rows.drop_duplicates("seq").sort_values("seq")
+        accounts, balances, known, last_seqs = state.get
+        for a, b, k, q in zip(accounts, balances, known, last_seqs):
+            book[int(a)] = [None if not k else b, q]
+    rows = rows.drop_duplicates("seq").sort_values(["account_id", "seq"])
     out = []
-    for seq, kind, amount in zip(rows["seq"].tolist(), rows["kind"].tolist(),
-                                 rows["amount"].tolist()):
+    for account, seq, kind, amount, opening in zip(
+            rows["account_id"].tolist(), rows["seq"].tolist(), rows["kind"].tolist(),
+            rows["amount"].tolist(), rows["b0"].tolist()):
+        entry = book.get(account)
+        if entry is None:
+            entry = book[account] = [None if _missing(opening) else opening, None]
+        balance, last_seq = entry
+        if last_seq is not None and seq <= last_seq:
+            continue
+        entry[1] = seq
         if balance is None or _missing(amount) or not amount > 0:
             continue
         if kind == "deposit":
@@ -68,11 +82,12 @@ def apply_account_requests(key: tuple, batches: Iterator[pd.DataFrame], state: G
         else:
             continue
         out.append((seq, account, balance, new))
-        balance = new
-    if len(rows):
-        top = int(rows["seq"].max())
-        last_seq = top if last_seq is None else max(last_seq, top)
-    state.update((balance if balance is None else Decimal(balance), True, last_seq))
+        entry[0] = new
+    ordered = sorted(book)
+    state.update(([a for a in ordered],
+                  [None if book[a][0] is None else Decimal(book[a][0]) for a in ordered],
+                  [book[a][0] is not None for a in ordered],
+                  [book[a][1] for a in ordered]))
     yield pd.DataFrame(out, columns=["seq", "account_id", "old_sum", "new_sum"])
 
 
@@ -83,7 +98,8 @@ def _batch_writer(path: str):
 
 
 def run_balance_stream(spark: SparkSession, tables_dir: str, out_dir: str,
-                       max_files_per_trigger: int | None = None) -> None:
+                       max_files_per_trigger: int | None = None,
+                       state_buckets: int = DEFAULT_STATE_BUCKETS) -> None:
     """Process every request file available now, resuming from the progress
     saved under ``out_dir``; change rows land in ``out_dir/changes``."""
     accounts = tables.load(spark, tables_dir, "accounts").select(
@@ -92,8 +108,10 @@ def run_balance_stream(spark: SparkSession, tables_dir: str, out_dir: str,
     moves = (requests.where(F.col("kind").isin("deposit", "withdraw"))
              .select("seq", "kind", "account_id", "amount")
              .join(accounts, "account_id"))
-    changes = moves.groupBy("account_id").applyInPandasWithState(
-        apply_account_requests, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    bucketed = moves.withColumn("state_bucket",
+                                F.pmod(F.xxhash64("account_id"), F.lit(state_buckets)))
+    changes = bucketed.groupBy("state_bucket").applyInPandasWithState(
+        apply_bucket_requests, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     query = (changes.writeStream.outputMode("append")
              .foreachBatch(_batch_writer(f"{out_dir}/changes"))
              .option("checkpointLocation", f"{out_dir}/progress")
