@@ -108,3 +108,16 @@ def test_small_invented_requests(spark):
                         8: False, 9: False, 10: False, 11: True, 12: False}
     final = {r.account_id: r.balance for r in engine.final_balances(accounts, run).collect()}
     assert final == {1: D("0.0001"), 2: D("2.5000"), 3: None, 4: D("2.5000")}
+
+
+def test_multi_block_ledger_at_larger_scale(spark, data_root):
+    # Blocks of 50,000 arrival numbers split busy accounts over several blocks
+    # and make adaptive execution re-plan the joins before each fold.
+    path = os.path.join(data_root, "sf0.1")
+    accounts, requests = _model_inputs(path)
+    balances, verdicts, _ = apply_serially(accounts, requests)
+    acc = tables.load(spark, path, "accounts")
+    run = engine.apply_requests(acc, tables.load(spark, path, "account_requests"),
+                                block_size=50_000)
+    assert {r.seq: r.accepted for r in run.requests.select("seq", "accepted").collect()} == verdicts
+    assert {r.account_id: r.balance for r in engine.final_balances(acc, run).collect()} == balances
