@@ -37,7 +37,8 @@ from tablewright.operators import ids
 from tablewright.sources import tables
 
 MONEY = DecimalType(19, 4)
-DEFAULT_STATE_BUCKETS = 256
+MIN_STATE_BUCKETS = 256
+ACCOUNTS_PER_BUCKET = 1000
 STATE_SCHEMA = StructType([
     StructField("accounts", ArrayType(LongType())),
     StructField("balances", ArrayType(MONEY)),
@@ -97,19 +98,37 @@ def _batch_writer(path: str):
     return write
 
 
+def state_buckets(spark: SparkSession, out_dir: str, accounts: DataFrame) -> int:
+    """The number of state buckets of the stream saved under ``out_dir``.
+
+    Chosen once, when the stream first starts, as about one bucket per
+    ``ACCOUNTS_PER_BUCKET`` accounts (at least ``MIN_STATE_BUCKETS``), and
+    recorded beside the progress, because saved state is keyed by bucket and
+    must keep its bucket assignment across restarts.
+    """
+    path = f"{out_dir}/state_buckets"
+    try:
+        return int(spark.read.text(path).first()[0])
+    except Exception:
+        n = max(MIN_STATE_BUCKETS, -(-accounts.count() // ACCOUNTS_PER_BUCKET))
+        spark.createDataFrame([(str(n),)], "value string").coalesce(1).write.mode(
+            "errorifexists").text(path)
+        return n
+
+
 def run_balance_stream(spark: SparkSession, tables_dir: str, out_dir: str,
-                       max_files_per_trigger: int | None = None,
-                       state_buckets: int = DEFAULT_STATE_BUCKETS) -> None:
+                       max_files_per_trigger: int | None = None) -> None:
     """Process every request file available now, resuming from the progress
     saved under ``out_dir``; change rows land in ``out_dir/changes``."""
     accounts = tables.load(spark, tables_dir, "accounts").select(
         F.col("id").alias("account_id"), F.col("balance").alias("b0"))
+    buckets = state_buckets(spark, out_dir, accounts)
     requests = tables.stream(spark, tables_dir, "account_requests", max_files_per_trigger)
     moves = (requests.where(F.col("kind").isin("deposit", "withdraw"))
              .select("seq", "kind", "account_id", "amount")
              .join(accounts, "account_id"))
     bucketed = moves.withColumn("state_bucket",
-                                F.pmod(F.xxhash64("account_id"), F.lit(state_buckets)))
+                                F.pmod(F.xxhash64("account_id"), F.lit(buckets)))
     changes = bucketed.groupBy("state_bucket").applyInPandasWithState(
         apply_bucket_requests, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     query = (changes.writeStream.outputMode("append")

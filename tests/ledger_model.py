@@ -1,4 +1,4 @@
-"""Serial reference model of the ledger: apply requests one at a time.
+"""Serial model of the ledger: apply requests one at a time, in arrival order.
 
 Used only by tests, as the brute-force statement of what the Spark ledger must
 return.
