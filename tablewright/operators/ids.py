@@ -22,6 +22,7 @@ from tablewright.session import cut_lineage
 
 _PART = "_tw_part"
 _OFFSET = "_tw_offset"
+ROWS_PER_PARTITION = 1_000_000
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], name: str, start: int = 1,
@@ -29,10 +30,14 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str, start: int =
     """Add ``name`` = start, start+1, ... following ``order``.
 
     ``order`` must be a total order (end it with a unique key); the numbering
-    then does not depend on how the input is partitioned.
+    then does not depend on how the input is partitioned. Without
+    ``num_partitions`` the rows are split into ranges of about
+    ``ROWS_PER_PARTITION`` rows (at least the shuffle partition count), so each
+    task sorts a bounded range whatever the table size.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                              -(-df.count() // ROWS_PER_PARTITION))
     ranged = cut_lineage(df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id()))
     counts = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
