@@ -14,9 +14,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this library assumes: UTC wall clock for timestamp
-# arithmetic, ANSI semantics, and adaptive execution so that joins against
-# small aggregates become broadcasts only after their size is measured.
+# arithmetic, ANSI semantics, adaptive execution so that joins against small
+# aggregates become broadcasts only after their size is measured, and the
+# RocksDB state store, which keeps large streaming state (every like id seen,
+# every account's running balance) off the JVM heap.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
