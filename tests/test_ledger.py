@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 from decimal import Decimal
 
@@ -72,12 +73,13 @@ def test_audit_log_numbering_and_notifications(spark, data_root):
     rows = ledger.ledger_audit_log(spark, path).orderBy("log_id").collect()
     assert [r.log_id for r in rows] == list(range(1, len(log) + 1))
     assert [(r.seq, r.account_id, r.old_sum, r.new_sum) for r in rows] == log
+    stamps = {r["seq"]: r["ts"] for r in pq.read_table(f"{path}/account_requests.parquet").to_pylist()}
+    want = [(i + 1, acc, f"Balance change for account: {acc}",
+             f"On {stamps[seq].astimezone(dt.timezone.utc):%Y-%m-%d %H:%M:%S} your balance was "
+             f"changed from {old:.4f} to {new:.4f}.")
+            for i, (seq, acc, old, new) in enumerate(log)]
     notes = ledger.ledger_notifications(spark, path).orderBy("id").collect()
-    first = notes[0]
-    seq, acc, old, new = log[0]
-    assert first.recipient == acc and first.subject == f"Balance change for account: {acc}"
-    assert first.body.endswith(f" your balance was changed from {old:.4f} to {new:.4f}.")
-    assert first.body.startswith("On 2024-")
+    assert [(r.id, r.recipient, r.subject, r.body) for r in notes] == want
 
 
 def test_small_invented_requests(spark):
