@@ -706,3 +706,37 @@ p AS (SELECT r.town_id, max(p.start_date) AS latest_project_start FROM r
 SELECT t.town_id, t.name, s.max_salary, p.latest_project_start
 FROM towns t LEFT JOIN s ON s.town_id = t.town_id LEFT JOIN p ON p.town_id = t.town_id
 """
+
+
+def employee_first_letters(spark: SparkSession, tables_dir: str,
+                           department: str = "Production") -> DataFrame:
+    """The distinct first letters of the first names of employees in the named
+    department (name ignoring case), grouped by that expression; letters
+    compare as stored, so 'A' and 'a' are different letters."""
+    departments = tables.load(spark, tables_dir, "departments").where(
+        F.lower("name") == department.lower()).select("department_id")
+    staff = tables.load(spark, tables_dir, "employees").join(departments, "department_id",
+                                                             "left_semi")
+    return (staff.where(F.char_length("first_name") > 0)
+            .select(F.substring("first_name", 1, 1).alias("first_letter")).distinct())
+
+
+EMPLOYEE_FIRST_LETTERS_SQL = """
+SELECT DISTINCT left(first_name, 1) AS first_letter FROM employees
+WHERE length(first_name) > 0 AND department_id IN
+  (SELECT department_id FROM departments WHERE lower(name) = 'production')
+"""
+
+
+def department_manager_min_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lowest salary per department and manager (a NULL manager forms its
+    own group), over distinct employees."""
+    staff = employees(spark, tables_dir, "employee_id", "department_id", "manager_id", "salary")
+    return staff.groupBy("department_id", "manager_id").agg(F.min("salary").alias("min_salary"))
+
+
+DEPARTMENT_MANAGER_MIN_SALARY_SQL = """
+SELECT department_id, manager_id, min(salary) AS min_salary
+FROM (SELECT DISTINCT employee_id, department_id, manager_id, salary FROM employees)
+GROUP BY department_id, manager_id
+"""
