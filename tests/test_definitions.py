@@ -1,3 +1,5 @@
+"""Table definition operators. Every row in this module is made up for the tests."""
+
 import datetime as dt
 import os
 from decimal import Decimal
