@@ -91,6 +91,19 @@ def contains_folded(col: Column | str, text: str) -> Column:
     return fold(col).contains(F.lit(fold_text(text)))
 
 
+def like_folded(col: Column | str, pattern: str) -> Column:
+    """SQL wildcard match (``_`` one character, ``%`` any run; a dot is a plain
+    character) ignoring case and accents."""
+    return fold(col).like(fold_text(pattern))
+
+
+def locate_folded(needle: str, col: Column | str) -> Column:
+    """1-based position of ``needle`` in the text ignoring case and accents, 0
+    when absent (positions count characters of the folded text, which equal the
+    stored text's unless it holds stand-alone combining marks)."""
+    return F.locate(fold_text(needle), fold(col))
+
+
 def first_char_folded(col: Column | str) -> Column:
     """Fold of the first character (NULL for an empty or NULL string)."""
     c = _col(col)
