@@ -31,8 +31,13 @@ request; then repeat a round:
    hash buckets of blocks, each bucket sorted by account, block and seq):
    decision legs are judged against the running balance, credit legs apply
    last round's verdict;
-3. credit legs take the new verdict of their transfer (at the start of the
-   next round, so each round writes one table).
+3. credit legs take the new verdict of their transfer.
+
+Rounds after the first are semi-naive: only accounts whose inputs changed
+(destinations of transfers whose verdict changed, and with several blocks per
+account, accounts whose own verdicts changed) are folded again; all other legs
+carry over. The number of changed verdicts falls quickly from round to round,
+so later rounds touch a small share of the legs.
 
 The earliest wrong verdict moves strictly later each round, so the rounds end in
 the serial answer; in the last round nothing changes and the folded balances are
@@ -211,13 +216,31 @@ def _fold_round(legs: DataFrame, buckets: int, single_block: bool = False) -> Da
         lambda pdf: _fold_bucket(pdf.drop(columns="_bucket")), LEG_SCHEMA)
 
 
-def _refresh_credits(folded: DataFrame) -> DataFrame:
-    """Step 3 of a round: credit legs take the new verdict of their transfer."""
-    decisions = folded.where(F.col("role") == DECISION)
-    verdicts = decisions.select("seq", F.col("ok").alias("_new"))
-    credits = (folded.where(F.col("role") == CREDIT).join(verdicts, "seq", "left")
-               .withColumn("ok", F.coalesce(F.col("_new"), F.col("ok"))).drop("_new"))
-    return decisions.unionByName(credits)
+def _next_round(state: DataFrame, changed: DataFrame, buckets: int, single_block: bool
+                ) -> DataFrame:
+    """One semi-naive round after the first.
+
+    Only accounts whose inputs changed are folded again: destinations of
+    transfers whose verdict changed (their credit legs take the new verdict),
+    and, when accounts span several blocks, accounts whose own verdicts changed
+    (their later blocks start from new balances). Every other account's legs
+    are carried over unchanged, so later rounds shuffle only the affected
+    accounts' legs.
+    """
+    hit_credits = (state.where(F.col("role") == CREDIT)
+                   .join(changed.select("seq"), "seq", "left_semi").select("account"))
+    dirty = hit_credits
+    if not single_block:
+        dirty = dirty.unionByName(changed.select(F.col("_source").alias("account")))
+    dirty = dirty.distinct()
+    affected = (state.join(dirty, "account", "left_semi")
+                .join(changed.select("seq", "_new"), "seq", "left")
+                .withColumn("ok", F.when((F.col("role") == CREDIT) & F.col("_new").isNotNull(),
+                                         F.col("_new")).otherwise(F.col("ok")))
+                .drop("_new", "prev_ok", "before", "after"))
+    refolded = _fold_round(affected, buckets, single_block)
+    carried = state.join(dirty, "account", "left_anti").withColumn("prev_ok", F.col("ok"))
+    return carried.unionByName(refolded)
 
 
 def apply_requests(accounts: DataFrame, requests: DataFrame, kinds: Sequence[str] = KINDS,
@@ -234,17 +257,19 @@ def apply_requests(accounts: DataFrame, requests: DataFrame, kinds: Sequence[str
                                                 F.count(F.lit(1))).first()
     single_block = first_block == last_block
     buckets = max(n, -(-n_legs // legs_per_bucket))
-    rounds = 0
+    state = cut_lineage(_fold_round(state, buckets, single_block), "ledger_round")
+    rounds = 1
     while True:
+        changed = cut_lineage(
+            state.where((F.col("role") == DECISION) & (F.col("ok") != F.col("prev_ok")))
+            .select("seq", F.col("ok").alias("_new"), F.col("account").alias("_source")),
+            "ledger_changes")
+        if changed.isEmpty():
+            break
         rounds += 1
         if rounds > max_rounds:
             raise RuntimeError(f"ledger verdicts did not settle within {max_rounds} rounds")
-        refreshed = _refresh_credits(state) if rounds > 1 else state
-        state = cut_lineage(_fold_round(refreshed, buckets, single_block), "ledger_round")
-        changed = state.where((F.col("role") == DECISION)
-                              & (F.col("ok") != F.col("prev_ok"))).count()
-        if changed == 0:
-            break
+        state = cut_lineage(_next_round(state, changed, buckets, single_block), "ledger_round")
     verdicts = state.where(F.col("role") == DECISION).select("seq", F.col("ok").alias("_ok"))
     decided = (judged.join(verdicts, "seq", "left")
                .withColumn("accepted", F.coalesce(F.col("_ok"), F.lit(False)) & F.col("static_ok"))
