@@ -1,10 +1,11 @@
 """Physical plan properties of the registered jobs at a small scale."""
 
+import inspect
 import os
 
 import pytest
 
-from tablewright.plans import bank, checks, photos, staff, towns
+from tablewright.plans import bank, changes, checks, ledger, photos, staff, towns
 
 JOBS = [staff.above_department_average, staff.third_highest_salary_per_department,
         staff.top_paid_per_department, staff.employee_address_report,
@@ -19,7 +20,13 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
+ALL_JOBS = [fn for mod in (bank, staff, towns, photos, checks, changes, ledger)
+            for name, fn in inspect.getmembers(mod, inspect.isfunction)
+            if fn.__module__ == mod.__name__ and not name.startswith("_")
+            and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]]
+
+
+@pytest.mark.parametrize("job", ALL_JOBS, ids=[j.__name__ for j in ALL_JOBS])
 def test_no_cartesian_products_or_row_udfs(spark, data_root, job):
     plan = _plan(job(spark, os.path.join(data_root, "sf0.001")))
     for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
