@@ -146,8 +146,9 @@ def _block_starts(legs: DataFrame) -> DataFrame:
 
 
 def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold sorted legs block by block, carrying the running balance across
-    Arrow batches of the same partition."""
+    """Fold legs sorted by account, block, seq and role: the running balance
+    restarts at each block's start and is carried from one batch to the next,
+    so a block may span batches."""
     key = None
     balance = None
     for pdf in batches:
