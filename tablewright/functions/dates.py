@@ -8,25 +8,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
 def utc_wall(ts: Column) -> Column:
     """The UTC wall-clock time of a ``timestamp`` as ``timestamp_ntz``.
 
-    Calendar fields, differences and formats taken from the result do not depend
-    on the session time zone.
+    Built from the instant's exact epoch microseconds, so it never passes
+    through the session's local time (which is ambiguous in a repeated DST
+    hour); calendar fields, differences and formats taken from the result do
+    not depend on the session time zone.
     """
-    return F.convert_timezone(None, F.lit("UTC"), ts)
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return (F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
+            + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds))
 
 
 def from_utc_wall(ts_ntz: Column) -> Column:
-    """Inverse of :func:`utc_wall`: a UTC wall-clock time back to ``timestamp``."""
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), ts_ntz).cast("timestamp")
-
-
-def as_of_literal(as_of: dt.datetime | str) -> Column:
-    """A fixed point in time as a timestamp literal; reports never read the clock."""
-    if isinstance(as_of, str):
-        return F.to_timestamp(F.lit(as_of))
-    return F.lit(as_of).cast("timestamp")
+    """Inverse of :func:`utc_wall`: a UTC wall-clock time back to ``timestamp``,
+    built from its fields so no session-zone conversion is involved."""
+    return F.make_timestamp(F.year(ts_ntz), F.month(ts_ntz), F.dayofmonth(ts_ntz),
+                            F.hour(ts_ntz), F.minute(ts_ntz),
+                            F.date_part(F.lit("SECOND"), ts_ntz), F.lit("UTC"))
 
 
 def whole_years(start: Column, end: Column) -> Column:
@@ -48,13 +51,16 @@ def days_between(a: Column, b: Column) -> Column:
 
 
 def add_days(ts: Column, n: int) -> Column:
-    """``ts`` plus ``n`` days, time of day kept."""
-    return F.timestamp_add("DAY", F.lit(n), ts)
+    """``timestamp`` plus ``n`` days of 24 hours (UTC days have no DST), exact
+    in microseconds and independent of the session time zone."""
+    return F.timestamp_micros(F.unix_micros(ts) + F.lit(n * 86_400_000_000))
 
 
 def add_months(ts: Column, n: int) -> Column:
-    """``ts`` plus ``n`` calendar months, time of day kept, clamped to month end."""
-    return F.timestamp_add("MONTH", F.lit(n), ts)
+    """``timestamp`` plus ``n`` calendar months in UTC, time of day kept,
+    clamped to the last day of a shorter month (31 January gives 29 February
+    in a leap year)."""
+    return from_utc_wall(F.timestamp_add("MONTH", F.lit(n), utc_wall(ts)))
 
 
 def iso_date(ts: Column) -> Column:

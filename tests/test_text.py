@@ -28,3 +28,23 @@ def test_counts_and_lengths(spark):
     row = df.select(text.byte_length("s"), text.char_length("s"),
                     text.count_occurrences("s", "a"), text.summary("s", 3)).collect()
     assert [tuple(r) for r in row] == [(8, 7, 2, "Ålb..."), (6, 6, 3, "ban...")]
+
+
+def test_date_reports_do_not_depend_on_the_session_zone(spark, data_root):
+    import os
+
+    from tablewright.plans import bank, staff
+    path = os.path.join(data_root, "sf0.01")
+    jobs = (bank.request_due_dates, staff.employee_service_units,
+            staff.projects_started_2011_2012, staff.top_paid_per_department)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = {}
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results[zone] = [sorted(tuple(v.timestamp() if hasattr(v, "timestamp") else v
+                                          for v in r) for r in job(spark, path).collect())
+                             for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results["UTC"] == results["America/New_York"]
