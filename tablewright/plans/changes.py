@@ -8,7 +8,6 @@ returns the written table.
 
 from __future__ import annotations
 
-import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
