@@ -56,6 +56,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DecimalType, IntegerType, LongType, StructField,
                                StructType)
 
+from tablewright.functions import dates
 from tablewright.session import cut_lineage
 
 KINDS = ("deposit", "withdraw", "transfer")
@@ -296,3 +297,19 @@ def accepted_legs(run: LedgerRun) -> DataFrame:
     return run.legs.where("ok").select("seq", "role", F.col("account").alias("account_id"),
                                        F.col("before").alias("old_sum"),
                                        F.col("after").alias("new_sum"))
+
+
+def notification_messages(changes: DataFrame, id_col: str = "log_id") -> DataFrame:
+    """The message an email trigger writes for each balance change (``changes``
+    carries ``id_col``, account_id, old_sum, new_sum and the request's ``ts``):
+    recipient, subject, and a body with the request time in UTC and both
+    balances printed with four decimal places. Nothing is sent."""
+    when = F.date_format(dates.utc_wall(F.col("ts")), "yyyy-MM-dd HH:mm:ss")
+    body = F.concat(F.lit("On "), when, F.lit(" your balance was changed from "),
+                    F.col("old_sum").cast("string"), F.lit(" to "),
+                    F.col("new_sum").cast("string"), F.lit("."))
+    return changes.select(
+        F.col(id_col).alias("id"), F.col("account_id").alias("recipient"),
+        F.concat(F.lit("Balance change for account: "), F.col("account_id").cast("string"))
+        .alias("subject"),
+        body.alias("body"))

@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions import dates
 from tablewright.operators import ids
 from tablewright.operators import ledger as engine
 from tablewright.session import input_fingerprint, work_path
@@ -92,19 +91,9 @@ def ledger_audit_log(spark: SparkSession, tables_dir: str, logs_dir: str | None
 
 
 def notification_rows(audit: DataFrame, requests: DataFrame) -> DataFrame:
-    """The message an email trigger writes for each audit row: recipient,
-    subject and a body with the request time (UTC) and both balances printed
-    with four decimal places."""
-    stamped = audit.join(requests.select("seq", "ts"), "seq")
-    when = F.date_format(dates.utc_wall(F.col("ts")), "yyyy-MM-dd HH:mm:ss")
-    body = F.concat(F.lit("On "), when, F.lit(" your balance was changed from "),
-                    F.col("old_sum").cast("string"), F.lit(" to "),
-                    F.col("new_sum").cast("string"), F.lit("."))
-    return stamped.select(
-        F.col("log_id").alias("id"), F.col("account_id").alias("recipient"),
-        F.concat(F.lit("Balance change for account: "), F.col("account_id").cast("string"))
-        .alias("subject"),
-        body.alias("body"))
+    """The notification message for each audit row, stamped with its request's
+    time."""
+    return engine.notification_messages(audit.join(requests.select("seq", "ts"), "seq"))
 
 
 def ledger_notifications(spark: SparkSession, tables_dir: str, out_dir: str | None = None

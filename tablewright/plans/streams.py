@@ -66,6 +66,16 @@ def ledger_stream_audit(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return ledger_stream.audit_from_changes(ledger_stream.read_changes(spark, out))
 
 
+def ledger_stream_notifications(spark: SparkSession, tables_dir: str,
+                                out_dir: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Notification messages appended as deposit and withdraw requests stream
+    in, one per accepted request (id is its seq); nothing is sent."""
+    out = out_dir or _progress_dir(spark, tables_dir, "balance_stream")
+    ledger_stream.run_balance_stream(spark, tables_dir, out, max_files_per_trigger)
+    return ledger_stream.read_notifications(spark, out)
+
+
 def photo_likes_stream_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Running like counts per photo from streamed likes."""

@@ -13,8 +13,8 @@ skipped, so each request applies at most once. Arrival numbers grow with
 arrival time, so requests of an account reach the stream in ``seq`` order.
 
 Every accepted request emits one change row (seq, account_id, old_sum,
-new_sum). Change rows are written per micro-batch into ``batch_id=<n>`` folders
-with overwrite, so a batch replayed after a failure replaces its own output
+new_sum, ts) and one notification message. Both are written per micro-batch
+into ``batch_id=<n>`` folders with overwrite, so a batch replayed after a failure replaces its own output
 instead of adding rows twice. Progress (offsets and state) lives in the
 checkpoint folder; a stopped query resumes from it.
 
@@ -31,9 +31,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (ArrayType, BooleanType, DecimalType, LongType, StructField,
-                               StructType)
+                               StructType, TimestampType)
 
 from tablewright.operators import ids
+from tablewright.operators.ledger import notification_messages
 from tablewright.sources import tables
 
 MONEY = DecimalType(19, 4)
@@ -45,7 +46,8 @@ STATE_SCHEMA = StructType([
     StructField("known", ArrayType(BooleanType())),
     StructField("last_seqs", ArrayType(LongType()))])
 CHANGE_SCHEMA = StructType([StructField("seq", LongType()), StructField("account_id", LongType()),
-                            StructField("old_sum", MONEY), StructField("new_sum", MONEY)])
+                            StructField("old_sum", MONEY), StructField("new_sum", MONEY),
+                            StructField("ts", TimestampType())])
 
 
 def _missing(value) -> bool:
@@ -64,9 +66,9 @@ def apply_bucket_requests(key: tuple, batches: Iterator[pd.DataFrame], state: Gr
             book[int(a)] = [None if not k else b, q]
     rows = rows.drop_duplicates("seq").sort_values(["account_id", "seq"])
     out = []
-    for account, seq, kind, amount, opening in zip(
+    for account, seq, kind, amount, opening, ts in zip(
             rows["account_id"].tolist(), rows["seq"].tolist(), rows["kind"].tolist(),
-            rows["amount"].tolist(), rows["b0"].tolist()):
+            rows["amount"].tolist(), rows["b0"].tolist(), rows["ts"].tolist()):
         entry = book.get(account)
         if entry is None:
             entry = book[account] = [None if _missing(opening) else opening, None]
@@ -82,19 +84,25 @@ def apply_bucket_requests(key: tuple, batches: Iterator[pd.DataFrame], state: Gr
             new = balance - amount
         else:
             continue
-        out.append((seq, account, balance, new))
+        out.append((seq, account, balance, new, ts))
         entry[0] = new
     ordered = sorted(book)
     state.update(([a for a in ordered],
                   [None if book[a][0] is None else Decimal(book[a][0]) for a in ordered],
                   [book[a][0] is not None for a in ordered],
                   [book[a][1] for a in ordered]))
-    yield pd.DataFrame(out, columns=["seq", "account_id", "old_sum", "new_sum"])
+    yield pd.DataFrame(out, columns=["seq", "account_id", "old_sum", "new_sum", "ts"])
 
 
-def _batch_writer(path: str):
+def _batch_writer(out_dir: str):
+    """Write a micro-batch's change rows and notification messages into that
+    batch's own folders, replacing them if the batch is replayed."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch = batch.persist()
+        batch.write.mode("overwrite").parquet(f"{out_dir}/changes/batch_id={batch_id}")
+        notification_messages(batch, "seq").write.mode("overwrite").parquet(
+            f"{out_dir}/notifications/batch_id={batch_id}")
+        batch.unpersist()
     return write
 
 
@@ -125,14 +133,14 @@ def run_balance_stream(spark: SparkSession, tables_dir: str, out_dir: str,
     buckets = state_buckets(spark, out_dir, accounts)
     requests = tables.stream(spark, tables_dir, "account_requests", max_files_per_trigger)
     moves = (requests.where(F.col("kind").isin("deposit", "withdraw"))
-             .select("seq", "kind", "account_id", "amount")
+             .select("seq", "kind", "account_id", "amount", "ts")
              .join(accounts, "account_id"))
     bucketed = moves.withColumn("state_bucket",
                                 F.pmod(F.xxhash64("account_id"), F.lit(buckets)))
     changes = bucketed.groupBy("state_bucket").applyInPandasWithState(
         apply_bucket_requests, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     query = (changes.writeStream.outputMode("append")
-             .foreachBatch(_batch_writer(f"{out_dir}/changes"))
+             .foreachBatch(_batch_writer(out_dir))
              .option("checkpointLocation", f"{out_dir}/progress")
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -147,6 +155,16 @@ def read_changes(spark: SparkSession, out_dir: str) -> DataFrame:
         return spark.createDataFrame([], CHANGE_SCHEMA)
 
 
+def read_notifications(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All notification messages written so far (id is the request's seq)."""
+    schema = "id bigint, recipient bigint, subject string, body string"
+    try:
+        return spark.read.schema(schema).parquet(f"{out_dir}/notifications").select(
+            "id", "recipient", "subject", "body")
+    except Exception:
+        return spark.createDataFrame([], schema)
+
+
 def balances_from_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:
     """Every account's balance after its last change (untouched and NULL
     balances stay as they are). The last change per account is one

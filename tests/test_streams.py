@@ -80,3 +80,18 @@ def test_like_counts_survive_restarts_and_resends(spark, data_root, scratch):
         got = streams.photo_likes_stream_counts(spark, tables_dir, out_dir=out,
                                                 max_files_per_trigger=2)
     assert_same(got, duckdb_connect(path), streams.PHOTO_LIKES_STREAM_COUNTS_SQL)
+
+
+def test_stream_notifications_match_serial_model(spark, data_root):
+    import datetime as dt
+    path = os.path.join(data_root, "sf0.01")
+    accounts = {r["id"]: r["balance"] for r in pq.read_table(f"{path}/accounts.parquet").to_pylist()}
+    raw = pq.read_table(f"{path}/account_requests.parquet").to_pylist()
+    requests = [(r["seq"], r["kind"], r["account_id"], r["to_account_id"], r["amount"]) for r in raw]
+    stamps = {r["seq"]: r["ts"] for r in raw}
+    _, _, log = apply_serially(accounts, requests, kinds=("deposit", "withdraw"))
+    want = sorted((seq, acc, f"Balance change for account: {acc}",
+                   f"On {stamps[seq].astimezone(dt.timezone.utc):%Y-%m-%d %H:%M:%S} your balance "
+                   f"was changed from {old:.4f} to {new:.4f}.") for seq, acc, old, new in log)
+    got = sorted(tuple(r) for r in streams.ledger_stream_notifications(spark, path).collect())
+    assert got == want
