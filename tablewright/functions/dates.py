@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 _EPOCH_NTZ = "1970-01-01 00:00:00"
 
 
+def _epoch() -> Column:
+    return F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
+
+
 def utc_wall(ts: Column) -> Column:
     """The UTC wall-clock time of a ``timestamp`` as ``timestamp_ntz``.
 
@@ -19,37 +23,61 @@ def utc_wall(ts: Column) -> Column:
     hour); calendar fields, differences and formats taken from the result do
     not depend on the session time zone.
     """
-    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
-    return (F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
-            + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch())
+
+
+def _micros_of_day(ts_ntz: Column) -> Column:
+    seconds = (F.date_part(F.lit("SECOND"), ts_ntz) * F.lit(1_000_000)).cast("long")
+    return (F.hour(ts_ntz).cast("long") * 3_600_000_000 + F.minute(ts_ntz).cast("long") * 60_000_000
+            + seconds)
 
 
 def from_utc_wall(ts_ntz: Column) -> Column:
-    """Inverse of :func:`utc_wall`: a UTC wall-clock time back to ``timestamp``,
-    built from its fields so no session-zone conversion is involved."""
-    return F.make_timestamp(F.year(ts_ntz), F.month(ts_ntz), F.dayofmonth(ts_ntz),
-                            F.hour(ts_ntz), F.minute(ts_ntz),
-                            F.date_part(F.lit("SECOND"), ts_ntz), F.lit("UTC"))
+    """Inverse of :func:`utc_wall`: a UTC wall-clock time back to the
+    ``timestamp`` instant, from its date and time-of-day fields (no session
+    time zone is involved, so wall times inside a DST gap stay exact)."""
+    days = F.unix_date(F.to_date(ts_ntz)).cast("long")
+    return F.timestamp_micros(days * 86_400_000_000 + _micros_of_day(ts_ntz))
 
 
 def whole_years(start: Column, end: Column) -> Column:
-    """Completed years from ``start`` to ``end``, truncated toward zero.
-
-    An anniversary not yet reached does not count, and a 29 February start
-    completes its year on 1 March of a common year.
-    """
-    return F.timestamp_diff("YEAR", start, end).cast("int")
+    """Completed years from ``start`` to ``end`` (UTC wall clocks, as
+    ``timestamp_ntz``), truncated toward zero: an anniversary not yet reached
+    does not count, and a 29 February start completes its year on 1 March of a
+    common year. Computed from calendar fields only."""
+    d_s, d_e = F.to_date(start), F.to_date(end)
+    t_s, t_e = _micros_of_day(start), _micros_of_day(end)
+    e = (F.when((d_e > d_s) & (t_e < t_s), F.date_sub(d_e, 1))
+         .when((d_e < d_s) & (t_e > t_s), F.date_add(d_e, 1))
+         .otherwise(d_e))
+    months = (F.year(e) * 12 + F.month(e)) - (F.year(d_s) * 12 + F.month(d_s))
+    days = F.dayofmonth(e) - F.dayofmonth(d_s)
+    months = (F.when((months > 0) & (days < 0), months - 1)
+              .when((months < 0) & (days > 0), months + 1)
+              .otherwise(months))
+    return (months / F.lit(12)).cast("int")
 
 
 def whole_seconds(start: Column, end: Column) -> Column:
-    return F.timestamp_diff("SECOND", start, end)
+    """Whole seconds from instant ``start`` to instant ``end``, truncated
+    toward zero."""
+    diff = (F.unix_micros(end) - F.unix_micros(start)).cast("decimal(20,0)")
+    return (diff / F.lit(1_000_000)).cast("long")
 
 
 def days_between(a: Column, b: Column) -> Column:
-    """Calendar date of ``a`` minus calendar date of ``b``, in days, signed."""
+    """Calendar date of ``a`` minus calendar date of ``b`` (wall clocks), in
+    days, signed."""
     return F.datediff(F.to_date(a), F.to_date(b))
 
 
+def wall_format(ts_ntz: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` of a wall-clock time, built from its fields."""
+    return F.format_string("%04d-%02d-%02d %02d:%02d:%02d", F.year(ts_ntz), F.month(ts_ntz),
+                           F.dayofmonth(ts_ntz), F.hour(ts_ntz), F.minute(ts_ntz),
+                           F.second(ts_ntz))
+
+
 def add_days(ts: Column, n: int) -> Column:
     """``timestamp`` plus ``n`` days of 24 hours (UTC days have no DST), exact
     in microseconds and independent of the session time zone."""
@@ -63,8 +91,9 @@ def add_months(ts: Column, n: int) -> Column:
     return from_utc_wall(F.timestamp_add("MONTH", F.lit(n), utc_wall(ts)))
 
 
-def iso_date(ts: Column) -> Column:
-    return F.date_format(ts, "yyyy-MM-dd")
+def iso_date(ts_ntz: Column) -> Column:
+    """``yyyy-MM-dd`` of a wall-clock time."""
+    return F.to_date(ts_ntz).cast("string")
 
 
 def ordinal_date(ts: Column) -> Column:
@@ -77,7 +106,8 @@ def ordinal_date(ts: Column) -> Column:
               .when(day % 10 == 3, "rd")
               .otherwise("th"))
     return F.concat(day.cast("string"), suffix, F.lit("-"),
-                    F.date_format(ts, "MMM"), F.lit("-"), F.date_format(ts, "yyyy"))
+                    F.date_format(F.to_date(ts), "MMM"), F.lit("-"),
+                    F.lpad(F.year(ts).cast("string"), 4, "0"))
 
 
 def year_in(ts: Column, first: int, last: int) -> Column:

@@ -304,7 +304,7 @@ def notification_messages(changes: DataFrame, id_col: str = "log_id") -> DataFra
     carries ``id_col``, account_id, old_sum, new_sum and the request's ``ts``):
     recipient, subject, and a body with the request time in UTC and both
     balances printed with four decimal places. Nothing is sent."""
-    when = F.date_format(dates.utc_wall(F.col("ts")), "yyyy-MM-dd HH:mm:ss")
+    when = dates.wall_format(dates.utc_wall(F.col("ts")))
     body = F.concat(F.lit("On "), when, F.lit(" your balance was changed from "),
                     F.col("old_sum").cast("string"), F.lit(" to "),
                     F.col("new_sum").cast("string"), F.lit("."))

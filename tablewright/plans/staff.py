@@ -421,7 +421,7 @@ def employee_service_units(spark: SparkSession, tables_dir: str, as_of=DEFAULT_A
         dates.whole_years(hired, then).alias("years"),
         F.month(hired).alias("hire_month"),
         dates.days_between(hired, then).alias("days_signed"),
-        dates.whole_seconds(hired, then).alias("seconds"))
+        dates.whole_seconds(F.col("hire_date"), F.lit(as_of)).alias("seconds"))
 
 
 EMPLOYEE_SERVICE_UNITS_SQL = f"""

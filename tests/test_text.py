@@ -32,18 +32,19 @@ def test_counts_and_lengths(spark):
 def test_date_reports_do_not_depend_on_the_session_zone(spark, data_root):
     import os
 
-    from tablewright.plans import bank, staff
+    from tablewright.plans import bank, ledger, photos, staff
     path = os.path.join(data_root, "sf0.01")
-    jobs = (bank.request_due_dates, staff.employee_service_units,
-            staff.projects_started_2011_2012, staff.top_paid_per_department)
+    jobs = (bank.request_due_dates, staff.employee_service_units, staff.tenure_band_histogram,
+            staff.projects_started_2011_2012, staff.top_paid_per_department,
+            photos.newest_comment_ordinal_date, ledger.ledger_notifications)
     before = spark.conf.get("spark.sql.session.timeZone")
     results = {}
     try:
-        for zone in ("UTC", "America/New_York"):
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
             spark.conf.set("spark.sql.session.timeZone", zone)
             results[zone] = [sorted(tuple(v.timestamp() if hasattr(v, "timestamp") else v
                                           for v in r) for r in job(spark, path).collect())
                              for job in jobs]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
-    assert results["UTC"] == results["America/New_York"]
+    assert results["UTC"] == results["America/New_York"] == results["Asia/Kolkata"]
