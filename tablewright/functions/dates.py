@@ -42,20 +42,20 @@ def from_utc_wall(ts_ntz: Column) -> Column:
 
 def whole_years(start: Column, end: Column) -> Column:
     """Completed years from ``start`` to ``end`` (UTC wall clocks, as
-    ``timestamp_ntz``), truncated toward zero: an anniversary not yet reached
-    does not count, and a 29 February start completes its year on 1 March of a
-    common year. Computed from calendar fields only."""
-    d_s, d_e = F.to_date(start), F.to_date(end)
-    t_s, t_e = _micros_of_day(start), _micros_of_day(end)
-    e = (F.when((d_e > d_s) & (t_e < t_s), F.date_sub(d_e, 1))
-         .when((d_e < d_s) & (t_e > t_s), F.date_add(d_e, 1))
-         .otherwise(d_e))
-    months = (F.year(e) * 12 + F.month(e)) - (F.year(d_s) * 12 + F.month(d_s))
-    days = F.dayofmonth(e) - F.dayofmonth(d_s)
-    months = (F.when((months > 0) & (days < 0), months - 1)
-              .when((months < 0) & (days > 0), months + 1)
-              .otherwise(months))
-    return (months / F.lit(12)).cast("int")
+    ``timestamp_ntz``), truncated toward zero: an anniversary (month, day and
+    time of day) not yet reached does not count, so a 29 February start
+    completes its year on 1 March of a common year. Computed from calendar
+    fields only."""
+    anniversary_s = F.month(start) * 32 + F.dayofmonth(start)
+    anniversary_e = F.month(end) * 32 + F.dayofmonth(end)
+    tod_s, tod_e = _micros_of_day(start), _micros_of_day(end)
+    before = (anniversary_e < anniversary_s) | (
+        (anniversary_e == anniversary_s) & (tod_e < tod_s))
+    after = (anniversary_e > anniversary_s) | (
+        (anniversary_e == anniversary_s) & (tod_e > tod_s))
+    raw = F.year(end) - F.year(start)
+    return (raw - F.when((end >= start) & before, 1).otherwise(0)
+            + F.when((end < start) & after, 1).otherwise(0)).cast("int")
 
 
 def whole_seconds(start: Column, end: Column) -> Column:
