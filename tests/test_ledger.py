@@ -123,3 +123,17 @@ def test_multi_block_ledger_at_larger_scale(spark, data_root):
                                 block_size=50_000)
     assert {r.seq: r.accepted for r in run.requests.select("seq", "accepted").collect()} == verdicts
     assert {r.account_id: r.balance for r in engine.final_balances(acc, run).collect()} == balances
+
+
+def test_no_valid_requests_leaves_balances(spark):
+    # Invented accounts; every request is refused before any balance is read.
+    accounts = spark.createDataFrame([(1, 1, D("5.0000")), (2, 1, None)],
+                                     "id bigint, account_holder_id bigint, balance decimal(19,4)")
+    requests = spark.createDataFrame(
+        [(1, "deposit", 9, None, D("1")), (2, "withdraw", 1, None, None)],
+        "seq bigint, kind string, account_id bigint, to_account_id bigint, amount decimal(19,4)")
+    run = engine.apply_requests(accounts, requests)
+    assert {r.seq: r.accepted for r in run.requests.collect()} == {1: False, 2: False}
+    assert {r.account_id: r.balance for r in engine.final_balances(accounts, run).collect()} == \
+        {1: D("5.0000"), 2: None}
+    assert engine.accepted_legs(run).count() == 0

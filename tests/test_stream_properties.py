@@ -64,3 +64,31 @@ def test_stream_balances_in_any_arrival_ordered_split(spark, scratch, reqs, part
         got = streams.ledger_stream_balances(spark, os.path.join(work, "tables"), out_dir=out,
                                              max_files_per_trigger=1)
     assert {r.account_id: r.balance for r in got.collect()} == want
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(likes=st.lists(st.tuples(st.sampled_from([1, 2, 3, None]), st.integers(1, 5)),
+                      min_size=1, max_size=40),
+       parts=st.integers(min_value=1, max_value=3), resend=st.integers(min_value=0, max_value=2))
+def test_like_counts_in_any_split_with_resends(spark, scratch, likes, parts, resend):
+    # Invented likes, delivered over several files, some sent twice.
+    from tablewright.sources.schemas import PHOTO_LIKES
+    work = os.path.join(scratch, "likes-prop-" + uuid.uuid4().hex[:8])
+    folder = os.path.join(work, "tables", "photo_likes.parquet")
+    os.makedirs(folder)
+    rows = [(i + 1, photo, user) for i, (photo, user) in enumerate(likes)]
+    want = {}
+    for _, photo, _ in rows:
+        if photo is not None:
+            want[photo] = want.get(photo, 0) + 1
+    bounds = [len(rows) * k // parts for k in range(parts + 1)]
+    out = os.path.join(work, "out")
+    carry = []
+    for k in range(parts):
+        chunk = carry + rows[bounds[k]:bounds[k + 1]]
+        carry = chunk[::resend] if resend else []
+        if chunk:
+            pq.write_table(_arrow(PHOTO_LIKES, chunk), os.path.join(folder, f"part-{k}.parquet"))
+        got = streams.photo_likes_stream_counts(spark, os.path.join(work, "tables"), out_dir=out,
+                                                max_files_per_trigger=1)
+    assert {r.photo_id: r.likes_count for r in got.collect()} == want
