@@ -36,9 +36,14 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str, start: int =
     task sorts a bounded range whatever the table size.
     """
     spark = df.sparkSession
-    n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                              -(-df.count() // ROWS_PER_PARTITION))
-    ranged = cut_lineage(df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id()))
+    if num_partitions is None:
+        # Materialize the input once: counting it and range-partitioning it
+        # then read the written rows instead of computing the input twice.
+        df = cut_lineage(df, "numbering_input")
+        num_partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                             -(-df.count() // ROWS_PER_PARTITION))
+    ranged = cut_lineage(df.repartitionByRange(num_partitions, *order)
+                         .withColumn(_PART, F.spark_partition_id()), "numbering_ranges")
     counts = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFFSET))
