@@ -26,7 +26,7 @@ UTC = dt.timezone.utc
 DEFAULT_AS_OF = dt.datetime(2020, 10, 18, tzinfo=UTC)
 
 
-def employees(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
+def _distinct_employees(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
     """Distinct employees restricted to ``cols`` (which include employee_id)."""
     return grouping.distinct_rows(tables.load(spark, tables_dir, "employees"), *cols)
 
@@ -56,7 +56,7 @@ AS_OF_SQL = "TIMESTAMP '2020-10-18 00:00:00'"
 def above_department_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Employees paid strictly more than the mean salary of their department
     (means over distinct employees; NULL salaries are out)."""
-    staff = employees(spark, tables_dir, "employee_id", "first_name", "last_name",
+    staff = _distinct_employees(spark, tables_dir, "employee_id", "first_name", "last_name",
                       "department_id", "salary")
     return grouping.above_group_mean(staff, "department_id", "salary").select(
         "employee_id", "first_name", "last_name", "department_id")
@@ -73,7 +73,7 @@ WHERE e.salary > d.m
 
 def department_salary_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact total salary per department over distinct employees."""
-    staff = employees(spark, tables_dir, "employee_id", "department_id", "salary")
+    staff = _distinct_employees(spark, tables_dir, "employee_id", "department_id", "salary")
     return staff.groupBy("department_id").agg(
         F.sum("salary").cast("decimal(29,4)").alias("total_salary"))
 
@@ -87,7 +87,7 @@ GROUP BY department_id
 
 def lowest_department_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lowest per-department mean salary, as one row."""
-    staff = employees(spark, tables_dir, "employee_id", "department_id", "salary")
+    staff = _distinct_employees(spark, tables_dir, "employee_id", "department_id", "salary")
     means = grouping.group_means(staff, "department_id", "salary", "m")
     return means.agg(F.min("m").alias("min_average_salary"))
 
@@ -102,7 +102,7 @@ SELECT CAST(min(m) AS DECIMAL(23,8)) AS min_average_salary FROM (
 
 def min_average_salary_departments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every department whose mean salary equals the lowest department mean."""
-    staff = employees(spark, tables_dir, "employee_id", "department_id", "salary")
+    staff = _distinct_employees(spark, tables_dir, "employee_id", "department_id", "salary")
     return grouping.groups_with_min_mean(staff, "department_id", "salary", "avg_salary")
 
 
@@ -165,7 +165,7 @@ WHERE r = 3
 
 def salary_level_report(spark: SparkSession, tables_dir: str, lo=30000, hi=50000) -> DataFrame:
     """Every employee's salary labelled Low, Average or High (NULL for NULL)."""
-    staff = employees(spark, tables_dir, "employee_id", "first_name", "last_name", "salary")
+    staff = _distinct_employees(spark, tables_dir, "employee_id", "first_name", "last_name", "salary")
     return staff.withColumn("salary_level", money.salary_level(F.col("salary"), lo, hi))
 
 
@@ -180,7 +180,7 @@ FROM employees
 def employees_by_salary_level(spark: SparkSession, tables_dir: str, level: str = "High",
                               lo=30000, hi=50000) -> DataFrame:
     """Employees whose salary falls in one named level (compared ignoring case)."""
-    staff = employees(spark, tables_dir, "employee_id", "first_name", "last_name", "salary")
+    staff = _distinct_employees(spark, tables_dir, "employee_id", "first_name", "last_name", "salary")
     wanted = level.strip().lower()
     return (staff.where(F.lower(money.salary_level(F.col("salary"), lo, hi)) == wanted)
             .select("employee_id", "first_name", "last_name"))
@@ -224,7 +224,7 @@ def employees_salary_ordering(spark: SparkSession, tables_dir: str) -> DataFrame
     The position is a dense global numbering; it is computed with range
     partitioning and per-partition offsets, never in a single task.
     """
-    staff = employees(spark, tables_dir, "employee_id", "first_name", "last_name",
+    staff = _distinct_employees(spark, tables_dir, "employee_id", "first_name", "last_name",
                       "middle_name", "salary")
     keyed = staff.select("employee_id", "salary",
                          text.fold("first_name").alias("_f"),
@@ -253,7 +253,7 @@ def top_paid_per_department(spark: SparkSession, tables_dir: str,
     partially aggregated before the shuffle, so a department holding a large
     share of the staff costs no more than a small one.
     """
-    staff = employees(spark, tables_dir, "employee_id", "first_name", "middle_name",
+    staff = _distinct_employees(spark, tables_dir, "employee_id", "first_name", "middle_name",
                       "last_name", "department_id", "salary", "hire_date")
     paid = staff.where(F.col("salary").isNotNull())
     rank_key = F.struct(F.col("salary"), (-F.col("employee_id")).alias("_neg_id"))
@@ -300,7 +300,7 @@ WHERE department_id IN (3, 10) AND year(hire_date AT TIME ZONE 'UTC') BETWEEN 19
 """
 
 
-def employees_hired_after_2000(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _employees_hired_after_2000(spark: SparkSession, tables_dir: str) -> DataFrame:
     staff = tables.load(spark, tables_dir, "employees")
     return grouping.distinct_rows(staff.where(dates.year_after(F.col("hire_date"), 2000)),
                                   "employee_id", "first_name", "last_name")
@@ -311,7 +311,7 @@ def employees_hired_after_2000_view(spark: SparkSession, tables_dir: str,
                                     ) -> DataFrame:
     """Registers a named view of employees hired after 2000 and queries it; the
     view is lazy, so it reflects the table whenever it is queried."""
-    employees_hired_after_2000(spark, tables_dir).createOrReplaceTempView(view_name)
+    _employees_hired_after_2000(spark, tables_dir).createOrReplaceTempView(view_name)
     return spark.table(view_name)
 
 
@@ -396,7 +396,7 @@ SELECT count(DISTINCT employee_id) AS count FROM employees WHERE manager_id IS N
 
 def recent_hires_top7(spark: SparkSession, tables_dir: str, k: int = 7) -> DataFrame:
     """The ``k`` most recently hired employees, ties by employee_id."""
-    staff = employees(spark, tables_dir, "employee_id", "first_name", "last_name", "hire_date")
+    staff = _distinct_employees(spark, tables_dir, "employee_id", "first_name", "last_name", "hire_date")
     top = grouping.top_k(staff, [F.col("hire_date").desc(), F.col("employee_id").asc()], k)
     return top.select("position", "employee_id", "first_name", "last_name", "hire_date")
 
@@ -413,7 +413,7 @@ def employee_service_units(spark: SparkSession, tables_dir: str, as_of=DEFAULT_A
                            ) -> DataFrame:
     """Service time of each employee at ``as_of``: whole years, hire month,
     signed days (hire date minus as_of) and whole seconds."""
-    staff = employees(spark, tables_dir, "employee_id", "hire_date")
+    staff = _distinct_employees(spark, tables_dir, "employee_id", "hire_date")
     hired = _utc("hire_date")
     then = dates.utc_wall(F.lit(as_of))
     return staff.select(
@@ -435,7 +435,7 @@ FROM (SELECT DISTINCT employee_id, hire_date AT TIME ZONE 'UTC' AS h FROM employ
 def tenure_band_histogram(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
                           ) -> DataFrame:
     """Employees counted per band of whole years of service at ``as_of``."""
-    staff = employees(spark, tables_dir, "employee_id", "hire_date")
+    staff = _distinct_employees(spark, tables_dir, "employee_id", "hire_date")
     years = dates.whole_years(_utc("hire_date"), dates.utc_wall(F.lit(as_of)))
     bands = [(10, "[0-10]"), (20, "[11-20]"), (30, "[21-30]"), (40, "[31-40]"),
              (50, "[41-50]"), (60, "[51-60]")]
@@ -458,7 +458,7 @@ FROM y GROUP BY 1
 def employee_address_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each employee with an address on file: job title, address line and town
     name (NULL when the town is missing)."""
-    staff = employees(spark, tables_dir, "employee_id", "first_name", "last_name",
+    staff = _distinct_employees(spark, tables_dir, "employee_id", "first_name", "last_name",
                       "job_title", "address_id")
     addresses = tables.load(spark, tables_dir, "addresses")
     towns = tables.load(spark, tables_dir, "towns").select("town_id", F.col("name").alias("town"))
@@ -484,7 +484,7 @@ def employees_from_town(spark: SparkSession, tables_dir: str, town: str = "ISÆL
     towns = tables.load(spark, tables_dir, "towns").where(text.equals_folded("name", town))
     addresses = tables.load(spark, tables_dir, "addresses").select("address_id", "town_id")
     local = addresses.join(towns.select("town_id"), "town_id", "left_semi")
-    staff = employees(spark, tables_dir, "employee_id", "first_name", "last_name", "address_id")
+    staff = _distinct_employees(spark, tables_dir, "employee_id", "first_name", "last_name", "address_id")
     return staff.join(local, "address_id", "left_semi").select(
         "employee_id", "first_name", "last_name")
 
@@ -499,7 +499,7 @@ WHERE strip_accents(lower(t.name)) = strip_accents(lower('ISÆLKÉ'))
 
 def employee_manager_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Employees paired with their manager (on file) and their department name."""
-    staff = employees(spark, tables_dir, "employee_id", "first_name", "last_name",
+    staff = _distinct_employees(spark, tables_dir, "employee_id", "first_name", "last_name",
                       "manager_id", "department_id")
     managers = staff.select(F.col("employee_id").alias("manager_id"),
                             F.concat_ws(" ", "first_name", "last_name").alias("manager_name"))
@@ -546,7 +546,7 @@ WHERE lower(d.name) IN ('sales', 'finance')
 
 def employees_without_project(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Employees named by no employees_projects row."""
-    staff = employees(spark, tables_dir, "employee_id", "first_name")
+    staff = _distinct_employees(spark, tables_dir, "employee_id", "first_name")
     links = tables.load(spark, tables_dir, "employees_projects").select("employee_id")
     return staff.join(links, "employee_id", "left_anti")
 
@@ -566,7 +566,7 @@ def recent_open_project_staff(spark: SparkSession, tables_dir: str,
                 .where((F.col("start_date") >= F.lit(boundary)) & F.col("end_date").isNull())
                 .select("project_id", F.col("name").alias("project_name")))
     links = tables.load(spark, tables_dir, "employees_projects").distinct()
-    staff = employees(spark, tables_dir, "employee_id", "first_name")
+    staff = _distinct_employees(spark, tables_dir, "employee_id", "first_name")
     return (links.join(projects, "project_id").join(staff, "employee_id")
             .select("employee_id", "first_name", "project_id", "project_name"))
 
@@ -583,7 +583,7 @@ def project_names_masked(spark: SparkSession, tables_dir: str, after_year: int =
                          ) -> DataFrame:
     """Every employee with each linked project; the name is NULL for projects
     started after ``after_year`` or not on file; no link gives one NULL row."""
-    staff = employees(spark, tables_dir, "employee_id", "first_name")
+    staff = _distinct_employees(spark, tables_dir, "employee_id", "first_name")
     links = tables.load(spark, tables_dir, "employees_projects").distinct()
     projects = tables.load(spark, tables_dir, "projects").select("project_id", "name", "start_date")
     name = F.when(~dates.year_after(F.col("start_date"), after_year), F.col("name"))
@@ -605,7 +605,7 @@ def project_staff_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per project: distinct staff on file and their mean salary rounded to
     cents; 0 and NULL for projects with nobody. Staff are aggregated per
     project before the join to projects, so the join sees one row per project."""
-    staff = employees(spark, tables_dir, "employee_id", "salary")
+    staff = _distinct_employees(spark, tables_dir, "employee_id", "salary")
     links = tables.load(spark, tables_dir, "employees_projects").distinct()
     stats = (links.join(staff, "employee_id").groupBy("project_id")
              .agg(F.count(F.lit(1)).alias("staff_count"),
@@ -683,7 +683,7 @@ def town_resident_maxima(spark: SparkSession, tables_dir: str) -> DataFrame:
     before the two left joins, so neither branch multiplies the other."""
     towns = tables.load(spark, tables_dir, "towns")
     addresses = tables.load(spark, tables_dir, "addresses").select("address_id", "town_id")
-    residents = employees(spark, tables_dir, "employee_id", "address_id", "salary").join(
+    residents = _distinct_employees(spark, tables_dir, "employee_id", "address_id", "salary").join(
         addresses, "address_id")
     salary = residents.groupBy("town_id").agg(F.max("salary").alias("max_salary"))
     links = tables.load(spark, tables_dir, "employees_projects")
@@ -731,7 +731,7 @@ WHERE length(first_name) > 0 AND department_id IN
 def department_manager_min_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lowest salary per department and manager (a NULL manager forms its
     own group), over distinct employees."""
-    staff = employees(spark, tables_dir, "employee_id", "department_id", "manager_id", "salary")
+    staff = _distinct_employees(spark, tables_dir, "employee_id", "department_id", "manager_id", "salary")
     return staff.groupBy("department_id", "manager_id").agg(F.min("salary").alias("min_salary"))
 
 
