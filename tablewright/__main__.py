@@ -15,6 +15,7 @@ PLAN_MODULES = ("bank", "staff", "towns", "photos", "checks", "changes", "ledger
 
 
 def jobs() -> dict:
+    """Every job of the plans modules, by name."""
     found = {}
     for name in PLAN_MODULES:
         module = importlib.import_module(f"tablewright.plans.{name}")
@@ -26,6 +27,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, then list, show or write a job's result."""
     parser = argparse.ArgumentParser(prog="python -m tablewright", description=__doc__)
     parser.add_argument("job", nargs="?", help="job name, for example holders_balance_above")
     parser.add_argument("tables_dir", nargs="?", help="folder holding <table>.parquet datasets")

@@ -124,4 +124,5 @@ def year_after(ts: Column, year: int) -> Column:
 
 
 def year_before(ts: Column, year: int) -> Column:
+    """Year of ``ts`` (UTC) below ``year``, as a pushable range."""
     return ts < F.lit(dt.datetime(year, 1, 1, tzinfo=dt.timezone.utc))

@@ -25,6 +25,7 @@ def _quote(s: str) -> str:
 
 
 def register(spark: SparkSession) -> None:
+    """Create the session-scoped SQL functions listed in the module notes."""
     matching, replacement = fold_table()
     fold = f"translate(lower(s), {_quote(matching)}, {_quote(replacement)})"
     statements = [

@@ -111,6 +111,7 @@ def first_char_folded(col: Column | str) -> Column:
 
 
 def last_char_folded(col: Column | str) -> Column:
+    """Fold of the last character (NULL for an empty or NULL string)."""
     c = _col(col)
     return F.when(F.char_length(c) > 0, fold(F.substring(c, -1, 1)))
 

@@ -35,6 +35,7 @@ def add_column(df: DataFrame, name: str, dtype: str) -> DataFrame:
 
 
 def fill_null(df: DataFrame, col: str, value) -> DataFrame:
+    """Replace NULLs of ``col`` by ``value``; other values stay."""
     return df.withColumn(col, F.coalesce(F.col(col), F.lit(value)))
 
 

@@ -52,6 +52,7 @@ def truncate_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def drop_table(spark: SparkSession, name: str, if_exists: bool = True) -> None:
+    """Remove a catalog table (its files too, for a managed table)."""
     spark.sql(f"DROP TABLE {'IF EXISTS ' if if_exists else ''}{name}")
 
 

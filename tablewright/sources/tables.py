@@ -15,6 +15,7 @@ from tablewright.sources.schemas import SCHEMAS
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` in a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -27,6 +28,7 @@ def load(spark: SparkSession, tables_dir: str, name: str,
 
 
 def load_many(spark: SparkSession, tables_dir: str, *names: str) -> dict[str, DataFrame]:
+    """Scan several tables, each with its declared schema."""
     return {name: load(spark, tables_dir, name) for name in names}
 
 
@@ -38,6 +40,7 @@ def write(df: DataFrame, path: str) -> DataFrame:
 
 
 def append(df: DataFrame, path: str) -> None:
+    """Add the rows of ``df`` to the Parquet table at ``path``."""
     df.write.mode("append").parquet(path)
 
 
