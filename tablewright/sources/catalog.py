@@ -16,6 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+# Catalog tables created by this process; only these may have their files
+# removed by truncate_table and drop_table.
+_CREATED: set[str] = set()
+
+
+def _qualified(spark: SparkSession, name: str) -> str:
+    return name if "." in name else f"{spark.catalog.currentDatabase()}.{name}"
+
+
 def use_namespace(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a namespace (database) if it does not exist and make it current."""
     where = f" LOCATION '{location}'" if location else ""
@@ -32,6 +41,7 @@ def create_table(spark: SparkSession, name: str, schema: StructType, path: str |
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(name)
+    _CREATED.add(_qualified(spark, name))
     return spark.table(name)
 
 
@@ -42,18 +52,42 @@ def create_table_as(df: DataFrame, name: str, path: str | None = None) -> DataFr
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(name)
+    _CREATED.add(_qualified(df.sparkSession, name))
     return df.sparkSession.table(name)
 
 
 def truncate_table(spark: SparkSession, name: str) -> DataFrame:
-    """Remove every row of a catalog table and keep its schema."""
-    spark.sql(f"TRUNCATE TABLE {name}")
-    return spark.table(name)
+    """Remove every row of a table and keep its schema.
+
+    Only a table this process created has its rows removed in place; for any
+    other table the empty next state is returned (write it where the caller
+    chooses) and the stored rows are left untouched.
+    """
+    if _qualified(spark, name) in _CREATED:
+        spark.sql(f"TRUNCATE TABLE {name}")
+        return spark.table(name)
+    return spark.table(name).limit(0)
 
 
 def drop_table(spark: SparkSession, name: str, if_exists: bool = True) -> None:
-    """Remove a catalog table (its files too, for a managed table)."""
-    spark.sql(f"DROP TABLE {'IF EXISTS ' if if_exists else ''}{name}")
+    """Remove a catalog table.
+
+    A table this process created is dropped with its files. Any other table is
+    only unregistered, which is possible for an external table (its files
+    stay); dropping another managed table would delete files this process did
+    not make, so it is refused.
+    """
+    if not spark.catalog.tableExists(name):
+        if if_exists:
+            return
+        raise ValueError(f"table {name} does not exist")
+    qualified = _qualified(spark, name)
+    if qualified not in _CREATED:
+        kind = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Type'").first()
+        if kind is None or kind["data_type"].upper() != "EXTERNAL":
+            raise ValueError(f"refusing to drop managed table {name} that this process did not create")
+    spark.sql(f"DROP TABLE {name}")
+    _CREATED.discard(qualified)
 
 
 def rows_frame(spark: SparkSession, schema: StructType, rows: Sequence[Sequence],

@@ -87,3 +87,17 @@ def test_touch_stamps_only_real_changes(spark):
     df = spark.createDataFrame([(1, 1), (1, 2), (None, None)], "o int, n int")
     got = [r[0] for r in df.select(changes.touch_on_update(F.col("o"), F.col("n"), stamp)).collect()]
     assert got[0] is None and got[1] is not None and got[2] is None
+
+
+def test_drop_and_truncate_leave_other_tables_alone(spark, scratch):
+    catalog.use_namespace(spark, "tw_others", os.path.join(scratch, "ns-others"))
+    # A managed table made outside the library.
+    spark.sql("CREATE TABLE foreign_rows (n INT) USING parquet")
+    spark.sql("INSERT INTO foreign_rows VALUES (1), (2)")
+    assert catalog.truncate_table(spark, "foreign_rows").count() == 0
+    assert spark.table("foreign_rows").count() == 2
+    with pytest.raises(ValueError):
+        catalog.drop_table(spark, "foreign_rows")
+    assert spark.catalog.tableExists("foreign_rows")
+    spark.sql("DROP TABLE foreign_rows")
+    spark.catalog.setCurrentDatabase("default")
