@@ -1,6 +1,7 @@
 import os
 import tempfile
 import time
+import zipfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -50,6 +51,16 @@ def spark(scratch):
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
+    # Ship the library to the Python workers, whatever their working directory.
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    archive = os.path.join(scratch, "tablewright.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(os.path.join(root, "tablewright")):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, root))
+    session.sparkContext.addPyFile(archive)
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
