@@ -33,16 +33,18 @@ def rounded_mean(total: str, count: str, scale: int, input_scale: int = 4,
 
     ``avg`` on decimals divides to 13 places and then rounds again, which can
     move a mean lying just below a half-point upward once a group has 100,000
-    or more values. Here the mean is an integer division of the scaled sum,
-    exact for any group size.
+    or more values. Here the remainder is taken off the scaled sum first, in
+    decimals, so that the division is exact for any group size and amount.
     """
     units = f"CAST(`{total}` * {10 ** input_scale} AS DECIMAL(38,0))"
     if scale >= input_scale:
         num, den = f"({units} * {10 ** (scale - input_scale)})", f"`{count}`"
     else:
         num, den = units, f"(`{count}` * {10 ** (input_scale - scale)})"
-    quotient = f"((2 * abs({num}) + {den}) div (2 * {den}))"
-    signed = f"CAST(CASE WHEN `{total}` < 0 THEN -{quotient} ELSE {quotient} END AS DECIMAL(20,0))"
+    doubled = f"CAST(2 * abs({num}) + {den} AS DECIMAL(38,0))"
+    step_of = f"CAST(2 * {den} AS DECIMAL(20,0))"
+    quotient = f"(({doubled} - {doubled} % {step_of}) / {step_of})"
+    signed = f"CAST(CASE WHEN `{total}` < 0 THEN -{quotient} ELSE {quotient} END AS DECIMAL(28,0))"
     step = f"CAST(1E-{scale} AS DECIMAL({scale + 1},{scale}))" if scale else "1"
     return F.expr(f"CASE WHEN `{count}` > 0 THEN CAST({signed} * {step} "
                   f"AS DECIMAL({precision},{scale})) END")

@@ -58,11 +58,14 @@ def fold_table() -> tuple[str, str]:
 
 
 def fold_text(value: str | None) -> str | None:
-    """Python form of :func:`fold`, for parameters and tests."""
+    """Python form of :func:`fold`, for parameters and tests: the same table applies
+    to stored texts and to parameters."""
     if value is None:
         return None
-    decomposed = unicodedata.normalize("NFD", value.lower())
-    return "".join(c for c in decomposed if unicodedata.category(c) not in _MARK_CATEGORIES)
+    matching, replacement = fold_table()
+    marks = matching[len(replacement):]
+    table = str.maketrans(matching[:len(replacement)], replacement, marks)
+    return unicodedata.normalize("NFC", value).lower().translate(table)
 
 
 def fold(col: Column | str) -> Column:
@@ -77,13 +80,10 @@ def equals_folded(col: Column | str, value: str) -> Column:
 
 
 def starts_with_folded(col: Column | str, prefix: str) -> Column:
-    """The first ``len(prefix)`` characters equal ``prefix`` ignoring case and
-    accents. ``%`` and ``_`` are plain characters; a leading space counts."""
-    if prefix == "":
-        return _col(col).isNotNull()
-    n = len(prefix)
-    head = F.substring(_col(col), 1, n)
-    return (F.char_length(_col(col)) >= n) & (fold(head) == F.lit(fold_text(prefix)))
+    """The text begins with ``prefix`` ignoring case and accents, also accents
+    written as marks of their own. ``%`` and ``_`` are plain characters; a leading
+    space counts."""
+    return fold(col).startswith(F.lit(fold_text(prefix)))
 
 
 def contains_folded(col: Column | str, text: str) -> Column:

@@ -71,15 +71,17 @@ def nth_highest_distinct(df: DataFrame, key: str, value: str, n: int,
 
 
 def above_group_mean(df: DataFrame, key: str, value: str) -> DataFrame:
-    """Rows whose ``value`` is strictly above the mean of their ``key`` group.
+    """Rows whose ``value`` is strictly above the exact mean of their ``key`` group.
 
-    The means are an aggregate with one row per group, joined back on the key;
-    adaptive execution broadcasts it when it is measured small, and otherwise
-    splits a skewed key's partition in the sort-merge join.
+    No mean is computed: ``value * count > sum`` says the same without rounding.
+    Sums and counts have one row per group and are joined back on the key; adaptive
+    execution broadcasts them when they are measured small, and otherwise splits a
+    skewed key's partition in the sort-merge join.
     """
-    means = (df.where(F.col(key).isNotNull())
-             .groupBy(key).agg(F.avg(value).alias("_mean")))
-    return (df.join(means, key).where(F.col(value) > F.col("_mean")).drop("_mean"))
+    sums = (df.where(F.col(key).isNotNull()).groupBy(key)
+            .agg(F.sum(value).alias("_total"), F.count(value).cast("decimal(12,0)").alias("_n")))
+    return (df.join(sums, key).where(F.col(value) * F.col("_n") > F.col("_total"))
+            .drop("_total", "_n"))
 
 
 def modes_per_group(df: DataFrame, key: str, value: str, min_count: int = 2,

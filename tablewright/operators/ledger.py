@@ -65,7 +65,6 @@ DECISION, CREDIT = 0, 1
 MONEY = DecimalType(19, 4)
 DEFAULT_BLOCK_SIZE = 1 << 20
 DEFAULT_LEGS_PER_BUCKET = 200_000
-MAX_ROUNDS = 500
 
 LEG_SCHEMA = StructType([
     StructField("account", LongType()), StructField("block", LongType()),
@@ -103,7 +102,15 @@ def _legs(requests: DataFrame, accounts: DataFrame, kinds: Sequence[str], block_
         F.col("id").alias("_acc"), F.col("balance").alias("_b0"))
     src = opening.select(F.col("_acc").alias("account_id"), F.col("_b0").alias("_src_b0"))
     dst = opening.select(F.col("_acc").alias("to_account_id"), F.col("_b0").alias("_dst_b0"))
-    judged = requests.join(src, "account_id", "left").join(dst, "to_account_id", "left")
+    # Only transfers look for a destination; other requests get keys of their own,
+    # so that their missing destinations don't meet in one task.
+    moves = (F.col("kind") == "transfer") & F.col("to_account_id").isNotNull()
+    judged = (requests.join(src, "account_id", "left")
+              .withColumn("_moves", F.coalesce(moves, F.lit(False)))
+              .withColumn("_to", F.when(F.col("_moves"), F.col("to_account_id")).otherwise(F.col("seq")))
+              .join(dst.select(F.col("to_account_id").alias("_to"), "_dst_b0",
+                               F.lit(True).alias("_moves")), ["_to", "_moves"], "left")
+              .drop("_to", "_moves"))
     amount_ok = F.col("amount").isNotNull() & (F.col("amount") > 0)
     src_ok = F.col("_src_b0").isNotNull()
     transfer_ok = (F.col("_dst_b0").isNotNull() & F.col("to_account_id").isNotNull()
@@ -198,19 +205,14 @@ def _fold_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
     return next(_fold(iter([ordered.reset_index(drop=True)])))
 
 
-def _fold_round(legs: DataFrame, buckets: int, single_block: bool = False) -> DataFrame:
+def _fold_round(legs: DataFrame, buckets: int) -> DataFrame:
     """Steps 1 and 2 of a round: block starts, then the exact fold per block.
 
-    When every arrival number falls in one block, each block starts from the
-    account's opening balance and the prefix sum over blocks is skipped. Blocks
-    are hashed into ``buckets`` groups; grouping declares the distribution the
+    Blocks are hashed into ``buckets`` groups; grouping declares the distribution the
     fold needs, so Spark always delivers each block whole to one call however
     the joins before it are planned, and one call folds many blocks.
     """
-    if single_block:
-        with_starts = legs.withColumn("start", F.col("b0"))
-    else:
-        with_starts = legs.drop("start").join(_block_starts(legs), ["account", "block"])
+    with_starts = legs.drop("start").join(_block_starts(legs), ["account", "block"])
     columns = [f.name for f in LEG_SCHEMA.fields if f.name not in ("prev_ok", "before", "after")]
     bucketed = with_starts.select(
         *columns, F.pmod(F.xxhash64("account", "block"), F.lit(buckets)).alias("_bucket"))
@@ -218,48 +220,45 @@ def _fold_round(legs: DataFrame, buckets: int, single_block: bool = False) -> Da
         lambda pdf: _fold_bucket(pdf.drop(columns="_bucket")), LEG_SCHEMA)
 
 
-def _next_round(state: DataFrame, changed: DataFrame, buckets: int, single_block: bool
-                ) -> DataFrame:
+def _next_round(state: DataFrame, changed: DataFrame, buckets: int) -> DataFrame:
     """One semi-naive round after the first.
 
     Only accounts whose inputs changed are folded again: destinations of
     transfers whose verdict changed (their credit legs take the new verdict),
-    and, when accounts span several blocks, accounts whose own verdicts changed
-    (their later blocks start from new balances). Every other account's legs
+    and accounts whose own verdicts changed (their later blocks start from new
+    balances). Every other account's legs
     are carried over unchanged, so later rounds shuffle only the affected
     accounts' legs.
     """
     hit_credits = (state.where(F.col("role") == CREDIT)
                    .join(changed.select("seq"), "seq", "left_semi").select("account"))
-    dirty = hit_credits
-    if not single_block:
-        dirty = dirty.unionByName(changed.select(F.col("_source").alias("account")))
-    dirty = dirty.distinct()
+    dirty = hit_credits.unionByName(changed.select(F.col("_source").alias("account"))).distinct()
     affected = (state.join(dirty, "account", "left_semi")
                 .join(changed.select("seq", "_new"), "seq", "left")
                 .withColumn("ok", F.when((F.col("role") == CREDIT) & F.col("_new").isNotNull(),
                                          F.col("_new")).otherwise(F.col("ok")))
                 .drop("_new", "prev_ok", "before", "after"))
-    refolded = _fold_round(affected, buckets, single_block)
+    refolded = _fold_round(affected, buckets)
     carried = state.join(dirty, "account", "left_anti").withColumn("prev_ok", F.col("ok"))
     return carried.unionByName(refolded)
 
 
 def apply_requests(accounts: DataFrame, requests: DataFrame, kinds: Sequence[str] = KINDS,
-                   block_size: int = DEFAULT_BLOCK_SIZE, max_rounds: int = MAX_ROUNDS,
-                   legs_per_bucket: int = DEFAULT_LEGS_PER_BUCKET) -> LedgerRun:
+                   block_size: int = DEFAULT_BLOCK_SIZE, legs_per_bucket: int = DEFAULT_LEGS_PER_BUCKET) -> LedgerRun:
     """Apply ``requests`` (seq, kind, account_id, to_account_id, amount, ...) of
-    the given ``kinds`` to ``accounts`` (id, balance) in ascending seq."""
+    the given ``kinds`` to ``accounts`` (id, balance) in ascending seq.
+
+    Each round settles at least the earliest request that the last one left open,
+    so the rounds end by themselves, after as many as the longest chain of requests
+    that change each other's verdict.
+    """
     spark = accounts.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     judged, legs = _legs(distinct_requests(requests), accounts, kinds, block_size)
     judged = cut_lineage(judged, "ledger_requests")
     state = cut_lineage(legs.withColumn("start", F.lit(None).cast(MONEY)), "ledger_legs")
-    first_block, last_block, n_legs = state.agg(F.min("block"), F.max("block"),
-                                                F.count(F.lit(1))).first()
-    single_block = first_block == last_block
-    buckets = max(n, -(-n_legs // legs_per_bucket))
-    state = cut_lineage(_fold_round(state, buckets, single_block), "ledger_round")
+    buckets = max(n, -(-state.count() // legs_per_bucket))
+    state = cut_lineage(_fold_round(state, buckets), "ledger_round")
     rounds = 1
     while True:
         changed = cut_lineage(
@@ -269,9 +268,7 @@ def apply_requests(accounts: DataFrame, requests: DataFrame, kinds: Sequence[str
         if changed.isEmpty():
             break
         rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError(f"ledger verdicts did not settle within {max_rounds} rounds")
-        state = cut_lineage(_next_round(state, changed, buckets, single_block), "ledger_round")
+        state = cut_lineage(_next_round(state, changed, buckets), "ledger_round")
     verdicts = state.where(F.col("role") == DECISION).select("seq", F.col("ok").alias("_ok"))
     decided = (judged.join(verdicts, "seq", "left")
                .withColumn("accepted", F.coalesce(F.col("_ok"), F.lit(False)) & F.col("static_ok"))

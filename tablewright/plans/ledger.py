@@ -1,13 +1,12 @@
 """Ledger jobs: apply money-movement requests and report what they did.
 
 All jobs share :func:`tablewright.operators.ledger.apply_requests`, which applies
-requests in arrival order with the serial result, computed in parallel. A run is
-materialized (its legs are written tables) and reused by later reports of the
-same session while the input files are unchanged. Outputs
-that stand for tables (the next accounts table, verdicts, the audit log and
-notification messages) are written; the audit log and notifications are
-appended as one batch per set of requests, replacing a rerun of the same batch
-instead of adding it twice. No mail is sent.
+requests in arrival order with the serial result, computed in parallel. A caller
+that wants several reports makes one run and passes it to each. Outputs that stand
+for tables (the next accounts table, verdicts, the audit log and notification
+messages) are written. The log and the messages only ever get rows that they
+don't hold yet: after more requests, run the job on the same folder again. No
+mail is sent.
 """
 
 from __future__ import annotations
@@ -17,45 +16,39 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import ids
 from tablewright.operators import ledger as engine
-from tablewright.session import input_fingerprint, work_path
+from tablewright.session import path_exists, work_path
 from tablewright.sources import tables
 
 
-# Materialized ledger runs of this process, keyed by session, inputs and kinds.
-_RUNS: dict[tuple, engine.LedgerRun] = {}
+def run_ledger(spark: SparkSession, tables_dir: str, kinds=engine.KINDS) -> engine.LedgerRun:
+    """Apply the requests on file. Reports take the run as ``run`` to share it."""
+    return engine.apply_requests(tables.load(spark, tables_dir, "accounts"),
+                                 tables.load(spark, tables_dir, "account_requests"), kinds)
 
 
-def _run(spark: SparkSession, tables_dir: str, kinds=engine.KINDS) -> tuple[DataFrame, engine.LedgerRun]:
-    """Apply the requests, or reuse the run this session already made over the
-    same, unchanged input files (its legs are written tables)."""
-    accounts = tables.load(spark, tables_dir, "accounts")
-    requests = tables.load(spark, tables_dir, "account_requests")
-    key = (spark.sparkContext.applicationId, tables_dir, tuple(kinds),
-           input_fingerprint(spark, [tables.table_path(tables_dir, "accounts"),
-                                     tables.table_path(tables_dir, "account_requests")]))
-    if key not in _RUNS:
-        _RUNS[key] = engine.apply_requests(accounts, requests, kinds)
-    return accounts, _RUNS[key]
-
-
-def _batch_key(requests: DataFrame) -> str:
-    """Names a batch of requests by its seq range, so a rerun of the same batch
-    replaces its earlier output."""
-    lo, hi = requests.agg(F.min("seq"), F.max("seq")).first()
-    return f"{lo}-{hi}"
-
-
-def append_batch(df: DataFrame, table_dir: str, batch: str) -> DataFrame:
-    """Append ``df`` to the table at ``table_dir`` as batch ``batch``; writing
-    the same batch again replaces it. Returns the batch as written."""
-    return tables.write(df, f"{table_dir.rstrip('/')}/batch={batch}")
+def append_new(spark: SparkSession, rows: DataFrame, table_dir: str, keys: list[str],
+               order: list[str], id_col: str | None = None) -> DataFrame:
+    """Append the rows whose ``keys`` the table at ``table_dir`` doesn't hold yet,
+    and return the whole table. With ``id_col``, new rows are numbered in ``order``,
+    going on from the largest number in the table."""
+    last = 0
+    if path_exists(spark, table_dir):
+        held = spark.read.parquet(table_dir)
+        rows = rows.join(held.select(*keys), keys, "left_anti")
+        last = held.agg(F.max(id_col)).first()[0] or 0 if id_col else 0
+    if id_col:
+        rows = ids.number_rows(rows, [F.col(c).asc() for c in order], id_col)
+        rows = rows.withColumn(id_col, F.col(id_col) + F.lit(last))
+    rows.write.mode("append").parquet(table_dir)
+    return spark.read.parquet(table_dir)
 
 
-def ledger_apply_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None
-                          ) -> DataFrame:
+def ledger_apply_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                          run: engine.LedgerRun | None = None) -> DataFrame:
     """Apply all requests in arrival order and write the next accounts table;
     returns every account's final balance."""
-    accounts, run = _run(spark, tables_dir)
+    accounts = tables.load(spark, tables_dir, "accounts")
+    run = run or run_ledger(spark, tables_dir)
     final = engine.final_balances(accounts, run)
     next_accounts = accounts.join(final.withColumnRenamed("account_id", "id")
                                   .withColumnRenamed("balance", "_final"), "id", "left")
@@ -65,45 +58,36 @@ def ledger_apply_requests(spark: SparkSession, tables_dir: str, out_dir: str | N
     return written.select(F.col("id").alias("account_id"), "balance")
 
 
-def ledger_request_verdicts(spark: SparkSession, tables_dir: str, out_dir: str | None = None
-                            ) -> DataFrame:
+def ledger_request_verdicts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                            run: engine.LedgerRun | None = None) -> DataFrame:
     """Whether each distinct request was accepted when applied in order,
     written as a table."""
-    _, run = _run(spark, tables_dir)
+    run = run or run_ledger(spark, tables_dir)
     verdicts = run.requests.select("seq", "kind", "accepted")
     return tables.write(verdicts, out_dir or work_path(spark, "verdicts"))
 
 
-def audit_rows(run: engine.LedgerRun) -> DataFrame:
-    """One audit row per accepted balance change, numbered 1, 2, 3 ... by seq,
-    a transfer's source before its destination."""
-    legs = engine.accepted_legs(run)
-    numbered = ids.number_rows(legs, [F.col("seq").asc(), F.col("role").asc()], "log_id")
-    return numbered.select("log_id", "seq", "account_id", "old_sum", "new_sum")
-
-
-def ledger_audit_log(spark: SparkSession, tables_dir: str, logs_dir: str | None = None
-                     ) -> DataFrame:
-    """Audit log rows of all accepted requests, appended to a logs table once."""
-    _, run = _run(spark, tables_dir)
-    rows = audit_rows(run)
-    return append_batch(rows, logs_dir or work_path(spark, "logs"), _batch_key(run.requests))
-
-
-def notification_rows(audit: DataFrame, requests: DataFrame) -> DataFrame:
-    """The notification message for each audit row, stamped with its request's
-    time."""
-    return engine.notification_messages(audit.join(requests.select("seq", "ts"), "seq"))
+def ledger_audit_log(spark: SparkSession, tables_dir: str, logs_dir: str | None = None,
+                     run: engine.LedgerRun | None = None) -> DataFrame:
+    """One audit row per accepted balance change, numbered 1, 2, 3 ... by seq with a
+    transfer's source before its destination. Appends what ``logs_dir`` lacks, and
+    returns the whole log."""
+    run = run or run_ledger(spark, tables_dir)
+    log = append_new(spark, engine.accepted_legs(run), logs_dir or work_path(spark, "logs"),
+                     ["seq", "account_id"], ["seq", "role"], "log_id")
+    return log.select("log_id", "seq", "account_id", "old_sum", "new_sum")
 
 
-def ledger_notifications(spark: SparkSession, tables_dir: str, out_dir: str | None = None
+def ledger_notifications(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         logs_dir: str | None = None, run: engine.LedgerRun | None = None
                          ) -> DataFrame:
-    """Notification messages for every audited balance change, appended to a
-    notification table once; nothing is sent."""
-    _, run = _run(spark, tables_dir)
-    messages = notification_rows(audit_rows(run), run.requests)
-    return append_batch(messages, out_dir or work_path(spark, "notification_emails"),
-                        _batch_key(run.requests))
+    """The message for each row of the audit log, stamped with its request's time.
+    Appends what ``out_dir`` lacks, and returns all messages; nothing is sent."""
+    run = run or run_ledger(spark, tables_dir)
+    log = ledger_audit_log(spark, tables_dir, logs_dir, run)
+    messages = engine.notification_messages(log.join(run.requests.select("seq", "ts"), "seq"))
+    return append_new(spark, messages, out_dir or work_path(spark, "notification_emails"),
+                      ["id"], ["id"])
 
 
 def ledger_deposits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,8 +116,8 @@ FROM accounts a LEFT JOIN (
 def ledger_withdrawals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply only withdrawals, in arrival order per account; a refused request
     does not stop later smaller ones."""
-    accounts, run = _run(spark, tables_dir, kinds=("withdraw",))
-    return engine.final_balances(accounts, run)
+    return engine.final_balances(tables.load(spark, tables_dir, "accounts"),
+                                 run_ledger(spark, tables_dir, ("withdraw",)))
 
 
 LEDGER_WITHDRAWALS_SQL = """
@@ -157,5 +141,5 @@ FROM accounts a LEFT JOIN (SELECT account_id, arg_max(bal, rn) AS bal FROM run G
 
 def ledger_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply only transfers in arrival order, both legs or neither."""
-    accounts, run = _run(spark, tables_dir, kinds=("transfer",))
-    return engine.final_balances(accounts, run)
+    return engine.final_balances(tables.load(spark, tables_dir, "accounts"),
+                                 run_ledger(spark, tables_dir, ("transfer",)))

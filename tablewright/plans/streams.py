@@ -3,9 +3,8 @@
 Each job streams a table (every file available now), keeps its progress in a
 folder under the session's checkpoint folder (or ``out_dir``) and returns the
 result as a batch DataFrame. Running a job again with the same ``out_dir``
-resumes from the saved progress and processes only new files; within a session
-the jobs over one source share a progress folder, so the balance and audit
-reports resume one stream instead of each replaying it.
+resumes from the saved progress and processes only new files. The balance, audit
+and notification reports can share one ``out_dir``.
 """
 
 from __future__ import annotations
@@ -17,22 +16,10 @@ from tablewright.sources import tables
 from tablewright.streaming import ledger_stream, likes_stream
 
 
-# Progress folders of this process: one per session and streamed source, so a
-# later report over the same source resumes the stream instead of replaying it.
-_PROGRESS: dict[tuple, str] = {}
-
-
-def _progress_dir(spark: SparkSession, tables_dir: str, job: str) -> str:
-    key = (spark.sparkContext.applicationId, tables_dir, job)
-    if key not in _PROGRESS:
-        _PROGRESS[key] = work_path(spark, job)
-    return _PROGRESS[key]
-
-
 def ledger_stream_balances(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Running balances from streamed deposit and withdraw requests."""
-    out = out_dir or _progress_dir(spark, tables_dir, "balance_stream")
+    out = out_dir or work_path(spark, "balance_stream")
     ledger_stream.run_balance_stream(spark, tables_dir, out, max_files_per_trigger)
     accounts = tables.load(spark, tables_dir, "accounts")
     return ledger_stream.balances_from_changes(accounts, ledger_stream.read_changes(spark, out))
@@ -61,7 +48,7 @@ FROM accounts a LEFT JOIN (SELECT account_id, arg_max(bal, rn) AS bal FROM run G
 def ledger_stream_audit(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Audit rows appended as deposit and withdraw requests stream in."""
-    out = out_dir or _progress_dir(spark, tables_dir, "balance_stream")
+    out = out_dir or work_path(spark, "balance_stream")
     ledger_stream.run_balance_stream(spark, tables_dir, out, max_files_per_trigger)
     return ledger_stream.audit_from_changes(ledger_stream.read_changes(spark, out))
 
@@ -71,7 +58,7 @@ def ledger_stream_notifications(spark: SparkSession, tables_dir: str,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Notification messages appended as deposit and withdraw requests stream
     in, one per accepted request (id is its seq); nothing is sent."""
-    out = out_dir or _progress_dir(spark, tables_dir, "balance_stream")
+    out = out_dir or work_path(spark, "balance_stream")
     ledger_stream.run_balance_stream(spark, tables_dir, out, max_files_per_trigger)
     return ledger_stream.read_notifications(spark, out)
 
@@ -79,7 +66,7 @@ def ledger_stream_notifications(spark: SparkSession, tables_dir: str,
 def photo_likes_stream_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Running like counts per photo from streamed likes."""
-    out = out_dir or _progress_dir(spark, tables_dir, "likes_stream")
+    out = out_dir or work_path(spark, "likes_stream")
     likes_stream.run_like_counts(spark, tables_dir, out, max_files_per_trigger)
     return likes_stream.current_counts(spark, out)
 

@@ -85,18 +85,7 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def input_fingerprint(spark: SparkSession, paths: list[str]) -> tuple:
-    """(path, length, modification time) of every file under ``paths``, so a
-    result derived from them can be reused only while they are unchanged."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    found = []
-    for path in paths:
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(conf)
-        files = fs.listFiles(hpath, True)
-        while files.hasNext():
-            status = files.next()
-            found.append((status.getPath().toString(), status.getLen(),
-                          status.getModificationTime()))
-    return tuple(sorted(found))
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there; other storage errors are raised."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)

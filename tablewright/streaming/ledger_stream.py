@@ -1,168 +1,103 @@
 """Running account balances from a stream of deposit and withdraw requests.
 
-Requests arrive as new files of the requests table. Each micro-batch is joined
-with the accounts table (stream-static join: requests for unknown accounts
-drop out) and grouped by a hash bucket of the account; ``applyInPandasWithState``
-keeps, per bucket, every account's running balance and the highest ``seq``
-applied. Grouping by bucket rather than by account keeps the number of Python
-calls per batch at the bucket count instead of one per active account, and the
-state of a bucket stays small (accounts / buckets entries). Within a batch an
-account's requests are applied in ascending ``seq``; a request whose ``seq`` is
-not above the highest applied one is a resend of a request already seen and is
-skipped, so each request applies at most once. Arrival numbers grow with
-arrival time, so requests of an account reach the stream in ``seq`` order.
-
-Every accepted request emits one change row (seq, account_id, old_sum,
-new_sum, ts) and one notification message. Both are written per micro-batch
-into ``batch_id=<n>`` folders with overwrite, so a batch replayed after a failure replaces its own output
-instead of adding rows twice. Progress (offsets and state) lives in the
-checkpoint folder; a stopped query resumes from it.
+Requests arrive as new files of the requests table, in any split and order, and
+some arrive twice. Each micro-batch keeps the requests that are new. A late one
+can change the verdict of every later request of its account, so the accounts
+named in the batch are settled again from their earliest new ``seq`` on, starting
+from the balance before it; the batch ledger does that, in blocks of limited size.
+
+Every judged request gives a row (seq, account_id, old_sum, new_sum, ts,
+accepted) with the number of its micro-batch. Readers take the newest row of each
+request, so a verdict that has changed replaces the earlier one. All output goes
+to ``batch_id=<n>`` folders with overwrite, and a batch reads only folders of
+batches before it: replayed after a failure, it writes the same again.
 
 Transfers touch two accounts and are left to the batch ledger.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (ArrayType, BooleanType, DecimalType, LongType, StructField,
-                               StructType, TimestampType)
 
 from tablewright.operators import ids
-from tablewright.operators.ledger import notification_messages
+from tablewright.operators.ledger import DECISION, apply_requests, notification_messages
+from tablewright.session import path_exists
 from tablewright.sources import tables
 
-MONEY = DecimalType(19, 4)
-MIN_STATE_BUCKETS = 256
-ACCOUNTS_PER_BUCKET = 1000
-STATE_SCHEMA = StructType([
-    StructField("accounts", ArrayType(LongType())),
-    StructField("balances", ArrayType(MONEY)),
-    StructField("known", ArrayType(BooleanType())),
-    StructField("last_seqs", ArrayType(LongType()))])
-CHANGE_SCHEMA = StructType([StructField("seq", LongType()), StructField("account_id", LongType()),
-                            StructField("old_sum", MONEY), StructField("new_sum", MONEY),
-                            StructField("ts", TimestampType())])
-
-
-def _missing(value) -> bool:
-    return value is None or (isinstance(value, float) and value != value)
-
-
-def apply_bucket_requests(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-                          ) -> Iterator[pd.DataFrame]:
-    """Apply one state bucket's requests of a micro-batch: per account, in
-    ascending seq, skipping seqs not above the highest already applied."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    book: dict[int, list] = {}
-    if state.exists:
-        accounts, balances, known, last_seqs = state.get
-        for a, b, k, q in zip(accounts, balances, known, last_seqs):
-            book[int(a)] = [None if not k else b, q]
-    rows = rows.drop_duplicates("seq").sort_values(["account_id", "seq"])
-    out = []
-    for account, seq, kind, amount, opening, ts in zip(
-            rows["account_id"].tolist(), rows["seq"].tolist(), rows["kind"].tolist(),
-            rows["amount"].tolist(), rows["b0"].tolist(), rows["ts"].tolist()):
-        entry = book.get(account)
-        if entry is None:
-            entry = book[account] = [None if _missing(opening) else opening, None]
-        balance, last_seq = entry
-        if last_seq is not None and seq <= last_seq:
-            continue
-        entry[1] = seq
-        if balance is None or _missing(amount) or not amount > 0:
-            continue
-        if kind == "deposit":
-            new = balance + amount
-        elif kind == "withdraw" and balance - amount >= 0:
-            new = balance - amount
-        else:
-            continue
-        out.append((seq, account, balance, new, ts))
-        entry[0] = new
-    ordered = sorted(book)
-    state.update(([a for a in ordered],
-                  [None if book[a][0] is None else Decimal(book[a][0]) for a in ordered],
-                  [book[a][0] is not None for a in ordered],
-                  [book[a][1] for a in ordered]))
-    yield pd.DataFrame(out, columns=["seq", "account_id", "old_sum", "new_sum", "ts"])
-
-
-def _batch_writer(out_dir: str):
-    """Write a micro-batch's change rows and notification messages into that
-    batch's own folders, replacing them if the batch is replayed."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        batch.write.mode("overwrite").parquet(f"{out_dir}/changes/batch_id={batch_id}")
-        notification_messages(batch, "seq").write.mode("overwrite").parquet(
-            f"{out_dir}/notifications/batch_id={batch_id}")
-        batch.unpersist()
-    return write
-
-
-def state_buckets(spark: SparkSession, out_dir: str, accounts: DataFrame) -> int:
-    """The number of state buckets of the stream saved under ``out_dir``.
-
-    Chosen once, when the stream first starts, as about one bucket per
-    ``ACCOUNTS_PER_BUCKET`` accounts (at least ``MIN_STATE_BUCKETS``), and
-    recorded beside the progress, because saved state is keyed by bucket and
-    must keep its bucket assignment across restarts.
-    """
-    path = f"{out_dir}/state_buckets"
-    try:
-        return int(spark.read.text(path).first()[0])
-    except Exception:
-        n = max(MIN_STATE_BUCKETS, -(-accounts.count() // ACCOUNTS_PER_BUCKET))
-        spark.createDataFrame([(str(n),)], "value string").coalesce(1).write.mode(
-            "errorifexists").text(path)
-        return n
+KINDS = ("deposit", "withdraw")
+REQUEST_SCHEMA = ("seq long, kind string, account_id long, amount decimal(19,4), ts timestamp, "
+                  "batch_id long")
+CHANGE_SCHEMA = ("seq long, account_id long, old_sum decimal(19,4), new_sum decimal(19,4), "
+                 "ts timestamp, accepted boolean, batch_id long")
+
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What earlier batches wrote; empty before the first."""
+    return (spark.read.schema(schema).parquet(path) if path_exists(spark, path)
+            else spark.createDataFrame([], schema))
+
+
+def _newest(changes: DataFrame) -> DataFrame:
+    """The last verdict of each request, if it was accepted."""
+    columns = [c for c in changes.columns if c != "seq"]
+    newest = changes.groupBy("seq").agg(F.max_by(F.struct(*columns), "batch_id").alias("c"))
+    return newest.select("seq", "c.*").where("accepted")
+
+
+def _settle(accounts: DataFrame, out_dir: str):
+    """Keep a micro-batch's new requests and settle the accounts that they name."""
+    def settle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        earlier = F.col("batch_id") < batch_id
+        known = _read(spark, f"{out_dir}/requests", REQUEST_SCHEMA).where(earlier).drop("batch_id")
+        (batch.distinct().join(known.select("seq"), "seq", "left_anti")
+         .write.mode("overwrite").parquet(f"{out_dir}/requests/batch_id={batch_id}"))
+        fresh = spark.read.parquet(f"{out_dir}/requests/batch_id={batch_id}")
+
+        since = fresh.groupBy("account_id").agg(F.min("seq").alias("since"))
+        changes = _newest(_read(spark, f"{out_dir}/changes", CHANGE_SCHEMA).where(earlier))
+        before = (changes.join(since, "account_id").where("seq < since")
+                  .groupBy("account_id").agg(F.max_by("new_sum", "seq").alias("reached")))
+        opening = (accounts.join(since, accounts["id"] == since["account_id"])
+                   .join(before, "account_id", "left")
+                   .select("id", F.coalesce("reached", "balance").alias("balance")))
+        again = (known.unionByName(fresh.select(*known.columns)).join(since, "account_id")
+                 .where("seq >= since").drop("since")
+                 .withColumn("to_account_id", F.lit(None).cast("long")))
+        run = apply_requests(opening, again, KINDS)
+        settled = run.legs.where(F.col("role") == DECISION).select(
+            "seq", F.col("account").alias("account_id"), F.col("before").alias("old_sum"),
+            F.col("after").alias("new_sum"), F.col("ok").alias("accepted"))
+        (settled.join(run.requests.select("seq", "ts"), "seq")
+         .select("seq", "account_id", "old_sum", "new_sum", "ts", "accepted")
+         .write.mode("overwrite").parquet(f"{out_dir}/changes/batch_id={batch_id}"))
+    return settle
 
 
 def run_balance_stream(spark: SparkSession, tables_dir: str, out_dir: str,
                        max_files_per_trigger: int | None = None) -> None:
     """Process every request file available now, resuming from the progress
-    saved under ``out_dir``; change rows land in ``out_dir/changes``."""
-    accounts = tables.load(spark, tables_dir, "accounts").select(
-        F.col("id").alias("account_id"), F.col("balance").alias("b0"))
-    buckets = state_buckets(spark, out_dir, accounts)
+    saved under ``out_dir``; verdicts land in ``out_dir/changes``."""
+    accounts = tables.load(spark, tables_dir, "accounts").select("id", "balance")
     requests = tables.stream(spark, tables_dir, "account_requests", max_files_per_trigger)
-    moves = (requests.where(F.col("kind").isin("deposit", "withdraw"))
-             .select("seq", "kind", "account_id", "amount", "ts")
-             .join(accounts, "account_id"))
-    bucketed = moves.withColumn("state_bucket",
-                                F.pmod(F.xxhash64("account_id"), F.lit(buckets)))
-    changes = bucketed.groupBy("state_bucket").applyInPandasWithState(
-        apply_bucket_requests, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    query = (changes.writeStream.outputMode("append")
-             .foreachBatch(_batch_writer(out_dir))
+    moves = requests.where(F.col("kind").isin(*KINDS)).select(
+        "seq", "kind", "account_id", "amount", "ts")
+    query = (moves.writeStream.foreachBatch(_settle(accounts, out_dir))
              .option("checkpointLocation", f"{out_dir}/progress")
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def read_changes(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All change rows written so far (empty before the first batch)."""
-    path = f"{out_dir}/changes"
-    try:
-        return spark.read.schema(CHANGE_SCHEMA).parquet(path).select(*CHANGE_SCHEMA.names)
-    except Exception:
-        return spark.createDataFrame([], CHANGE_SCHEMA)
+    """The balance change of each accepted request, as the last batch left it."""
+    changes = _newest(_read(spark, f"{out_dir}/changes", CHANGE_SCHEMA))
+    return changes.select("seq", "account_id", "old_sum", "new_sum", "ts")
 
 
 def read_notifications(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All notification messages written so far (id is the request's seq)."""
-    schema = "id bigint, recipient bigint, subject string, body string"
-    try:
-        return spark.read.schema(schema).parquet(f"{out_dir}/notifications").select(
-            "id", "recipient", "subject", "body")
-    except Exception:
-        return spark.createDataFrame([], schema)
+    """The notification message of each accepted request (id is its seq)."""
+    return notification_messages(read_changes(spark, out_dir), "seq")
 
 
 def balances_from_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:
@@ -173,7 +108,7 @@ def balances_from_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:
         F.max_by("new_sum", "seq").alias("_last"))
     return accounts.join(last, "id", "left").select(
         F.col("id").alias("account_id"),
-        F.coalesce(F.col("_last"), F.col("balance")).cast(MONEY).alias("balance"))
+        F.coalesce(F.col("_last"), F.col("balance")).cast("decimal(19,4)").alias("balance"))
 
 
 def audit_from_changes(changes: DataFrame) -> DataFrame:

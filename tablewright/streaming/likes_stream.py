@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tablewright.session import path_exists
 from tablewright.sources import tables
 
 COUNT_SCHEMA = StructType([StructField("photo_id", LongType()),
@@ -43,8 +44,7 @@ def run_like_counts(spark: SparkSession, tables_dir: str, out_dir: str,
 
 def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest like count of every photo seen so far."""
-    try:
-        written = spark.read.schema(COUNT_SCHEMA).parquet(f"{out_dir}/counts")
-    except Exception:
-        written = spark.createDataFrame([], COUNT_SCHEMA)
+    path = f"{out_dir}/counts"
+    written = (spark.read.schema(COUNT_SCHEMA).parquet(path) if path_exists(spark, path)
+               else spark.createDataFrame([], COUNT_SCHEMA))
     return written.groupBy("photo_id").agg(F.max("likes_count").alias("likes_count"))

@@ -16,9 +16,6 @@ def test_cut_lineage_reads_back_a_written_table(spark):
     assert "FileScan parquet" in cut._jdf.queryExecution().executedPlan().toString()
 
 
-def test_fingerprint_changes_when_files_change(spark, scratch):
-    folder = os.path.join(scratch, "fingerprint")
-    spark.range(3).write.mode("overwrite").parquet(folder)
-    first = session.input_fingerprint(spark, [folder])
-    spark.range(5).write.mode("overwrite").parquet(folder)
-    assert session.input_fingerprint(spark, [folder]) != first
+def test_path_exists(spark, scratch):
+    assert session.path_exists(spark, scratch)
+    assert not session.path_exists(spark, os.path.join(scratch, "absent"))

@@ -39,9 +39,9 @@ def _arrow(schema, rows):
 @given(reqs=requests, parts=st.integers(min_value=1, max_value=4),
        resend=st.integers(min_value=0, max_value=3),
        opening=st.lists(st.one_of(st.none(), st.integers(0, 50).map(Decimal)),
-                        min_size=3, max_size=3))
-def test_stream_balances_in_any_arrival_ordered_split(spark, scratch, reqs, parts, resend, opening):
-    # Invented accounts and requests, delivered in arrival order over several
+                        min_size=3, max_size=3), order=st.randoms())
+def test_stream_balances_in_any_split(spark, scratch, reqs, parts, resend, opening, order):
+    # Invented accounts and requests, delivered in any order over several
     # files, with some rows sent again in the next file.
     work = os.path.join(scratch, "stream-prop-" + uuid.uuid4().hex[:8])
     folder = os.path.join(work, "tables", "account_requests.parquet")
@@ -53,6 +53,7 @@ def test_stream_balances_in_any_arrival_ordered_split(spark, scratch, reqs, part
     rows = [(i + 1, kind, acc, None, amount, t0 + dt.timedelta(minutes=i))
             for i, (kind, acc, amount) in enumerate(reqs)]
     want, _, _ = apply_serially(accounts, [r[:5] for r in rows], kinds=("deposit", "withdraw"))
+    order.shuffle(rows)
     bounds = [len(rows) * k // parts for k in range(parts + 1)]
     out = os.path.join(work, "out")
     carry = []
