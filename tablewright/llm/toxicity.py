@@ -164,7 +164,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     known = learning_labels(labels, "toxic")
-    teaching = docs.where(fold("doc_id").isin(0, 1)).join(known.where(fold("doc_id") != 3), "doc_id")
+    # A merge join whatever the size, so that disk use grows evenly with the corpus.
+    teaching = docs.where(fold("doc_id").isin(0, 1)).join(
+        known.where(fold("doc_id") != 3).hint("merge"), "doc_id")
     measured = cut_lineage(measure_evidence(docs, learn_evidence(teaching)), "evidence")
     sample = bounded_sample(measured.join(known.where(fold("doc_id") == 3), "doc_id"),
                             CALIBRATION_ROWS)
