@@ -46,17 +46,21 @@ def text_statistics(text: str) -> tuple[int, ...]:
             data.count(b"!") + data.count(b"?"), len(set(words)))
 
 
+def measure(texts: pa.Array) -> pa.RecordBatch:
+    """The statistics of a batch of texts; a null text is empty."""
+    found = np.array([text_statistics(t or "") for t in texts.to_pylist()], dtype=np.int64)
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in found.reshape(-1, len(FIELDS)).T], FIELDS)
+
+
 def with_statistics(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the statistics of each ``text``; a null text is empty."""
-    def measure(batches):
+    def add(batches):
         for batch in batches:
-            found = [text_statistics(t or "") for t in batch["text"].to_pylist()]
-            columns = [pa.array(c, type=pa.int64()) for c in zip(*found)] if found else \
-                [pa.array([], type=pa.int64())] * len(FIELDS)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", *FIELDS])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *measure(batch["text"]).columns],
+                                             ["doc_id", *FIELDS])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        measure, "doc_id long, " + ", ".join(f"{f} long" for f in FIELDS))
+        add, "doc_id long, " + ", ".join(f"{f} long" for f in FIELDS))
 
 
 def ratios(table) -> np.ndarray:

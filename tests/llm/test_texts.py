@@ -96,6 +96,16 @@ def test_quality_rules_keep_good_documents(labelled):
     assert kept[1] > 0.98 and kept[0] < 0.3
 
 
+def test_quality_rules_filter_whole_rows(labelled):
+    docs, labels = labelled
+    docs = docs.withColumn("n_words", F.lit("clashes"))
+    kept = quality_rules.judge_quality(docs, labels).where("kept").select("doc_id")
+    left = quality_rules.keep_good_documents(docs, labels)
+    assert left.schema == docs.schema
+    assert (sorted(map(str, left.collect()))
+            == sorted(map(str, docs.join(kept, "doc_id", "left_semi").select(docs.columns).collect())))
+
+
 @pytest.mark.parametrize("work", [quality_model.score_quality, toxicity.score_toxicity,
                                   quality_rules.judge_quality])
 def test_models_without_labels(spark, work):
