@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -110,18 +111,8 @@ def _shard(words: np.ndarray, counts: np.ndarray, shortest: int) -> tuple[np.nda
     return np.r_[text, 0], at
 
 
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame,
-                            window: int = WINDOW) -> DataFrame:
-    """Words of each document that stand in a passage of a benchmark item.
-
-    Reads ``doc_id`` and ``text`` of ``docs`` and ``item_id`` and ``text`` of
-    ``benchmark``; other columns are ignored. Words are runs of letters and digits
-    and count without case (of A to Z). A passage is ``window`` words of an item in
-    a row, or the whole of a shorter one. Returns one row per input row:
-    ``doc_id``, ``n_words``, ``n_hit`` (words inside passages), ``items`` (ids of
-    the items found, sorted) and ``matches`` (the longest verbatim matches, with
-    their first word and length). A null text has no words.
-    """
+def _passage_finder(benchmark: DataFrame, window: int):
+    """A function that looks up all items in a batch with ``doc_id`` and ``text`` (as bytes)."""
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"),
                              F.col("text").cast("binary").alias("text")).where("text is not null")
     size = items.select(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -130,50 +121,74 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame,
                          f"{BENCHMARK_BYTES}")
     rows = items.distinct().collect()
     tests = TestItems([r["item"] for r in rows], [bytes(r["text"]) for r in rows], window)
-    shared = docs.sparkSession.sparkContext.broadcast(tests)
+    shared = benchmark.sparkSession.sparkContext.broadcast(tests)
 
-    def find(batches):
+    def find(batch: pa.RecordBatch) -> pa.RecordBatch:
         tests = shared.value
-        for batch in batches:
-            hashes, counts = _hash_words([t or b"" for t in batch["text"].to_pylist()])
-            hit, found = np.zeros(len(hashes), dtype=np.int64), [[] for _ in counts]
-            if len(hashes) and len(tests.suffix):
-                text, place = _shard(tests.number(hashes), counts, tests.shortest)
-                suffix, at = search(tests, text)
-                first, size = place[at], tests.depth[suffix]
-                edge = np.zeros(len(hashes) + 1, dtype=np.int64)
-                np.add.at(edge, first, 1)
-                np.add.at(edge, first + size, -1)
-                hit = (np.cumsum(edge)[:-1] > 0).astype(np.int64)
-                # Windows in a row, of an item and in the text, are one longer match.
-                item, shift = tests.item[suffix], first - tests.place[suffix]
-                order = np.lexsort((first, shift, item))
-                item, shift, first, size = item[order], shift[order], first[order], size[order]
-                new = np.r_[True, (np.diff(item) != 0) | (np.diff(shift) != 0)
-                            | (np.diff(first) != 1)][:len(item)]
-                last = np.r_[new[1:], True][:len(item)]
-                ends = np.cumsum(counts)
-                for i, a, b in zip(item[new].tolist(), first[new].tolist(),
-                                   (first + size)[last].tolist()):
-                    row = int(np.searchsorted(ends, a, side="right"))
-                    found[row].append({"item": tests.names[i], "words": b - a,
-                                       "start": a - int(ends[row] - counts[row])})
-            sums = np.r_[0, np.cumsum(hit)]
+        hashes, counts = _hash_words([t or b"" for t in batch["text"].to_pylist()])
+        hit, found = np.zeros(len(hashes), dtype=np.int64), [[] for _ in counts]
+        if len(hashes) and len(tests.suffix):
+            text, place = _shard(tests.number(hashes), counts, tests.shortest)
+            suffix, at = search(tests, text)
+            first, size = place[at], tests.depth[suffix]
+            edge = np.zeros(len(hashes) + 1, dtype=np.int64)
+            np.add.at(edge, first, 1)
+            np.add.at(edge, first + size, -1)
+            hit = (np.cumsum(edge)[:-1] > 0).astype(np.int64)
+            # Windows in a row, of an item and in the text, are one longer match.
+            item, shift = tests.item[suffix], first - tests.place[suffix]
+            order = np.lexsort((first, shift, item))
+            item, shift, first, size = item[order], shift[order], first[order], size[order]
+            new = np.r_[True, (np.diff(item) != 0) | (np.diff(shift) != 0)
+                        | (np.diff(first) != 1)][:len(item)]
+            last = np.r_[new[1:], True][:len(item)]
             ends = np.cumsum(counts)
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(counts), pa.array(sums[ends] - sums[ends - counts]),
-                 pa.array([sorted({m["item"] for m in f}) for f in found], pa.list_(pa.string())),
-                 pa.array(found, _MATCHES)], ["doc_id", "n_words", "n_hit", "items", "matches"])
+            for i, a, b in zip(item[new].tolist(), first[new].tolist(),
+                               (first + size)[last].tolist()):
+                row = int(np.searchsorted(ends, a, side="right"))
+                found[row].append({"item": tests.names[i], "words": b - a,
+                                   "start": a - int(ends[row] - counts[row])})
+        sums = np.r_[0, np.cumsum(hit)]
+        ends = np.cumsum(counts)
+        return pa.RecordBatch.from_arrays(
+            [batch["doc_id"], pa.array(counts), pa.array(sums[ends] - sums[ends - counts]),
+             pa.array([sorted({m["item"] for m in f}) for f in found], pa.list_(pa.string())),
+             pa.array(found, _MATCHES)], ["doc_id", "n_words", "n_hit", "items", "matches"])
+
+    return find
+
+
+def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame,
+                            window: int = WINDOW) -> DataFrame:
+    """Words of each document that stand in a passage of a benchmark item.
 
+    Reads ``doc_id`` and ``text`` of ``docs`` and ``item_id`` and ``text`` of
+    ``benchmark``; other columns are ignored. Words are runs of letters and digits
+    and count without case (of A to Z). A passage is ``window`` words of an item in
+    a row, or the whole of a shorter one. Returns one row per input row:
+    ``doc_id``, ``n_words``, ``n_hit`` (words inside passages), ``items`` (ids of
+    the items found, sorted) and ``matches`` (the longest verbatim matches, with
+    their first word and length). A null text has no words.
+    """
+    find = _passage_finder(benchmark, window)
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")) \
-        .mapInArrow(find, _RESULT)
+        .mapInArrow(lambda batches: map(find, batches), _RESULT)
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The documents without any benchmark passage, with all their columns."""
-    hit = (find_benchmark_passages(docs, benchmark, window).where("n_hit > 0")
-           .select(F.col("doc_id").alias("hit_id")).distinct())
-    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["hit_id"]), "left_anti")
+    """The rows whose text holds no benchmark passage, with all their columns.
+
+    Rows are judged where they are read, so that no text is shuffled.
+    """
+    find = _passage_finder(benchmark, window)
+
+    def keep(batches):
+        for batch in batches:
+            found = find(pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["text"].cast(pa.binary())], ["doc_id", "text"]))
+            yield batch.filter(pc.equal(found["n_hit"], 0))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def contamination_report(spark, tables_dir: str) -> DataFrame:
