@@ -6,7 +6,8 @@ drifting type fails loudly instead of silently changing query semantics.
 
 from __future__ import annotations
 
-from pyspark.sql.types import (DecimalType, DoubleType, IntegerType, LongType,
+from pyspark.sql.types import (ArrayType, BooleanType, DecimalType, DoubleType, FloatType,
+                               IntegerType, LongType,
                                StringType, StructField, StructType, TimestampNTZType,
                                TimestampType)
 
@@ -73,6 +74,16 @@ LINEITEM = _schema(("l_orderkey", LongType()), ("l_partkey", LongType()),
 EVENTS = _schema(("event_id", LongType()), ("ts", TimestampNTZType()), ("user_id", LongType()),
                  ("event_type", StringType()), ("value", DoubleType()), ("props", StringType()))
 
+USERS = _schema(("id", LongType()), ("username", StringType()), ("password", StringType()),
+                ("email", StringType()), ("gender", StringType()), ("age", IntegerType()),
+                ("job_title", StringType()), ("ip", StringType()),
+                ("photo_ids", ArrayType(LongType())),
+                ("addresses", ArrayType(_schema(("id", LongType()), ("address", StringType()),
+                                                ("town", StringType()), ("country", StringType())))))
+STORES = _schema(("id", LongType()), ("name", StringType()), ("rating", FloatType()),
+                 ("has_parking", BooleanType()), ("address", StringType()),
+                 ("town_id", IntegerType()))
+
 SCHEMAS: dict[str, StructType] = {
     "towns": TOWNS,
     "departments": DEPARTMENTS,
@@ -86,6 +97,8 @@ SCHEMAS: dict[str, StructType] = {
     "photos": PHOTOS,
     "photo_comments": PHOTO_COMMENTS,
     "photo_likes": PHOTO_LIKES,
+    "users": USERS,
+    "stores": STORES,
     "region": REGION,
     "nation": NATION,
     "customer": CUSTOMER,
