@@ -126,10 +126,11 @@ def _find_spans(docs: DataFrame, length: int) -> DataFrame:
     paths = cut_lineage(paths.join(meeting.where("low < high").select("anchor"), "anchor"), "meeting")
     whole = _repeated(paths, ["anchor", "label_a", "label_b"], F.col("edges") + (length - 1))
 
-    sources = paths.groupBy("anchor", "label_a", "label_b").agg(
-        F.min(F.struct("doc_id", "text_key", "start", "edges")).alias("source"))
+    sources = paths.groupBy("anchor", "label_a", "label_b").agg(F.min("doc_id").alias("doc_id"))
     branching = sources.groupBy("anchor").agg(F.count("*").alias("paths")).where("paths > 1")
-    parted = sources.join(branching, "anchor").select("source.*")
+    # A document may walk a path more than once: all its places in the first one count.
+    parted = paths.join(sources.join(branching, "anchor"),
+                        ["doc_id", "anchor", "label_a", "label_b"], "left_semi")
     edges = cut_lineage(_single_edges(docs, parted, length), "edges")
     return (whole.union(_repeated(edges, ["label_a", "label_b"], F.lit(length)))
             .groupBy("doc_id", "text_key")

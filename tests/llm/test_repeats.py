@@ -65,6 +65,23 @@ def test_repeated_words(spark):
         assert (row["text"] or "").encode().split() == kept
 
 
+def test_passage_twice_in_the_later_document(spark):
+    passage = " ".join(f"w{i}" for i in range(60))
+    before, after = (" ".join(f"{side}{i}" for i in range(60)) for side in "ba")
+    around = " ".join(["start", before, passage, after, before, passage, after])
+    rows = [(1, passage, 0), (2, around, 0), (3, passage + " end", 0)]
+    found = remove_repeated_passages(documents(spark, rows)).collect()
+    assert {r["doc_id"]: r["n_removed"] for r in found} == {1: 0, 2: 120, 3: 60}
+
+
+def test_passage_in_two_texts_of_the_later_document(spark):
+    passage = " ".join(f"w{i}" for i in range(60))
+    around = "before " * 20 + passage + " after" * 20
+    rows = [(1, passage, 0), (2, around, 0), (2, around + " more", 0)]
+    found = remove_repeated_passages(documents(spark, rows)).collect()
+    assert sorted((r["doc_id"], r["n_removed"]) for r in found) == [(1, 0), (2, 60), (2, 60)]
+
+
 def test_cut_words_keeps_other_white_space():
     assert cut_words("a  b c\n\nd e ", [{"start": 1, "end": 3}]) == "a  d e "
     assert cut_words(" a b", [{"start": 0, "end": 2}]) == " "
