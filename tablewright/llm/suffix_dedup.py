@@ -108,30 +108,32 @@ def _ask(shards: int, length: int, anchor: int):
     return ask
 
 
-def _answer(key, table):
-    def joined(name, kind):
-        return np.frombuffer(b"".join(table[name].to_pylist()), dtype=kind)
-
-    anchors, paths, owners = (joined("anchors", np.uint32), joined("paths", np.uint64),
-                              joined("owners", np.int64))
-    order = np.lexsort((owners, paths, anchors))
-    a, p, o = anchors[order], paths[order], owners[order]
-    new_anchor = np.r_[True, a[1:] != a[:-1]]
-    new_path = new_anchor | np.r_[True, p[1:] != p[:-1]]
-    at_anchor, at_path = np.flatnonzero(new_anchor), np.flatnonzero(new_path)
-    of_anchor = np.cumsum(new_anchor) - 1
-    different = np.add.reduceat(new_path.astype(np.int64), at_anchor)
-    shared = np.minimum.reduceat(o, at_anchor) < np.maximum.reduceat(o, at_anchor)
-    ask_for = np.where((different > 1) & shared,
-                       np.where(different > SHARED_SEGMENTS, SPLIT, COMPARE), NOTHING)
-    repeated = o > o[at_path][np.cumsum(new_path) - 1]
-    codes = np.empty(len(order), dtype=np.uint8)
-    codes[order] = np.where(repeated, REPEATED, ask_for[of_anchor])
-    sizes = np.array([len(x) // 4 for x in table["anchors"].to_pylist()])
-    ends = np.cumsum(sizes)
-    return pa.table({"part": table["part"], "shard": table["shard"],
-                     "codes": pa.array([codes[e - n:e].tobytes() for n, e in zip(sizes, ends)],
-                                       type=pa.binary())}, schema=_ANSWERED)
+def _answer(shared_segments: int):
+    def answer(key, table):
+        def joined(name, kind):
+            return np.frombuffer(b"".join(table[name].to_pylist()), dtype=kind)
+
+        anchors, paths, owners = (joined("anchors", np.uint32), joined("paths", np.uint64),
+                                  joined("owners", np.int64))
+        order = np.lexsort((owners, paths, anchors))
+        a, p, o = anchors[order], paths[order], owners[order]
+        new_anchor = np.r_[True, a[1:] != a[:-1]]
+        new_path = new_anchor | np.r_[True, p[1:] != p[:-1]]
+        at_anchor, at_path = np.flatnonzero(new_anchor), np.flatnonzero(new_path)
+        of_anchor = np.cumsum(new_anchor) - 1
+        different = np.add.reduceat(new_path.astype(np.int64), at_anchor)
+        shared = np.minimum.reduceat(o, at_anchor) < np.maximum.reduceat(o, at_anchor)
+        ask_for = np.where((different > 1) & shared,
+                           np.where(different > shared_segments, SPLIT, COMPARE), NOTHING)
+        repeated = o > o[at_path][np.cumsum(new_path) - 1]
+        codes = np.empty(len(order), dtype=np.uint8)
+        codes[order] = np.where(repeated, REPEATED, ask_for[of_anchor])
+        sizes = np.array([len(x) // 4 for x in table["anchors"].to_pylist()])
+        ends = np.cumsum(sizes)
+        return pa.table({"part": table["part"], "shard": table["shard"],
+                         "codes": pa.array([codes[e - n:e].tobytes() for n, e in zip(sizes, ends)],
+                                           type=pa.binary())}, schema=_ANSWERED)
+    return answer
 
 
 def _pieces(shard: int, part: int, rows, starts, sizes, owners, data) -> dict:
@@ -169,7 +171,8 @@ def _send(shards: int, length: int, anchor: int):
             tokens = _BYTE_TOKENS[np.frombuffer(b"".join(texts_of[len(whole):]), dtype=np.uint8)]
             at = np.arange(len(each)) * length
             content = span_hashes(tokens, at, at + length, seed=2)
-            # Documents come by rising id: the first of equal windows settles the others.
+            # Documents come by rising id: the first of equal windows settles those of
+            # later documents. Others in its own document share its verdict in the end.
             _, first, same = np.unique(content, return_index=True, return_inverse=True)
             later = ids[row[each]] > ids[row[each]][first][same]
             out.append(_pieces(-1 - part, part, row[each][later], starts[len(whole):][later],
@@ -229,31 +232,60 @@ def _sort(length: int):
     return sort
 
 
-def _cut(key, docs, found):
-    ids, texts = _documents(docs)
-    rows = np.frombuffer(b"".join(found["rows"].to_pylist()), dtype=np.int32)
-    starts = np.frombuffer(b"".join(found["starts"].to_pylist()), dtype=np.int64)
-    sizes = np.frombuffer(b"".join(found["sizes"].to_pylist()), dtype=np.int64)
-    order = np.argsort(rows, kind="stable")
-    of = {r: order[a:b] for r, a, b in _runs(rows[order])}
-    spans, kept = [], []
-    for row, text in enumerate(texts):
-        if row not in of:
-            spans.append([])
-            kept.append(text)
-            continue
-        edge = np.zeros(len(text) + 1, dtype=np.int64)
-        np.add.at(edge, starts[of[row]], 1)
-        np.add.at(edge, starts[of[row]] + sizes[of[row]], -1)
-        gone = np.cumsum(edge)[:-1] > 0
-        change = np.flatnonzero(np.diff(np.r_[False, gone, False]))
-        spans.append([{"start": a, "end": b} for a, b in change.reshape(-1, 2).tolist()])
-        kept.append(np.frombuffer(text, dtype=np.uint8)[~gone].tobytes())
-    return pa.table({"doc_id": pa.array([None if i == _NO_ID else i for i in ids.tolist()],
-                                        type=pa.int64()),
-                     "n_bytes": pa.array([len(t) for t in texts], type=pa.int64()),
-                     "spans": pa.array(spans, type=_RESULT.field("spans").type),
-                     "kept": pa.array(kept, type=pa.binary())}, schema=_RESULT)
+def _equal_windows(ids, texts, row, start, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and start of every window that equals a given one of the same document."""
+    order = np.argsort(row, kind="stable")
+    row, start = row[order], start[order]
+    rows, starts = [], []
+    for i, a, b in _runs(ids[row]):
+        first, last = np.searchsorted(ids, i), np.searchsorted(ids, i, side="right")
+        lengths = np.array([len(t) for t in texts[first:last]])
+        ends = np.cumsum(lengths)
+        begins = ends - lengths
+        tokens = _BYTE_TOKENS[np.frombuffer(b"".join(texts[first:last]), dtype=np.uint8)]
+        at = np.arange(len(tokens) - length + 1)
+        content = span_hashes(tokens, at, at + length, seed=2)
+        at = at[np.isin(content, content[begins[row[a:b] - first] + start[a:b]])]
+        of = np.searchsorted(ends, at, side="right")
+        inside = at + length <= ends[of]
+        rows.append(of[inside] + first)
+        starts.append((at - begins[of])[inside])
+    return np.concatenate(rows), np.concatenate(starts)
+
+
+def _cut(length: int):
+    def cut(key, docs, found):
+        ids, texts = _documents(docs)
+        rows = np.frombuffer(b"".join(found["rows"].to_pylist()), dtype=np.int32)
+        starts = np.frombuffer(b"".join(found["starts"].to_pylist()), dtype=np.int64)
+        sizes = np.frombuffer(b"".join(found["sizes"].to_pylist()), dtype=np.int64)
+        alone = sizes == length
+        if alone.any():
+            # Of equal windows in a document, a split anchor has only one compared.
+            row, start = _equal_windows(ids, texts, rows[alone], starts[alone], length)
+            rows, starts = np.r_[rows[~alone], row], np.r_[starts[~alone], start]
+            sizes = np.r_[sizes[~alone], np.full(len(row), length)]
+        order = np.argsort(rows, kind="stable")
+        of = {r: order[a:b] for r, a, b in _runs(rows[order])}
+        spans, kept = [], []
+        for row, text in enumerate(texts):
+            if row not in of:
+                spans.append([])
+                kept.append(text)
+                continue
+            edge = np.zeros(len(text) + 1, dtype=np.int64)
+            np.add.at(edge, starts[of[row]], 1)
+            np.add.at(edge, starts[of[row]] + sizes[of[row]], -1)
+            gone = np.cumsum(edge)[:-1] > 0
+            change = np.flatnonzero(np.diff(np.r_[False, gone, False]))
+            spans.append([{"start": a, "end": b} for a, b in change.reshape(-1, 2).tolist()])
+            kept.append(np.frombuffer(text, dtype=np.uint8)[~gone].tobytes())
+        return pa.table({"doc_id": pa.array([None if i == _NO_ID else i for i in ids.tolist()],
+                                            type=pa.int64()),
+                         "n_bytes": pa.array([len(t) for t in texts], type=pa.int64()),
+                         "spans": pa.array(spans, type=_RESULT.field("spans").type),
+                         "kept": pa.array(kept, type=pa.binary())}, schema=_RESULT)
+    return cut
 
 
 _NO_ID = 2**63 - 1
@@ -277,12 +309,13 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, anchor: int = ANCHO
     by_part = rows.groupBy("part")
 
     answers = (by_part.applyInArrow(_ask(shards, length, anchor), _ddl(_ASKED))
-               .groupBy("shard").applyInArrow(_answer, _ddl(_ANSWERED)))
+               .groupBy("shard").applyInArrow(_answer(SHARED_SEGMENTS), _ddl(_ANSWERED)))
     spans = (by_part.cogroup(answers.groupBy("part"))
              .applyInArrow(_send(shards, length, anchor), _ddl(_PIECES))
              .groupBy("shard").applyInArrow(_sort(length), _ddl(_PIECES)))
     return by_part.cogroup(spans.groupBy("part")).applyInArrow(
-        _cut, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
+        _cut(length),
+        "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
 
 
 def repeated_bytes_report(spark, tables_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Deduplication and decontamination against plain enumerations of all windows."""
 
+import random
 import re
 
 import pytest
@@ -82,6 +83,30 @@ def test_passage_in_two_texts_of_the_later_document(spark):
     assert sorted((r["doc_id"], r["n_removed"]) for r in found) == [(1, 0), (2, 60), (2, 60)]
 
 
+def test_bytes_twice_in_the_later_document(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "GROUP_BYTES", 100)
+    monkeypatch.setattr(suffix_dedup, "SHARED_SEGMENTS", 1)
+    pick = random.Random(7)
+    rows = []
+    for i in range(0, 20, 2):
+        passage, *other = ("".join(pick.choices("abcdefgh", k=80)) for _ in range(6))
+        rows += [(i, other[0] + passage + other[1], 0),
+                 (i + 1, other[2] + passage + other[3] + passage + other[4], 0)]
+    marks = covered({i: t.encode() for i, t, _ in rows}, 50)
+    found = suffix_dedup.remove_repeated_bytes(documents(spark, rows)).collect()
+    assert {r["doc_id"]: r["n_bytes"] - len(r["kept"]) for r in found} == \
+        {i: sum(m) for i, m in marks.items()}
+
+
+def test_frequent_phrase_twice_in_each_document(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "GROUP_BYTES", 500_000)
+    pick = random.Random(8)
+    phrase, *other = ("".join(pick.choices("abcdefgh", k=60)) for _ in range(33_001))
+    rows = [(i, phrase.join(other[3 * i:3 * i + 3]), 0) for i in range(11_000)]
+    found = suffix_dedup.remove_repeated_bytes(documents(spark, rows)).collect()
+    assert [r["doc_id"] for r in found if r["n_bytes"] - len(r["kept"]) < 120] == [0]
+
+
 def test_cut_words_keeps_other_white_space():
     assert cut_words("a  b c\n\nd e ", [{"start": 1, "end": 3}]) == "a  d e "
     assert cut_words(" a b", [{"start": 0, "end": 2}]) == " "
