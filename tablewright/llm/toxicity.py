@@ -25,8 +25,8 @@ from tablewright.session import cut_lineage
 BEGINNING = 5
 DISCOUNT = 0.75
 SHARED_MASS = 0.3
-# Expressions rarer than this in both models are left to their backoff. At most
-# 1 / RARE expressions of a model are as frequent, however large the corpus is.
+# Words that are at least this frequent in a model are broadcast, at most 1 / RARE of
+# each however large the corpus is. All others are joined to the documents they are in.
 RARE = 1e-6
 CALIBRATION_ROWS = 20_000
 INPUTS = ("per_word", "first", "second", "size")
@@ -67,78 +67,108 @@ def count_words(docs: DataFrame) -> DataFrame:
                                               F.sum("ordinary").alias("ordinary")))
 
 
-class WordEvidence:
-    """Log-likelihood ratio of words, looked up by hash."""
-
-    def __init__(self, words, beginnings, totals):
-        def share(table, kind):
-            return np.maximum(table[kind].to_numpy(float) - DISCOUNT, 0) / max(1, totals[kind])
-
-        beginnings = beginnings.sort_values("beginning")
-        self.beginnings = beginnings["beginning"].to_numpy(np.int64)
-        shared = SHARED_MASS * beginnings["words"].to_numpy(float) / max(1, totals["words"])
-        toxic, ordinary = share(beginnings, "toxic") + shared, share(beginnings, "ordinary") + shared
-        self.by_beginning = np.log(toxic / ordinary)
-
-        words = words[words["beginning"].isin(self.beginnings)].sort_values("word")
-        self.words = words["word"].to_numpy(np.int64)
-        at = np.searchsorted(self.beginnings, words["beginning"].to_numpy(np.int64))
-        rest = SHARED_MASS / np.maximum(beginnings["words"].to_numpy(float)[at], 1)
-        self.by_word = np.log((share(words, "toxic") + rest * toxic[at])
-                              / (share(words, "ordinary") + rest * ordinary[at]))
-
-    def of(self, words: np.ndarray, beginnings: np.ndarray) -> np.ndarray:
-        found = np.zeros(len(words))
-        for keys, values, wanted in ((self.beginnings, self.by_beginning, beginnings),
-                                     (self.words, self.by_word, words)):
-            if len(keys):
-                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-                found = np.where(keys[at] == wanted, values[at], found)
-        return found
-
-
-def learn_evidence(docs: DataFrame) -> WordEvidence:
+def learn_evidence(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Log-likelihood ratios (``ratio``) of all words, and of all beginnings."""
     counts = cut_lineage(count_words(docs), "word-counts")
     totals = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("toxic", "ordinary")),
                         F.count("*").alias("words")).first().asDict()
-    frequent = ((F.col("toxic") >= max(2, RARE * totals["toxic"]))
-                | (F.col("ordinary") >= max(2, RARE * totals["ordinary"])))
-    beginnings = counts.groupBy("beginning").agg(
-        F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"),
-        F.count("*").alias("words"))
-    return WordEvidence(counts.where(frequent).toPandas(), beginnings.where(frequent).toPandas(),
-                        totals)
 
+    def share(kind):
+        return F.greatest(F.col(kind) - DISCOUNT, F.lit(0.0)) / float(max(1, totals[kind]))
 
-def measure_evidence(docs: DataFrame, evidence: WordEvidence) -> DataFrame:
-    """``doc_id`` and the INPUTS of each document's score."""
-    shared = docs.sparkSession.sparkContext.broadcast(evidence)
-
-    def measure(batches):
-        known = shared.value
+    shared = F.col("words") * (SHARED_MASS / max(1, totals["words"]))
+    beginnings = counts.groupBy("beginning").agg(
+        F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"),
+        F.count("*").alias("words")).select(
+        "beginning", "words", (share("toxic") + shared).alias("toxic_rest"),
+        (share("ordinary") + shared).alias("ordinary_rest"))
+    rest = SHARED_MASS / F.col("words")
+    frequent = ((F.col("toxic") >= max(2, RARE * totals["toxic"]))
+                | (F.col("ordinary") >= max(2, RARE * totals["ordinary"])))
+    words = counts.join(beginnings, "beginning").select(
+        "word", frequent.alias("frequent"),
+        F.log((share("toxic") + rest * F.col("toxic_rest"))
+              / (share("ordinary") + rest * F.col("ordinary_rest"))).alias("ratio"))
+    return (cut_lineage(words, "words"),
+            beginnings.select("beginning", F.log(F.col("toxic_rest") / F.col("ordinary_rest"))
+                              .alias("ratio")))
+
+
+def _look_up(docs: DataFrame, frequent) -> DataFrame:
+    """What the frequent words of each document say, and its other words."""
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (frequent["word"].to_numpy(np.int64), frequent["ratio"].to_numpy(float)))
+
+    def look_up(batches):
+        keys, values = shared.value
         for batch in batches:
             texts = [t or b"" for t in batch["text"].to_pylist()]
-            found = np.zeros((len(texts), len(INPUTS)))
+            size, total = np.zeros(len(texts), dtype=np.int64), np.zeros(len(texts))
+            top = np.full((2, len(texts)), -np.inf)
+            others, per_text = [], np.zeros(len(texts), dtype=np.int64)
             for first, counts, words, beginnings in _words(texts):
-                ratio = known.of(words, beginnings)
-                full = np.flatnonzero(counts)
-                if not len(full):
+                size[first:first + len(counts)] = counts
+                if not len(words):
                     continue
-                begin = (np.cumsum(counts) - counts)[full]
-                rows = first + full
-                found[rows, 0] = np.add.reduceat(ratio, begin) / counts[full]
-                found[rows, 1] = top = np.maximum.reduceat(ratio, begin)
-                at_top = np.flatnonzero(ratio == np.repeat(top, counts[full]))
-                document = np.repeat(np.arange(len(full)), counts[full])
-                once = at_top[np.r_[True, np.diff(document[at_top]) > 0]]
-                ratio[once] = -np.inf
-                second = np.maximum.reduceat(ratio, begin)
-                found[rows, 2] = np.where(np.isfinite(second), second, 0)
-                found[rows, 3] = np.log1p(counts[full])
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(c) for c in found.T)],
-                                             ["doc_id", *INPUTS])
-
-    return docs.mapInArrow(measure, "doc_id long, " + ", ".join(f"{c} double" for c in INPUTS))
+                row = np.repeat(np.arange(len(counts)), counts) + first
+                known, ratio = np.zeros(len(words), dtype=bool), np.zeros(len(words))
+                if len(keys):
+                    at = np.minimum(np.searchsorted(keys, words), len(keys) - 1)
+                    known = keys[at] == words
+                    ratio = np.where(known, values[at], 0)
+                total += np.bincount(row, ratio, len(texts))
+                order = np.lexsort((-ratio[known], row[known]))
+                of, best = row[known][order], ratio[known][order]
+                begin = np.flatnonzero(np.diff(of, prepend=-1))
+                top[0, of[begin]] = best[begin]
+                begin = begin[np.diff(np.r_[begin, len(of)]) > 1]
+                top[1, of[begin]] = best[begin + 1]
+                row, words, beginnings = row[~known], words[~known], beginnings[~known]
+                order = np.lexsort((words, row))
+                row, words, beginnings = row[order], words[order], beginnings[order]
+                new = np.flatnonzero((np.diff(row, prepend=-1) != 0)
+                                     | np.r_[False, words[1:] != words[:-1]][:len(row)])
+                others.append((words[new], beginnings[new], np.diff(np.r_[new, len(row)])))
+                per_text += np.bincount(row[new], minlength=len(texts))
+            columns = [np.concatenate([np.empty(0, np.int64), *c]) for c in zip(*others)] \
+                or [np.empty(0, np.int64)] * 3
+            other = pa.StructArray.from_arrays([pa.array(c) for c in columns], ["word", "beginning", "times"])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], *map(pa.array, (size, total, *top)),
+                 pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(per_text)].astype(np.int32)), other)],
+                ["doc_id", "words", "total", "first", "second", "others"])
+
+    return docs.mapInArrow(look_up, "doc_id long, words long, total double, first double, second double, "
+                                    "others array<struct<word: long, beginning: long, times: long>>")
+
+
+def measure_evidence(docs: DataFrame, words: DataFrame, beginnings: DataFrame) -> DataFrame:
+    """``doc_id`` and the INPUTS of each document's score."""
+    frequent = words.where("frequent").select("word", "ratio").toPandas().sort_values("word")
+    found = cut_lineage(_look_up(docs, frequent).withColumn("row", F.monotonically_increasing_id()),
+                        "frequent-words")
+    # A word that neither model has met is left to its beginning, if that is known.
+    others = (found.select("row", F.inline("others"))
+              .join(words.where("not frequent").select("word", "ratio"), "word", "left")
+              .join(beginnings.withColumnRenamed("ratio", "rest"), "beginning", "left")
+              .select("row", "times", F.coalesce("ratio", "rest", F.lit(0.0)).alias("ratio"))
+              .groupBy("row").agg(F.sum(F.col("times") * F.col("ratio")).alias("other_total"),
+                                  F.sort_array(F.collect_list(F.struct("ratio", "times")), False)
+                                  .alias("best")))
+    none = F.lit(float("-inf"))
+    best, next_best = F.get("best", F.lit(0)), F.get("best", F.lit(1))
+    top = F.sort_array(F.array(
+        "first", "second", F.coalesce(best["ratio"], none),
+        F.coalesce(F.when(best["times"] > 1, best["ratio"]).otherwise(next_best["ratio"]), none)), False)
+
+    def or_nothing(ratio):
+        return F.when(ratio > none, ratio).otherwise(0.0)
+
+    return found.drop("others").join(others, "row", "left").select(
+        "doc_id", ((F.col("total") + F.coalesce("other_total", F.lit(0.0)))
+                   / F.greatest("words", F.lit(1))).alias("per_word"),
+        or_nothing(top[0]).alias("first"), or_nothing(top[1]).alias("second"),
+        F.log1p("words").alias("size"))
 
 
 def fit_logistic(rows: np.ndarray, labels: np.ndarray, steps: int = 40) -> np.ndarray:
@@ -167,7 +197,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     # A merge join whatever the size, so that disk use grows evenly with the corpus.
     teaching = docs.where(fold("doc_id").isin(0, 1)).join(
         known.where(fold("doc_id") != 3).hint("merge"), "doc_id")
-    measured = cut_lineage(measure_evidence(docs, learn_evidence(teaching)), "evidence")
+    measured = cut_lineage(measure_evidence(docs, *learn_evidence(teaching)), "evidence")
     sample = bounded_sample(measured.join(known.where(fold("doc_id") == 3), "doc_id"),
                             CALIBRATION_ROWS)
     score = F.lit(0.0)

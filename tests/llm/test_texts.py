@@ -88,6 +88,15 @@ def test_held_out_accuracy(labelled, score, label, limit):
     assert rows["score"].between(0, 1).all()
 
 
+def test_rare_words_count_like_frequent_ones(spark, sf001, monkeypatch):
+    docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
+    scores = []
+    for rare in (toxicity.RARE, 1.0):
+        monkeypatch.setattr(toxicity, "RARE", rare)
+        scores.append({r["doc_id"]: r["score"] for r in toxicity.score_toxicity(docs, labels).collect()})
+    assert scores[1] == pytest.approx(scores[0]) and len({*scores[0].values()}) > 1
+
+
 def test_quality_rules_keep_good_documents(labelled):
     docs, labels = labelled
     judged = quality_rules.judge_quality(docs, labels).join(labels, "doc_id").where("not base_failed")
