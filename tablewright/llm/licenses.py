@@ -5,6 +5,9 @@ overlapping windows that are long enough to hold a template at any offset, and
 the smallest hashes of a window's runs are compared with those of the templates.
 One equal hash is enough for a candidate; the number of hashes follows from how
 similar a window with a match is at least. Candidates are then checked exactly.
+Texts without any run of a template are passed over. Notices of fewer than five
+words are found as one whole run. Where similar notices match the same words, as
+those of two versions of a license do, the one that fits best counts.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.llm.license_texts import NOTICES
 from tablewright.llm.rolling import ALPHANUMERIC, blocks, mix, word_runs
 
 RUN_WORDS = 5
@@ -23,23 +27,17 @@ CONTAINMENT = 0.75
 # Chance that the hashes miss a window that holds a notice.
 MISSED = 1e-6
 
-# Usual notices by the license's SPDX name.
-NOTICES = {
-    "MIT": "Released under the MIT License.",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-}
-
 
 class Template:
     def __init__(self, name: str, text: str):
         data = text.encode()
-        runs, _, words = word_runs(np.frombuffer(data, dtype=np.uint8), np.array([len(data)]),
-                                   RUN_WORDS, ALPHANUMERIC)
-        if not len(runs):
-            raise ValueError(f"the notice {name} has fewer than {RUN_WORDS} words")
-        self.name, self.words, self.runs = name, int(words[0]), np.unique(runs)
+        block = np.frombuffer(data, dtype=np.uint8), np.array([len(data)])
+        words = int(word_runs(*block, 1, ALPHANUMERIC)[2][0])
+        if not words:
+            raise ValueError(f"the notice {name} has no words")
+        self.run_words = min(words, RUN_WORDS)
+        runs, _, _ = word_runs(*block, self.run_words, ALPHANUMERIC)
+        self.name, self.runs = name, np.unique(runs)
         # Windows hold two strides of run starts, so one of them holds the whole notice.
         self.stride = len(runs)
         self.needed = math.ceil(CONTAINMENT * len(self.runs))
@@ -55,17 +53,30 @@ def _windows(runs: np.ndarray, counts: np.ndarray, stride: int) -> tuple[np.ndar
     return first + (np.cumsum(counts) - counts)[text], np.r_[text[1:] == text[:-1], False]
 
 
-def find_notices(docs: DataFrame, notices: dict[str, str] | None = None) -> DataFrame:
+def _best(matches: list[tuple]) -> list[dict]:
+    """Of (fit, places, match), the matches whose places no better one explains."""
+    kept: list[tuple] = []
+    for fit, places, match in sorted(matches, key=lambda m: (-m[0], m[2]["start"], m[2]["license"])):
+        if all(2 * len(places & other) <= len(places) for other, _ in kept):
+            kept.append((places, match))
+    return sorted((m for _, m in kept), key=lambda m: (m["start"], m["license"]))
+
+
+def find_notices(docs: DataFrame, notices: dict[str, str | tuple[str, ...]] | None = None) -> DataFrame:
     """License notices in each ``text``.
 
     Returns one row per input row: ``doc_id``, ``licenses`` (names found, sorted)
     and ``matches`` (name, first word, number of words searched and the share of
     the notice's five-word runs found there, at least 0.75). Words are runs of
     letters and digits without case. Other columns are ignored; a null text has no
-    notice.
+    notice. ``notices`` has one or several texts for each name.
     """
-    templates = [Template(n, t) for n, t in (notices or NOTICES).items()]
-    factors = mix(np.arange(max(t.hashes for t in templates)), 11) | np.uint64(1)
+    every = [Template(n, t) for n, texts in (notices or NOTICES).items()
+             for t in ([texts] if isinstance(texts, str) else texts)]
+    templates = [t for t in every if t.run_words == RUN_WORDS]
+    short = [t for t in every if t.run_words < RUN_WORDS]
+    known = np.unique(np.concatenate([np.empty(0, np.uint64), *(t.runs for t in templates)]))
+    factors = mix(np.arange(max((t.hashes for t in templates), default=0)), 11) | np.uint64(1)
     kind = pa.list_(pa.struct([("license", pa.string()), ("start", pa.int32()),
                                ("words", pa.int32()), ("share", pa.float64())]))
 
@@ -91,11 +102,26 @@ def find_notices(docs: DataFrame, notices: dict[str, str] | None = None) -> Data
     def scan(batches):
         for batch in batches:
             texts = [t or b"" for t in batch["text"].to_pylist()]
-            found = [{} for _ in texts]
+            found, whole = [[] for _ in texts], [[] for _ in texts]
             for at, data, lengths in blocks(texts):
+                for size in {t.run_words for t in short}:
+                    runs, counts, _ = word_runs(data, lengths, size, ALPHANUMERIC)
+                    ends = np.cumsum(counts)
+                    for template in (t for t in short if t.run_words == size):
+                        for place in np.flatnonzero(runs == template.runs[0]).tolist():
+                            row = int(np.searchsorted(ends, place, side="right"))
+                            whole[at + row].append({
+                                "license": template.name, "start": place - int(ends[row] - counts[row]),
+                                "words": size, "share": 1.0})
                 runs, counts, _ = word_runs(data, lengths, RUN_WORDS, ALPHANUMERIC)
-                if not len(runs):
+                if not len(runs) or not len(known):
+                    continue
+                row = np.repeat(np.arange(len(counts)), counts)
+                hit = known[np.minimum(np.searchsorted(known, runs), len(known) - 1)] == runs
+                rows = np.unique(row[hit])
+                if not len(rows):
                     continue
+                runs, counts = runs[np.isin(row, rows)], counts[rows]
                 ends = np.cumsum(counts)
                 for template, first, end in candidates(runs, counts):
                     inside = np.flatnonzero(np.isin(runs[first:end], template.runs))
@@ -103,15 +129,16 @@ def find_notices(docs: DataFrame, notices: dict[str, str] | None = None) -> Data
                     if shared < template.needed:
                         continue
                     row = int(np.searchsorted(ends, first, side="right"))
-                    start = first + int(inside[0]) - int(ends[row] - counts[row])
-                    found[at + row][template.name, start] = {
-                        "license": template.name, "start": start,
-                        "words": int(inside[-1] - inside[0]) + RUN_WORDS,
-                        "share": shared / len(template.runs)}
+                    places = inside + first - int(ends[row] - counts[row])
+                    found[at + int(rows[row])].append((2 * shared - len(template.runs), {*places.tolist()}, {
+                        "license": template.name, "start": int(places[0]),
+                        "words": int(places[-1] - places[0]) + RUN_WORDS,
+                        "share": shared / len(template.runs)}))
+            found = [_best(f) + w for f, w in zip(found, whole)]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([sorted({n for n, _ in f}) for f in found],
+                [batch["doc_id"], pa.array([sorted({m["license"] for m in f}) for f in found],
                                            pa.list_(pa.string())),
-                 pa.array([list(f.values()) for f in found], kind)], ["doc_id", "licenses", "matches"])
+                 pa.array(found, kind)], ["doc_id", "licenses", "matches"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")) \
         .mapInArrow(scan, "doc_id long, licenses array<string>, "

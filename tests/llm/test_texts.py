@@ -10,6 +10,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from tablewright.llm import quality_model, quality_rules, toxicity, web_archives
+from tablewright.llm.license_texts import NOTICES
 from tablewright.llm.licenses import find_notices
 from tablewright.llm.pieces import encode_documents, read_model
 from tablewright.llm.statistics import text_statistics
@@ -66,6 +67,15 @@ def test_notices(spark):
     assert (found[1]["matches"][0]["start"], found[5]["matches"][0]["start"]) == (3, 3000)
 
 
+def test_license_texts_and_short_notices(spark):
+    texts = {name: [t] if isinstance(t, str) else t for name, t in NOTICES.items()}
+    rows = [(name, f"Some words before it.\n{text}\nAnd more after it.") for name in texts for text in texts[name]]
+    docs = documents(spark, [(i, text, 0) for i, (_, text) in enumerate(rows)])
+    found = {r["doc_id"]: r["licenses"] for r in find_notices(docs).collect()}
+    assert [found[i] for i in range(len(rows))] == [[name] for name, _ in rows]
+    assert {"MIT", "BSD-3-Clause", "MPL-2.0", "LicenseRef-All-Rights-Reserved"} <= {*texts}
+
+
 def test_statistics():
     text = "A b\nA b\n\n 12 c! d c! d c! d #"
     assert text_statistics(text) == (12, 16, 1, 1, 6, 3, 2, 2, 3, 6)
