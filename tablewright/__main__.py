@@ -7,24 +7,9 @@ Shows the first rows of the result, or writes it as Parquet with ``--write``.
 from __future__ import annotations
 
 import argparse
-import importlib
-import inspect
 import sys
 
-PLAN_MODULES = ("bank", "staff", "towns", "photos", "checks", "changes", "ledger", "streams")
-
-
-def jobs() -> dict:
-    """Every job of the plans modules, by name."""
-    found = {}
-    for name in PLAN_MODULES:
-        module = importlib.import_module(f"tablewright.plans.{name}")
-        for job_name, fn in inspect.getmembers(module, inspect.isfunction):
-            if (fn.__module__ == module.__name__ and not job_name.startswith("_")
-                    and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]):
-                found[job_name] = fn
-    return found
-
+from tablewright.jobs import JOBS
 
 def main(argv: list[str] | None = None) -> int:
     """Parse the command line, then list, show or write a job's result."""
@@ -36,17 +21,16 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", help="Spark master, for example local[8]")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
-    available = jobs()
     if args.list or not args.job:
-        for name, fn in sorted(available.items()):
+        for name, fn in sorted(JOBS.items()):
             summary = (fn.__doc__ or "").strip().splitlines()
             print(f"{name}: {summary[0] if summary else ''}")
         return 0
-    if args.job not in available or not args.tables_dir:
+    if args.job not in JOBS or not args.tables_dir:
         parser.error(f"unknown job {args.job!r} or missing TABLES_DIR (see --list)")
     from tablewright.session import build_session
     spark = build_session(master=args.master)
-    result = available[args.job](spark, args.tables_dir)
+    result = JOBS[args.job](spark, args.tables_dir)
     if args.write:
         result.write.mode("overwrite").parquet(args.write)
         print(f"wrote {args.job} to {args.write}")

@@ -51,7 +51,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DecimalType, IntegerType, LongType, StructField,
                                StructType)
@@ -135,7 +135,8 @@ def _legs(requests: DataFrame, accounts: DataFrame, kinds: Sequence[str], block_
     return judged.drop("_src_b0", "_dst_b0"), legs
 
 
-def _signed(amount: str = "amount") -> F.Column:
+def signed_amount(amount: str = "amount") -> Column:
+    """What a leg adds to its account's balance, if it is accepted."""
     credit = (F.col("role") == CREDIT) | (F.col("kind_code") == DEPOSIT)
     return F.when(credit, F.col(amount)).otherwise(-F.col(amount))
 
@@ -145,7 +146,7 @@ def _block_starts(legs: DataFrame) -> DataFrame:
     accepted amounts of its earlier blocks. One row per (account, block)."""
     per_block = legs.groupBy("account", "block").agg(
         F.first("b0").alias("b0"),
-        F.coalesce(F.sum(F.when(F.col("ok"), _signed())), F.lit(0)).alias("_d"))
+        F.coalesce(F.sum(F.when(F.col("ok"), signed_amount())), F.lit(0)).alias("_d"))
     earlier = Window.partitionBy("account").orderBy("block").rowsBetween(
         Window.unboundedPreceding, -1)
     return per_block.select(
@@ -281,7 +282,7 @@ def final_balances(accounts: DataFrame, run: LedgerRun) -> DataFrame:
     NULL; untouched accounts keep theirs). Accepted amounts are summed per
     account with partial aggregation, so a busy account is no bottleneck."""
     moved = (run.legs.where("ok").groupBy(F.col("account").alias("id"))
-             .agg(F.sum(_signed()).alias("_moved")))
+             .agg(F.sum(signed_amount()).alias("_moved")))
     return (accounts.join(moved, "id", "left")
             .select(F.col("id").alias("account_id"),
                     (F.col("balance") + F.coalesce(F.col("_moved"), F.lit(0))).cast(MONEY)

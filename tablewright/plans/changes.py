@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions import dates, money
@@ -175,13 +175,10 @@ WHERE employee_id NOT IN (SELECT employee_id FROM employees_projects WHERE emplo
 """
 
 
-def _department_id(departments: DataFrame, name: str):
-    """Scalar lookup of a department id by name (ignoring case): None when no
-    department has the name; an error when two do."""
-    found = departments.where(F.lower("name") == name.lower()).select("department_id").limit(2).collect()
-    if len(found) > 1:
-        raise ValueError(f"department name {name!r} matches more than one department")
-    return found[0][0] if found else None
+def _department_id(departments: DataFrame, name: str) -> Column:
+    """Id of the department with a name, ignoring case: NULL if none has it. The query
+    fails if two have it."""
+    return departments.where(F.lower("name") == name.lower()).select("department_id").scalar()
 
 
 def reassign_recent_hires(spark: SparkSession, tables_dir: str, names=("Sales", "Finance"),
@@ -191,12 +188,10 @@ def reassign_recent_hires(spark: SparkSession, tables_dir: str, names=("Sales",
     get manager ``manager_id`` and ``cut`` less salary. A name with no
     department makes the comparison unknown, so no row changes."""
     departments = tables.load(spark, tables_dir, "departments")
-    looked_up = [_department_id(departments, n) for n in names]
     employees = tables.load(spark, tables_dir, "employees")
     cond = dates.year_after(F.col("hire_date"), after_year)
-    for dep in looked_up:
-        other = (F.col("department_id") != F.lit(dep)) if dep is not None else F.lit(None).cast("boolean")
-        cond = cond & other
+    for name in names:
+        cond = cond & (F.col("department_id") != _department_id(departments, name))
     nxt = changes.update_where(employees, cond, {
         "manager_id": F.lit(manager_id), "salary": F.col("salary") - money.money(cut)})
     return tables.write(nxt, _out(spark, out_dir, "employees"))

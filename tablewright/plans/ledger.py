@@ -11,9 +11,10 @@ mail is sent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablewright.functions import dates
 from tablewright.operators import ids
 from tablewright.operators import ledger as engine
 from tablewright.session import path_exists, work_path
@@ -143,3 +144,31 @@ def ledger_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply only transfers in arrival order, both legs or neither."""
     return engine.final_balances(tables.load(spark, tables_dir, "accounts"),
                                  run_ledger(spark, tables_dir, ("transfer",)))
+
+
+def monthly_account_statements(spark: SparkSession, tables_dir: str, run: engine.LedgerRun | None = None
+                               ) -> DataFrame:
+    """Per account and month with a balance change: opening balance, number of changes,
+    money in, money out and closing balance.
+
+    Requests are accepted in arrival order, but count in the month (UTC) of their own
+    time, so that a late one changes the statement of the month it belongs to. Balances
+    between months can therefore be negative.
+    """
+    run = run or run_ledger(spark, tables_dir)
+    moved, zero = engine.signed_amount(), F.lit(0)
+    month = F.trunc(dates.utc_wall(F.col("ts")), "month")
+    months = (run.legs.where("ok").select("seq", F.col("account").alias("account_id"), moved.alias("moved"))
+              .join(run.requests.select("seq", month.alias("month")), "seq")
+              .groupBy("account_id", "month").agg(
+                  F.count("*").alias("changes"),
+                  F.sum(F.greatest("moved", zero)).alias("money_in"), F.sum(F.greatest(-F.col("moved"), zero)).alias("money_out")))
+    # An account has a row per month here, so its window stays small however busy it is.
+    so_far = Window.partitionBy("account_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    accounts = tables.load(spark, tables_dir, "accounts").select(F.col("id").alias("account_id"), "balance")
+    change = F.col("money_in") - F.col("money_out")
+    closing = F.col("balance") + F.sum(change).over(so_far)
+    amounts = {"money_in": F.col("money_in"), "money_out": F.col("money_out"),
+               "opening_balance": closing - change, "closing_balance": closing}
+    return months.join(accounts, "account_id").select(
+        "account_id", "month", "changes", *(c.cast("decimal(29,4)").alias(n) for n, c in amounts.items()))

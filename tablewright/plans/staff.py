@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions import dates, money, text
-from tablewright.operators import grouping, ids
+from tablewright.operators import grouping, hierarchy, ids
 from tablewright.sources import tables
 
 UTC = dt.timezone.utc
@@ -740,3 +740,30 @@ SELECT department_id, manager_id, min(salary) AS min_salary
 FROM (SELECT DISTINCT employee_id, department_id, manager_id, salary FROM employees)
 GROUP BY department_id, manager_id
 """
+
+
+def management_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every manager: direct reports, everyone below at any level, what these people
+    earn together, and how many levels lie between. An employee listed twice counts
+    once; managers not on file get no row."""
+    employees = tables.load(spark, tables_dir, "employees").select(
+        F.col("employee_id").alias("id"), "manager_id", F.col("salary").alias("amount")).distinct()
+    return hierarchy.span_of_control(employees).select(
+        F.col("id").alias("employee_id"), F.col("direct").alias("direct_reports"),
+        F.col("all").alias("all_reports"), F.col("total").alias("payroll"), "levels")
+
+
+MANAGEMENT_SPAN_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT employee_id, manager_id, salary FROM employees),
+up AS (
+  SELECT e.employee_id AS person, m.employee_id AS boss, 1 AS steps
+  FROM e JOIN e m ON m.employee_id = e.manager_id
+  UNION
+  SELECT up.person, m.employee_id, up.steps + 1
+  FROM up JOIN e b ON b.employee_id = up.boss JOIN e m ON m.employee_id = b.manager_id
+  WHERE up.steps < 200),
+pairs AS (SELECT person, boss, min(steps) AS steps FROM up WHERE person <> boss GROUP BY person, boss)
+SELECT p.boss AS employee_id, count(*) FILTER (e.manager_id = p.boss) AS direct_reports,
+  count(*) AS all_reports, CAST(sum(e.salary) AS DECIMAL(29,4)) AS payroll, max(p.steps) AS levels
+FROM pairs p JOIN e ON e.employee_id = p.person GROUP BY p.boss
+"""

@@ -9,12 +9,14 @@ generated ids are filled by :mod:`tablewright.operators.changes` and
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablewright.session import work_path
 
 # Catalog tables created by this process; only these may have their files
 # removed by truncate_table and drop_table.
@@ -56,17 +58,26 @@ def create_table_as(df: DataFrame, name: str, path: str | None = None) -> DataFr
     return df.sparkSession.table(name)
 
 
+def _is_external(spark: SparkSession, name: str) -> bool:
+    kind = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Type'").first()
+    return kind is not None and kind["data_type"].upper() == "EXTERNAL"
+
+
 def truncate_table(spark: SparkSession, name: str) -> DataFrame:
     """Remove every row of a table and keep its schema.
 
-    Only a table this process created has its rows removed in place; for any
-    other table the empty next state is returned (write it where the caller
-    chooses) and the stored rows are left untouched.
+    A managed table is emptied in place if this process created it, and refused
+    otherwise: that would delete files this process did not make. An external table is
+    pointed at a new, empty folder, and its old files stay.
     """
-    if _qualified(spark, name) in _CREATED:
+    if _is_external(spark, name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{work_path(spark, name)}'")
+        spark.catalog.refreshTable(name)
+    elif _qualified(spark, name) in _CREATED:
         spark.sql(f"TRUNCATE TABLE {name}")
-        return spark.table(name)
-    return spark.table(name).limit(0)
+    else:
+        raise ValueError(f"refusing to empty managed table {name} that this process did not create")
+    return spark.table(name)
 
 
 def drop_table(spark: SparkSession, name: str, if_exists: bool = True) -> None:
@@ -81,13 +92,10 @@ def drop_table(spark: SparkSession, name: str, if_exists: bool = True) -> None:
         if if_exists:
             return
         raise ValueError(f"table {name} does not exist")
-    qualified = _qualified(spark, name)
-    if qualified not in _CREATED:
-        kind = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Type'").first()
-        if kind is None or kind["data_type"].upper() != "EXTERNAL":
-            raise ValueError(f"refusing to drop managed table {name} that this process did not create")
+    if _qualified(spark, name) not in _CREATED and not _is_external(spark, name):
+        raise ValueError(f"refusing to drop managed table {name} that this process did not create")
     spark.sql(f"DROP TABLE {name}")
-    _CREATED.discard(qualified)
+    _CREATED.discard(_qualified(spark, name))
 
 
 def rows_frame(spark: SparkSession, schema: StructType, rows: Sequence[Sequence],
@@ -124,3 +132,42 @@ def insert_select(table: DataFrame, source: DataFrame) -> DataFrame:
     aligned = source.select(*[F.col(f"`{s}`").cast(f.dataType).alias(f.name)
                               for s, f in zip(source.columns, table.schema.fields)])
     return table.unionByName(aligned)
+
+
+def declare_table(spark: SparkSession, name: str, columns: Sequence[str]) -> DataFrame:
+    """An empty external table ``namespace.name`` with columns declared in SQL, such as
+    ``"active BOOLEAN NOT NULL DEFAULT true"``.
+
+    Its rows go to a folder of their own. A table that an earlier run left under the
+    name is only unregistered, so old and new rows never mix.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+    drop_table(spark, name)
+    spark.sql(f"CREATE TABLE {name} ({', '.join(columns)}) USING parquet LOCATION '{work_path(spark, name)}'")
+    return spark.table(name)
+
+
+def change_column(spark: SparkSession, name: str, column: str, declaration: str) -> DataFrame:
+    """Declare a column anew (type, default) and keep the table's rows, whose values are
+    cast. Parquet tables refuse this in place, so the table gets new files."""
+    old = spark.table(name)
+    columns = []
+    for field in old.schema.fields:
+        default = field.metadata.get("CURRENT_DEFAULT")
+        same = f"{field.dataType.simpleString()}{f' DEFAULT {default}' if default else ''}"
+        columns.append(f"`{field.name}` {declaration if field.name == column else same}")
+    declare_table(spark, name, columns)
+    insert_by_name(old, name)
+    return spark.table(name)
+
+
+def insert_by_name(rows: DataFrame, name: str) -> None:
+    """Append the result of a query to a table, columns matched by name. Columns that
+    the query leaves out take their declared defaults."""
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    rows.createTempView(view)
+    columns = ", ".join(f"`{c}`" for c in rows.columns)
+    try:
+        spark.sql(f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)

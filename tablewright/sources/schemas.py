@@ -6,7 +6,7 @@ drifting type fails loudly instead of silently changing query semantics.
 
 from __future__ import annotations
 
-from pyspark.sql.types import (ArrayType, BooleanType, DecimalType, DoubleType, FloatType,
+from pyspark.sql.types import (ArrayType, BooleanType, DateType, DecimalType, DoubleType, FloatType,
                                IntegerType, LongType,
                                StringType, StructField, StructType, TimestampNTZType,
                                TimestampType)
@@ -84,6 +84,15 @@ STORES = _schema(("id", LongType()), ("name", StringType()), ("rating", FloatTyp
                  ("has_parking", BooleanType()), ("address", StringType()),
                  ("town_id", IntegerType()))
 
+PRODUCTS = _schema(("id", LongType()), ("name", StringType()), ("best_before", DateType()),
+                   ("price", DecimalType(10, 2)), ("description", StringType()),
+                   ("picture_url", StringType()), ("picture_added_on", TimestampNTZType()),
+                   ("store_ids", ArrayType(LongType())))
+STORE_EMPLOYEES = _schema(("id", LongType()), ("first_name", StringType()),
+                          ("middle_name", StringType()), ("last_name", StringType()),
+                          ("salary", DecimalType(19, 2)), ("hire_date", DateType()),
+                          ("manager_id", LongType()), ("store_id", LongType()))
+
 SCHEMAS: dict[str, StructType] = {
     "towns": TOWNS,
     "departments": DEPARTMENTS,
@@ -99,6 +108,8 @@ SCHEMAS: dict[str, StructType] = {
     "photo_likes": PHOTO_LIKES,
     "users": USERS,
     "stores": STORES,
+    "products": PRODUCTS,
+    "store_employees": STORE_EMPLOYEES,
     "region": REGION,
     "nation": NATION,
     "customer": CUSTOMER,

@@ -94,10 +94,25 @@ def test_drop_and_truncate_leave_other_tables_alone(spark, scratch):
     # A managed table made outside the library.
     spark.sql("CREATE TABLE foreign_rows (n INT) USING parquet")
     spark.sql("INSERT INTO foreign_rows VALUES (1), (2)")
-    assert catalog.truncate_table(spark, "foreign_rows").count() == 0
+    with pytest.raises(ValueError):
+        catalog.truncate_table(spark, "foreign_rows")
     assert spark.table("foreign_rows").count() == 2
     with pytest.raises(ValueError):
         catalog.drop_table(spark, "foreign_rows")
     assert spark.catalog.tableExists("foreign_rows")
     spark.sql("DROP TABLE foreign_rows")
     spark.catalog.setCurrentDatabase("default")
+
+
+def test_declared_table_takes_defaults_changes_and_truncation(spark, scratch):
+    catalog.declare_table(spark, "tw_declared.people", ["id BIGINT NOT NULL", "seen DATE", "active BOOLEAN DEFAULT true"])
+    catalog.insert_by_name(spark.range(2), "tw_declared.people")
+    catalog.change_column(spark, "tw_declared.people", "seen", "TIMESTAMP DEFAULT TIMESTAMP '2024-01-01 00:00:00 UTC'")
+    catalog.insert_by_name(spark.createDataFrame([(None, 7)], "active boolean, id long"), "tw_declared.people")
+    rows = sorted(spark.table("tw_declared.people").selectExpr("id", "string(seen)", "active").collect())
+    assert [tuple(r) for r in rows] == [(0, None, True), (1, None, True), (7, "2024-01-01 00:00:00", None)]
+    files = spark.table("tw_declared.people").inputFiles()
+    assert catalog.truncate_table(spark, "tw_declared.people").count() == 0
+    assert all(os.path.exists(f.removeprefix("file://")) for f in files)
+    catalog.insert_by_name(spark.range(1), "tw_declared.people")
+    assert spark.table("tw_declared.people").where("active").count() == 1

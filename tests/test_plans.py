@@ -1,39 +1,33 @@
 """Physical plan properties of the registered jobs at a small scale."""
 
-import inspect
 import os
 
 import pytest
 
-from tablewright.plans import bank, changes, checks, ledger, photos, staff, towns
+from tablewright.jobs import JOBS
+from tablewright.plans import bank, checks, photos, staff, towns
 
-JOBS = [staff.above_department_average, staff.third_highest_salary_per_department,
-        staff.top_paid_per_department, staff.employee_address_report,
-        staff.town_resident_maxima, staff.project_staff_stats, staff.recent_hires_top7,
-        staff.employees_salary_ordering, bank.holders_balance_above,
-        bank.adjacent_balance_difference, photos.photo_engagement_counts,
-        photos.top_commented_photos, checks.project_link_bridge_check,
-        checks.declared_domain_check, towns.town_letter_join]
+PLANNED = [staff.above_department_average, staff.third_highest_salary_per_department,
+           staff.top_paid_per_department, staff.employee_address_report,
+           staff.town_resident_maxima, staff.project_staff_stats, staff.recent_hires_top7,
+           staff.employees_salary_ordering, bank.holders_balance_above,
+           bank.adjacent_balance_difference, photos.photo_engagement_counts,
+           photos.top_commented_photos, checks.project_link_bridge_check,
+           checks.declared_domain_check, towns.town_letter_join]
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-ALL_JOBS = [fn for mod in (bank, staff, towns, photos, checks, changes, ledger)
-            for name, fn in inspect.getmembers(mod, inspect.isfunction)
-            if fn.__module__ == mod.__name__ and not name.startswith("_")
-            and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]]
-
-
-@pytest.mark.parametrize("job", ALL_JOBS, ids=[j.__name__ for j in ALL_JOBS])
-def test_no_cartesian_products_or_row_udfs(spark, data_root, job):
-    plan = _plan(job(spark, os.path.join(data_root, "sf0.001")))
+@pytest.mark.parametrize("name", JOBS)
+def test_no_cartesian_products_or_row_udfs(spark, data_root, name):
+    plan = _plan(JOBS[name](spark, os.path.join(data_root, "sf0.001")))
     for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert banned not in plan
 
 
-@pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
+@pytest.mark.parametrize("job", PLANNED, ids=[j.__name__ for j in PLANNED])
 def test_windows_are_partitioned_or_bounded(spark, data_root, job):
     df = job(spark, os.path.join(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan()
