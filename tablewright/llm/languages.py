@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import os
 from collections import Counter, defaultdict
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ UNKNOWN = "und"
 ROUNDS = 3
 # Occurrences with which all languages' shares weigh in each language's own.
 SHARED_WEIGHT = 1_000.0
-BLOCK_WORDS = 200_000
+BLOCK_CHARACTERS = 4_000_000
 KNOWN_WORDS = 500_000  # words whose scores a task remembers at a time
 _WORDS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 
@@ -46,13 +47,21 @@ def read_vocabulary(folder: str | None = None, name: str = "byte_bpe_multi_50k.t
 
 
 class PieceModel:
-    """Log-probabilities of pieces, a column for each language."""
-
-    def __init__(self, pieces: list[bytes], weights: np.ndarray):
-        self.pieces, self.index = pieces, {p: i for i, p in enumerate(pieces)}
-        self.longest = max(map(len, pieces))
-        # The last row stands for all strings that are no piece.
-        self.logs = np.vstack([weights, np.full(weights.shape[1], -np.inf)])
+    """Log-probabilities of pieces, a column for each language.
+
+    The pieces form a tree of their bytes. ``steps`` has, for each of its nodes but the
+    first, the parent and the byte that lead to it, as one sorted number.
+    """
+
+    def __init__(self, pieces: list[bytes], logs: np.ndarray):
+        self.pieces, self.logs = pieces, logs
+        prefixes = sorted({p[:i] for p in pieces for i in range(len(p) + 1)})
+        node = {p: i for i, p in enumerate(prefixes)}
+        steps = np.array([node[p[:-1]] * 256 + p[-1] for p in prefixes[1:]])
+        order = np.argsort(steps)
+        self.steps, self.reached = np.r_[steps[order], np.iinfo(np.int64).max], order + 1
+        self.piece = np.full(len(prefixes), -1)
+        self.piece[[node[p] for p in pieces]] = np.arange(len(pieces))
 
     @classmethod
     def start(cls, pieces: list[bytes], languages: int) -> "PieceModel":
@@ -60,62 +69,69 @@ class PieceModel:
         shares = 1 / (np.arange(len(pieces)) + 100.0)
         return cls(pieces, np.tile(np.log(shares / shares.sum())[:, None], languages))
 
-    @classmethod
-    def fit(cls, pieces: list[bytes], counts: np.ndarray) -> "PieceModel":
-        """Shares from expected counts; pieces that a language lacks get a part of what
-        all languages have, and unseen ones a little."""
+    def fit(self, counts: np.ndarray) -> None:
+        """Take shares from expected counts; pieces that a language lacks get a part of
+        what all languages have, and unseen ones a little."""
         shared = counts.sum(axis=1) + 0.01
         counts = counts + SHARED_WEIGHT * (shared / shared.sum())[:, None]
-        return cls(pieces, np.log(counts / counts.sum(axis=0)))
-
-    def _ending(self, words: list[bytes], end: int) -> list[np.ndarray]:
-        """The pieces that end at a place of each word, by length from 1 up."""
-        get = self.index.get
-        return [np.array([get(w[end - size:end], -1) for w in words])
-                for size in range(1, min(end, self.longest) + 1)]
+        self.logs = np.log(counts / counts.sum(axis=0))
+
+    def _pieces_from(self, letters: np.ndarray, start: int):
+        """The pieces that begin at a place of each word: (end, words, pieces)."""
+        rows, node = np.arange(len(letters)), np.zeros(len(letters), dtype=np.int64)
+        for end in range(start + 1, letters.shape[1] + 1):
+            step = node * 256 + letters[rows, end - 1]
+            at = np.searchsorted(self.steps, step)
+            known = self.steps[at] == step
+            rows, node = rows[known], self.reached[at[known]]
+            if not len(rows):
+                return
+            whole = self.piece[node] >= 0
+            yield end, rows[whole], self.piece[node[whole]]
 
     def score(self, words: list[str]) -> np.ndarray:
         """Log-probability of each word in each language, over all its splits."""
         found = np.empty((len(words), self.logs.shape[1]))
-        for rows, same in _by_length(words):
-            before = [np.zeros((len(same), self.logs.shape[1]))]
-            for end in range(1, len(same[0]) + 1):
-                ways = [past + self.logs[piece] for past, piece in zip(before, self._ending(same, end))]
-                before = [np.logaddexp.reduce(ways), *before[:self.longest - 1]]
-            found[rows] = before[0]
+        for places, letters in _by_length(words):
+            ways = np.full((letters.shape[1] + 1, len(letters), self.logs.shape[1]), -np.inf)
+            ways[0] = 0
+            for start in range(letters.shape[1]):
+                for end, rows, piece in self._pieces_from(letters, start):
+                    ways[end, rows] = np.logaddexp(ways[end, rows], ways[start, rows] + self.logs[piece])
+            found[places] = ways[-1]
         return found
 
     def expected(self, words: list[str], language: np.ndarray, times: np.ndarray) -> np.ndarray:
         """How often each piece is expected in the splits of words that the given
         languages use so many times."""
-        counts = np.zeros(self.logs.size)
         columns = self.logs.shape[1]
-        for rows, same in _by_length(words):
-            size, column = len(same[0]), language[rows]
-            forward, backward = np.zeros((2, size + 1, len(same)))
-            ending = [None] * (size + 1)
-            for end in range(1, size + 1):
-                ending[end] = self._ending(same, end)
-                forward[end] = np.logaddexp.reduce([forward[end - 1 - i] + self.logs[piece, column]
-                                                    for i, piece in enumerate(ending[end])])
-            backward[:size] = -np.inf
-            for end in range(size, 0, -1):
-                for i, piece in enumerate(ending[end]):
-                    with_piece = self.logs[piece, column] + backward[end]
-                    share = times[rows] * np.exp(forward[end - 1 - i] + with_piece - forward[size])
-                    np.add.at(counts, piece % len(self.logs) * columns + column, share)
-                    backward[end - 1 - i] = np.logaddexp(backward[end - 1 - i], with_piece)
-        return counts.reshape(-1, columns)[:-1]
+        counts = np.zeros(self.logs.size)
+        for places, letters in _by_length(words):
+            column, size = language[places], letters.shape[1]
+            before, after = np.full((2, size + 1, len(letters)), -np.inf)
+            before[0] = after[size] = 0
+            for start in range(size):
+                for end, rows, piece in self._pieces_from(letters, start):
+                    before[end, rows] = np.logaddexp(before[end, rows],
+                                                     before[start, rows] + self.logs[piece, column[rows]])
+            for start in reversed(range(size)):
+                for end, rows, piece in self._pieces_from(letters, start):
+                    rest = self.logs[piece, column[rows]] + after[end, rows]
+                    after[start, rows] = np.logaddexp(after[start, rows], rest)
+                    share = np.exp(before[start, rows] + rest - before[size, rows])
+                    np.add.at(counts, piece * columns + column[rows], times[places[rows]] * share)
+        return counts.reshape(-1, columns)
 
 
 def _by_length(words: list[str]):
-    """Words of equal size, as bytes after a space: (their places, words)."""
+    """Words of equal size, each after a space: (their places, a row of bytes for each)."""
     groups = defaultdict(list)
-    for row, word in enumerate(words):
-        groups[len(word := b" " + word.encode())].append((row, word))
-    for same in groups.values():
-        rows, same = zip(*same)
-        yield np.array(rows), same
+    coded = [b" " + w.encode() for w in words]
+    for place, word in enumerate(coded):
+        groups[len(word)].append(place)
+    for size, places in groups.items():
+        letters = np.frombuffer(b"".join([coded[p] for p in places]), dtype=np.uint8)
+        yield np.array(places), letters.reshape(-1, size)
 
 
 # ------------------------------------------------------------ learning
@@ -161,23 +177,37 @@ def learn_languages(docs: DataFrame, pieces: list[bytes]) -> tuple[list[str], Pi
     languages = sorted(r["lang"] for r in words.select("lang").distinct().collect())
     model = PieceModel.start(pieces, len(languages))
     for _ in range(ROUNDS if languages else 0):
-        model = PieceModel.fit(pieces, _expect(words, languages, model))
+        model.fit(_expect(words, languages, model))
     return languages, model
 
 
 # ------------------------------------------------------------ telling
 
-def _score_texts(texts: list[str | None], known: dict, model: PieceModel) -> tuple[np.ndarray, np.ndarray]:
-    """Log-probability of each text in each language, and how many words it has."""
-    words = [find_words(t) if t else [] for t in texts]
-    sizes = np.array([len(w) for w in words])
-    new = list({w for some in words for w in some if w not in known})
-    known.update(zip(new, model.score(new)))
-    totals = np.zeros((len(texts), model.logs.shape[1]))
-    for row, some in enumerate(words):
-        if some:
-            totals[row] = np.sum([known[w] for w in some], axis=0)
-    return totals, sizes
+class TextScorer:
+    """Scores texts, and remembers the scores of their words."""
+
+    def __init__(self, model: PieceModel):
+        self.model = model
+        self.forget()
+
+    def forget(self) -> None:
+        self.places: dict[str, int] = {}
+        self.scores = np.empty((0, self.model.logs.shape[1]))
+
+    def score(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Log-probability of each text in each language, and how many words it has."""
+        if len(self.places) > KNOWN_WORDS:
+            self.forget()
+        words = [find_words(t) if t else [] for t in texts]
+        new = [w for w in set(chain.from_iterable(words)) if w not in self.places]
+        self.places.update(zip(new, range(len(self.scores), len(self.scores) + len(new))))
+        self.scores = np.concatenate([self.scores, self.model.score(new)])
+        sizes = np.array([len(w) for w in words])
+        places = np.fromiter(map(self.places.__getitem__, chain.from_iterable(words)), np.int64, sizes.sum())
+        totals, some = np.zeros((len(texts), self.scores.shape[1])), sizes > 0
+        if some.any():
+            totals[some] = np.add.reduceat(self.scores[places], (np.cumsum(sizes) - sizes)[some])
+        return totals, sizes
 
 
 def tell_languages(docs: DataFrame, languages: list[str], model: PieceModel) -> DataFrame:
@@ -188,22 +218,20 @@ def tell_languages(docs: DataFrame, languages: list[str], model: PieceModel) ->
     names = np.array([*languages, UNKNOWN], dtype=object)
 
     def work(batches):
-        known: dict[str, np.ndarray] = {}
+        scorer = TextScorer(model)
         for batch in batches:
             texts = batch["text"].to_pylist()
             best, score = np.full(len(texts), -1), np.zeros(len(texts))
             first = 0
             while first < len(texts) and languages:
                 last, size = first, 0
-                while last < len(texts) and size < 8 * BLOCK_WORDS:
+                while last < len(texts) and size < BLOCK_CHARACTERS:
                     size += len(texts[last] or "")
                     last += 1
-                totals, sizes = _score_texts(texts[first:last], known, model)
+                totals, sizes = scorer.score(texts[first:last])
                 shares = np.exp(totals - totals.max(axis=1, keepdims=True))
                 best[first:last] = np.where(sizes > 0, shares.argmax(axis=1), -1)
                 score[first:last] = np.where(sizes > 0, 1 / shares.sum(axis=1), 0)
-                if len(known) > KNOWN_WORDS:
-                    known.clear()
                 first = last
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(names[best], type=pa.string()), pa.array(score)],

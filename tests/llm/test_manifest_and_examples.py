@@ -154,13 +154,13 @@ def test_word_probabilities_sum_over_all_splits():
     shares = np.exp(model.logs)
     sums, expected = np.zeros((len(words), 2)), np.zeros((len(pieces), 2))
     for row, word in enumerate(words):
-        ways = [[model.index.get(p, -1) for p in split] for split in _splits(b" " + word.encode())]
+        ways = [[pieces.index(p) for p in split] for split in _splits(b" " + word.encode()) if {*split} <= {*pieces}]
         for language in range(2):
             chances = [math.prod(shares[i, language] for i in way) for way in ways]
             sums[row, language] = sum(chances)
             if language == row % 2:
                 for way, chance in zip(ways, chances):
-                    for i in way if chance else []:
+                    for i in way:
                         expected[i, language] += (row + 1) * chance / sum(chances)
     assert np.allclose(np.exp(model.score(words)), sums)
     assert np.allclose(model.expected(words, np.arange(5) % 2, np.arange(5) + 1.0), expected)
