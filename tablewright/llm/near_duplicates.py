@@ -11,7 +11,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.components import connected_components
@@ -24,6 +24,7 @@ RUN_WORDS = 5
 BANDS, BAND_COORDINATES = 32, 4
 # Documents in a block, and text that one task compares.
 BLOCK_DOCUMENTS = 256
+SHARED_DOCUMENTS = 8
 PACK_BYTES = 8 << 20
 SKETCH_BYTES = 1 << 20
 _EMPTY = np.uint64(2**64 - 1)
@@ -127,8 +128,60 @@ def _compare(key, table):
     return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
 
+def _compared(docs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Links within blocks of documents (``first_id``, ``bucket``, ``low``, ``high``),
+    several small blocks to a task."""
+    blocks = cut_lineage(blocks.join(docs.select(
+        F.col("doc_id").alias("first_id"), F.octet_length("text").alias("bytes")), "first_id"), "blocks")
+    packs = max(1, math.ceil((blocks.agg(F.sum("bytes")).first()[0] or 0) / PACK_BYTES))
+    texts = docs.join(blocks.drop("bytes").hint("merge"), docs["doc_id"] == blocks["first_id"]).select(
+        "doc_id", "text", "bucket", "low", "high",
+        F.pmod(F.xxhash64("bucket", "low", "high"), F.lit(packs)).alias("pack"))
+    return cut_lineage(texts.groupBy("pack").applyInArrow(_compare, "a long, b long"), "found-links")
+
+
+def _dealt(size: Column | str, salt: int) -> Column:
+    """One of so many numbers that blocks of ``size`` rows get about BLOCK_DOCUMENTS."""
+    return F.pmod(F.xxhash64("first_id", "bucket", F.lit(salt)), F.ceil(F.col(size) / BLOCK_DOCUMENTS))
+
+
+def _at_home(members: DataFrame) -> DataFrame:
+    """Blocks of the largest bucket of each document. A few documents of a bucket stand
+    in all of its blocks, so that near copies in different blocks still meet."""
+    home = members.groupBy("first_id").agg(F.max(F.struct("size", "bucket")).alias("home")).select("first_id", "home.*")
+    parts = F.ceil(F.col("size") / BLOCK_DOCUMENTS)
+    shared = (parts > 1) & (F.pmod(F.xxhash64("first_id"), F.col("size")) < SHARED_DOCUMENTS)
+    everywhere = F.sequence(F.lit(0).cast("long"), parts - 1)
+    return home.select("first_id", "bucket", F.lit(0).cast("long").alias("low"),
+                       F.explode(F.when(shared, everywhere).otherwise(F.array(_dealt("size", 0)))).alias("high"))
+
+
+def _across_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Blocks that bring together all documents of a bucket that are in different groups.
+
+    Those outside a bucket's largest group are few; each block has some of them, and
+    some of all.
+    """
+    named = members.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").withColumn(
+        "component", F.coalesce("component", "first_id"))
+    largest = (named.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+               .groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("size"))
+               .select("bucket", F.col("most.component").alias("most"), (F.col("size") - F.col("most.n")).alias("others"))
+               .where("others > 0"))
+    named = named.join(largest, "bucket")
+    counts = [F.sequence(F.lit(0).cast("long"), F.ceil(F.col(c) / BLOCK_DOCUMENTS) - 1) for c in ("others", "size")]
+    as_any = named.select("first_id", "bucket", F.explode(counts[0]).alias("low"), _dealt("size", 1).alias("high"))
+    as_other = named.where("component != most").select(
+        "first_id", "bucket", _dealt("others", 2).alias("low"), F.explode(counts[1]).alias("high"))
+    return as_any.union(as_other).distinct()
+
+
 def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between different sets, each named by the first document that has it."""
+    """Links between different sets, each named by the first document that has it.
+
+    Each text is first compared in one bucket only, which brings most near copies
+    together. Then only buckets with documents of different groups are left.
+    """
     members = sets.select("first_id", F.explode("bands").alias("bucket"))
     name = F.xxhash64("first_id")
     buckets = (members.groupBy("bucket")
@@ -137,20 +190,12 @@ def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
                .where("size > 1")
                # Copies mostly share many buckets; one of those with equal members is enough.
                .groupBy("size", "x", "s").agg(F.min("bucket").alias("bucket")))
-    parts = F.ceil(F.col("size") / BLOCK_DOCUMENTS)
-    own = F.pmod(F.xxhash64("first_id", "bucket"), parts)
-    in_blocks = (members.join(buckets.select("bucket", "size"), "bucket")
-                 .select("first_id", "bucket", own.alias("own"),
-                         F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("other"))
-                 .select("first_id", "bucket", F.least("own", "other").alias("low"),
-                         F.greatest("own", "other").alias("high")))
-    in_blocks = cut_lineage(in_blocks, "blocks")
-    # Large buckets go out block by block, small ones together.
-    packs = max(1, math.ceil(in_blocks.count() * 4096 / PACK_BYTES))
-    texts = docs.join(in_blocks, docs["doc_id"] == in_blocks["first_id"]).select(
-        "doc_id", "text", "bucket", "low", "high",
-        F.pmod(F.xxhash64("bucket", "low", "high"), F.lit(packs)).alias("pack"))
-    return texts.groupBy("pack").applyInArrow(_compare, "a long, b long")
+    members = cut_lineage(members.join(buckets.select("bucket", "size"), "bucket"), "buckets")
+    # All texts are shuffled once; the comparisons read only those that share a bucket.
+    docs = cut_lineage(docs.join(members.select(F.col("first_id").alias("doc_id")).distinct().hint("merge"),
+                                 "doc_id", "left_semi"), "texts-to-compare")
+    links = _compared(docs, _at_home(members))
+    return links.union(_compared(docs, _across_groups(members, connected_components(links))))
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from tablewright.llm import suffix_dedup
+from tablewright.llm import near_duplicates, suffix_dedup
 from tablewright.llm.components import connected_components
 from tablewright.llm.decontamination import find_benchmark_passages, remove_contaminated
 from tablewright.llm.near_duplicates import group_near_duplicates, keep_one_of_each_group
@@ -133,8 +133,14 @@ def shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates(spark):
+@pytest.mark.parametrize("block_documents", [3, near_duplicates.BLOCK_DOCUMENTS])
+def test_near_duplicates(spark, monkeypatch, block_documents):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", block_documents)
+    monkeypatch.setattr(near_duplicates, "SHARED_DOCUMENTS", 1)
     rows = corpus(3, size=120)
+    # A group of near copies, made up of one text with two words changed in each.
+    words = max((t for _, t, _ in rows if t and len(t) < 1000), key=len).split()
+    rows += [(5000 + i, " ".join([*words[:i], "new", *words[i + 1:-1], str(i % 5)]), 0) for i in range(40)]
     sets = {i: shingles(t) for i, t, _ in rows}
     group = {i: i for i in sets}
     for _ in sets:
@@ -152,6 +158,14 @@ def test_near_duplicates(spark):
     assert kept.columns == ["doc_id", "text", "spans"]
 
 
+@pytest.mark.parametrize("size", [500, 4000])
+def test_texts_compared_grow_with_the_copies(spark, size):
+    members = spark.range(size).selectExpr("id AS first_id", "explode(sequence(1L, 32L)) AS bucket", f"{size}L AS size")
+    assert near_duplicates._at_home(members).count() < 1.5 * size
+    groups = spark.range(size - 3).selectExpr("id AS node", "0L AS component")
+    assert near_duplicates._across_groups(members, groups).count() < 1.5 * 32 * size
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91), (95, 95)], "x long, y long")
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
