@@ -7,6 +7,7 @@ histogram of gradients per feature. The finished trees are flat arrays.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,12 +93,12 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
         if len(known) else None
 
     def score(batches):
-        for table in batches:
-            odds = forest.predict(ratios(table)) if forest else np.zeros(len(table))
-            table["score"] = 1 / (1 + np.exp(-odds))
-            yield table[["doc_id", "score"]]
+        for batch in batches:
+            odds = forest.predict(ratios(batch.to_pandas())) if forest else np.zeros(len(batch))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(1 / (1 + np.exp(-odds)))],
+                                             ["doc_id", "score"])
 
-    return (stats.mapInPandas(score, "doc_id long, score double")
+    return (stats.mapInArrow(score, "doc_id long, score double")
             .select("doc_id", F.coalesce(fold("doc_id") == 2, F.lit(False)).alias("held_out"),
                     "score"))
 

@@ -90,5 +90,12 @@ def learning_labels(labels: DataFrame, column: str, held_out: int = 2) -> DataFr
 
 
 def bounded_sample(rows: DataFrame, size: int):
-    """At most ``size`` rows as a pandas table, chosen by a hash of their id."""
-    return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size).toPandas()
+    """At most ``size`` rows as a pandas table: those with the smallest hashes of their ids.
+
+    Rows are counted first, so that each partition sends its share of them and not a
+    full sample.
+    """
+    place = F.xxhash64("doc_id")
+    share = min(1.0, (1.2 * size + 1000) / max(1, rows.count()))
+    likely = rows.where(place <= F.lit(min(2**63 - 1, int(-2**63 + share * 2**64))))
+    return likely.orderBy(place, "doc_id").limit(size).toPandas()

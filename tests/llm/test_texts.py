@@ -13,7 +13,7 @@ from tablewright.llm import quality_model, quality_rules, toxicity, web_archives
 from tablewright.llm.license_texts import NOTICES
 from tablewright.llm.licenses import find_notices
 from tablewright.llm.pieces import encode_documents, read_model
-from tablewright.llm.statistics import text_statistics
+from tablewright.llm.statistics import bounded_sample, text_statistics
 from tablewright.session import work_path
 from tests.llm.corpora import ODD_TEXTS, corpus, documents
 
@@ -135,6 +135,21 @@ def test_models_without_labels(spark, work):
     assert work(documents(spark, []), labels).count() == 0
 
 
+@pytest.mark.parametrize("work", [quality_model.score_quality, quality_rules.judge_quality])
+def test_large_ids_next_to_a_missing_one(spark, work):
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(20)], "doc_id long, quality int, toxic int")
+    ids = [None, 2**53 + 1, -2**63, 2**63 - 1, *range(20)]
+    docs = spark.createDataFrame([(i, f"{i} words " * 60, 0) for i in ids], "doc_id long, text string, spans int")
+    assert {r["doc_id"] for r in work(docs.coalesce(1), labels).collect()} == {*ids}
+
+
+def test_samples_have_the_smallest_hashes(spark):
+    rows = spark.range(30_000).withColumnRenamed("id", "doc_id")
+    first = rows.orderBy(F.xxhash64("doc_id")).limit(900).toPandas()
+    assert bounded_sample(rows, 900)["doc_id"].tolist() == first["doc_id"].tolist()
+    assert len(bounded_sample(rows, 10**6)) == 30_000
+
+
 def test_boosted_trees_learn_a_corner():
     rows = np.random.default_rng(1).random((2000, 3))
     labels = ((rows[:, 0] > 0.5) & (rows[:, 2] < 0.3)).astype(float)
