@@ -19,45 +19,41 @@ Parallel evaluation
 Each request becomes one or two *legs*: a decision leg on the account it debits
 or credits, and for a transfer a credit leg on the destination. Legs are grouped
 into *blocks*: one account's legs within a range of ``block_size`` consecutive
-arrival numbers, so no block holds more than ``block_size`` requests however
+arrival numbers, so no task holds more than ``block_size`` requests however
 busy the account is.
 
-The verdicts are found as a fixpoint. Start by accepting every well-formed
-request; then repeat a round:
-
-1. every block's starting balance is the account's opening balance plus the
-   accepted amounts of its earlier blocks (a prefix sum over blocks);
-2. every block is folded exactly in ``seq`` order (``applyInPandas`` over
-   hash buckets of blocks, each bucket sorted by account, block and seq):
-   decision legs are judged against the running balance, credit legs apply
-   last round's verdict;
-3. credit legs take the new verdict of their transfer.
-
-Rounds after the first are semi-naive: only accounts whose inputs changed
-(destinations of transfers whose verdict changed, and with several blocks per
-account, accounts whose own verdicts changed) are folded again; all other legs
-carry over. The number of changed verdicts falls quickly from round to round,
-so later rounds touch a small share of the legs.
-
-The earliest wrong verdict moves strictly later each round, so the rounds end in
-the serial answer; in the last round nothing changes and the folded balances are
-exact. Each round's legs are checkpointed, so a lost executor costs at most one
+Deposits are accepted as they are. All other verdicts come from bounds: an account
+holds the least if every earlier open debit is accepted and no open credit, and the
+most if it is the other way round. A request that fits the least is accepted, and one
+that exceeds the most is refused.
+
+1. Sums over windows give both bounds for all legs at once. They settle every
+   request on an account that never comes near a refusal.
+2. The legs still open carry the balance that settled legs left them, and only they
+   go on. A round walks each block in ``seq`` order, so that a verdict narrows the
+   bounds of the next one at once; what stays open waits for a transfer from another
+   account.
+3. Once no more than ``serial_legs`` are open, one task applies them in order.
+
+The earliest open request has equal bounds, so each round settles at least that one.
+Each round's open legs are written as a table, so a lost executor costs at most one
 round and the plan never grows. Balances stay exact ``Decimal`` values.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, DecimalType, IntegerType, LongType, StructField,
-                               StructType)
+from pyspark.sql.types import DecimalType
 
 from tablewright.functions import dates
-from tablewright.session import cut_lineage
+from tablewright.session import cut_lineage, work_path
 
 KINDS = ("deposit", "withdraw", "transfer")
 DEPOSIT, WITHDRAW, TRANSFER = 0, 1, 2
@@ -65,14 +61,8 @@ DECISION, CREDIT = 0, 1
 MONEY = DecimalType(19, 4)
 DEFAULT_BLOCK_SIZE = 1 << 20
 DEFAULT_LEGS_PER_BUCKET = 200_000
-
-LEG_SCHEMA = StructType([
-    StructField("account", LongType()), StructField("block", LongType()),
-    StructField("seq", LongType()), StructField("role", IntegerType()),
-    StructField("kind_code", IntegerType()), StructField("amount", MONEY),
-    StructField("b0", MONEY), StructField("start", MONEY), StructField("ok", BooleanType()),
-    StructField("prev_ok", BooleanType()), StructField("before", MONEY),
-    StructField("after", MONEY)])
+DEFAULT_SERIAL_LEGS = 200_000
+VERDICT = "seq long, ok boolean"
 
 
 @dataclass
@@ -80,7 +70,7 @@ class LedgerRun:
     """Result of applying requests: ``requests`` has one row per distinct seq
     with ``accepted``; ``legs`` has one row per account change of an accepted
     or candidate request with exact ``before``/``after`` balances; ``rounds``
-    is the number of fixpoint rounds."""
+    is how often verdicts were sought."""
     requests: DataFrame
     legs: DataFrame
     rounds: int
@@ -131,8 +121,7 @@ def _legs(requests: DataFrame, accounts: DataFrame, kinds: Sequence[str], block_
         F.col("to_account_id").alias("account"), block.alias("block"), "seq",
         F.lit(CREDIT).alias("role"), F.lit(TRANSFER).alias("kind_code"), "amount",
         F.col("_dst_b0").alias("b0"))
-    legs = decision.unionByName(credit).withColumn("ok", F.lit(True))
-    return judged.drop("_src_b0", "_dst_b0"), legs
+    return judged.drop("_src_b0", "_dst_b0"), decision.unionByName(credit)
 
 
 def signed_amount(amount: str = "amount") -> Column:
@@ -141,140 +130,140 @@ def signed_amount(amount: str = "amount") -> Column:
     return F.when(credit, F.col(amount)).otherwise(-F.col(amount))
 
 
-def _block_starts(legs: DataFrame) -> DataFrame:
-    """Opening balance of every block: the account's opening balance plus the
-    accepted amounts of its earlier blocks. One row per (account, block)."""
-    per_block = legs.groupBy("account", "block").agg(
-        F.first("b0").alias("b0"),
-        F.coalesce(F.sum(F.when(F.col("ok"), signed_amount())), F.lit(0)).alias("_d"))
+def _block_starts(legs: DataFrame, amounts: dict[str, Column]) -> DataFrame:
+    """Per account and block, the sum of each amount over the account's earlier blocks."""
+    blocks = legs.groupBy("account", "block").agg(*[F.sum(a).alias(n) for n, a in amounts.items()])
     earlier = Window.partitionBy("account").orderBy("block").rowsBetween(
         Window.unboundedPreceding, -1)
-    return per_block.select(
-        "account", "block",
-        (F.col("b0") + F.coalesce(F.sum("_d").over(earlier), F.lit(0))).cast(MONEY).alias("start"))
-
-
-def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold legs sorted by account, block, seq and role: the running balance
-    restarts at each block's start and is carried from one batch to the next,
-    so a block may span batches."""
-    key = None
-    balance = None
-    for pdf in batches:
-        accounts = pdf["account"].tolist()
-        blocks = pdf["block"].tolist()
-        roles = pdf["role"].tolist()
-        kinds = pdf["kind_code"].tolist()
-        amounts = pdf["amount"].tolist()
-        starts = pdf["start"].tolist()
-        prev = pdf["ok"].tolist()
-        ok_out, before_out, after_out = [], [], []
-        for i in range(len(accounts)):
-            k = (accounts[i], blocks[i])
-            if k != key:
-                key, balance = k, starts[i]
-            amount = amounts[i]
-            before = balance
-            if roles[i] == CREDIT:
-                ok = bool(prev[i])
-                if ok:
-                    balance = balance + amount
-            else:
-                kind = kinds[i]
-                if kind == DEPOSIT:
-                    ok = True
-                    balance = balance + amount
-                else:
-                    need = amount if kind == WITHDRAW else amount + amount
-                    ok = balance >= need
-                    if ok:
-                        balance = balance - amount
-            ok_out.append(ok)
-            before_out.append(before)
-            after_out.append(balance)
-        yield pd.DataFrame({
-            "account": pdf["account"], "block": pdf["block"], "seq": pdf["seq"],
-            "role": pdf["role"], "kind_code": pdf["kind_code"], "amount": pdf["amount"],
-            "b0": pdf["b0"], "start": pdf["start"], "ok": ok_out, "prev_ok": pdf["ok"].astype(bool),
-            "before": before_out, "after": after_out})
-
-
-def _fold_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Fold one bucket of blocks: sort its legs by account, block, seq and
-    role, then apply them in that order."""
-    ordered = pdf.sort_values(["account", "block", "seq", "role"], kind="stable")
-    return next(_fold(iter([ordered.reset_index(drop=True)])))
-
-
-def _fold_round(legs: DataFrame, buckets: int) -> DataFrame:
-    """Steps 1 and 2 of a round: block starts, then the exact fold per block.
-
-    Blocks are hashed into ``buckets`` groups; grouping declares the distribution the
-    fold needs, so Spark always delivers each block whole to one call however
-    the joins before it are planned, and one call folds many blocks.
-    """
-    with_starts = legs.drop("start").join(_block_starts(legs), ["account", "block"])
-    columns = [f.name for f in LEG_SCHEMA.fields if f.name not in ("prev_ok", "before", "after")]
-    bucketed = with_starts.select(
-        *columns, F.pmod(F.xxhash64("account", "block"), F.lit(buckets)).alias("_bucket"))
-    return bucketed.groupBy("_bucket").applyInPandas(
-        lambda pdf: _fold_bucket(pdf.drop(columns="_bucket")), LEG_SCHEMA)
-
-
-def _next_round(state: DataFrame, changed: DataFrame, buckets: int) -> DataFrame:
-    """One semi-naive round after the first.
-
-    Only accounts whose inputs changed are folded again: destinations of
-    transfers whose verdict changed (their credit legs take the new verdict),
-    and accounts whose own verdicts changed (their later blocks start from new
-    balances). Every other account's legs
-    are carried over unchanged, so later rounds shuffle only the affected
-    accounts' legs.
-    """
-    hit_credits = (state.where(F.col("role") == CREDIT)
-                   .join(changed.select("seq"), "seq", "left_semi").select("account"))
-    dirty = hit_credits.unionByName(changed.select(F.col("_source").alias("account"))).distinct()
-    affected = (state.join(dirty, "account", "left_semi")
-                .join(changed.select("seq", "_new"), "seq", "left")
-                .withColumn("ok", F.when((F.col("role") == CREDIT) & F.col("_new").isNotNull(),
-                                         F.col("_new")).otherwise(F.col("ok")))
-                .drop("_new", "prev_ok", "before", "after"))
-    refolded = _fold_round(affected, buckets)
-    carried = state.join(dirty, "account", "left_anti").withColumn("prev_ok", F.col("ok"))
-    return carried.unionByName(refolded)
+    return blocks.select("account", "block", *[
+        F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(f"{n}_start") for n in amounts])
+
+
+def _sums_before(legs: DataFrame, amounts: dict[str, Column]) -> DataFrame:
+    """``legs`` with the sum of each amount over the account's earlier legs."""
+    earlier = Window.partitionBy("account", "block").orderBy("seq").rowsBetween(
+        Window.unboundedPreceding, -1)
+    return legs.join(_block_starts(legs, amounts), ["account", "block"]).select(*legs.columns, *[
+        (F.col(f"{n}_start") + F.coalesce(F.sum(a).over(earlier), F.lit(0))).alias(n)
+        for n, a in amounts.items()])
+
+
+def _open_amounts() -> dict[str, Column]:
+    """What an open leg can take from its account at most, and add to it."""
+    credit, none = F.col("role") == CREDIT, F.lit(0)
+    return {"least": F.when(credit, none).otherwise(-F.col("amount")),
+            "most": F.when(credit, F.col("amount")).otherwise(none)}
+
+
+def _settle_by_bounds(legs: DataFrame) -> DataFrame:
+    """All legs but deposits, with the balance that deposits leave them (``base``) and
+    the verdict (``ok``) where the bounds of the balance tell it."""
+    deposit = F.col("kind_code") == DEPOSIT
+    amounts = {n: F.when(~deposit, a) for n, a in _open_amounts().items()}
+    bounded = _sums_before(legs, {"paid_in": F.when(deposit, F.col("amount")), **amounts})
+    base = F.col("b0") + F.col("paid_in")
+    need = F.col("amount") * F.when(F.col("kind_code") == TRANSFER, 2).otherwise(1)
+    ok = (F.when(F.col("role") == CREDIT, F.lit(None).cast("boolean"))
+          .when(base + F.col("least") >= need, True).when(base + F.col("most") < need, False))
+    return bounded.where(~deposit).select("account", "block", "seq", "role", "kind_code", "amount",
+                                          base.alias("base"), ok.alias("ok"))
+
+
+def _still_open(legs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The legs without a verdict, each with the balance that accepted ones leave it."""
+    told = legs.join(verdicts, "seq", "left")
+    moved = _sums_before(told, {"moved": F.when(F.col("ok"), signed_amount())})
+    return moved.where(F.col("ok").isNull()).withColumn("base", F.col("base") + F.col("moved")).select(
+        *legs.columns)
+
+
+def _walk_blocks(legs: pd.DataFrame) -> pd.DataFrame:
+    """Verdicts that whole blocks of open legs give, each walked in order."""
+    block, settled = None, []
+    columns = ["account", "block", "seq", "role", "kind_code", "amount", "base",
+               "least_start", "most_start"]
+    for account, number, seq, role, kind, amount, base, least_start, most_start in (
+            legs.sort_values(["account", "block", "seq"])[columns].itertuples(index=False, name=None)):
+        if (account, number) != block:
+            block, least, most = (account, number), least_start, most_start
+        if role == CREDIT:
+            most += amount
+            continue
+        need = 2 * amount if kind == TRANSFER else amount
+        if base + most < need:
+            settled.append((seq, False))
+            continue
+        if base + least >= need:
+            settled.append((seq, True))
+            most -= amount
+        least -= amount
+    return pd.DataFrame(settled, columns=["seq", "ok"])
+
+
+def _settle_by_blocks(legs: DataFrame, buckets: int) -> DataFrame:
+    """Verdicts of one round over open legs; many blocks share a task."""
+    starts = _block_starts(legs, _open_amounts())
+    return (legs.join(starts, ["account", "block"])
+            .groupBy(F.pmod(F.xxhash64("account", "block"), F.lit(buckets)).alias("bucket"))
+            .applyInPandas(_walk_blocks, VERDICT))
+
+
+def _settle_in_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Verdicts of open legs that arrive in order, a transfer's credit after its debit."""
+    moved, ok = defaultdict(Decimal), False
+    for legs in batches:
+        settled = []
+        for account, seq, role, kind, amount, base in legs[
+                ["account", "seq", "role", "kind_code", "amount", "base"]].itertuples(index=False, name=None):
+            if role == DECISION:
+                ok = base + moved[account] >= (2 * amount if kind == TRANSFER else amount)
+                settled.append((seq, ok))
+            if ok:
+                moved[account] += amount if role == CREDIT else -amount
+        yield pd.DataFrame(settled, columns=["seq", "ok"])
 
 
 def apply_requests(accounts: DataFrame, requests: DataFrame, kinds: Sequence[str] = KINDS,
-                   block_size: int = DEFAULT_BLOCK_SIZE, legs_per_bucket: int = DEFAULT_LEGS_PER_BUCKET) -> LedgerRun:
+                   block_size: int = DEFAULT_BLOCK_SIZE, legs_per_bucket: int = DEFAULT_LEGS_PER_BUCKET,
+                   serial_legs: int = DEFAULT_SERIAL_LEGS) -> LedgerRun:
     """Apply ``requests`` (seq, kind, account_id, to_account_id, amount, ...) of
     the given ``kinds`` to ``accounts`` (id, balance) in ascending seq.
 
-    Each round settles at least the earliest request that the last one left open,
-    so the rounds end by themselves, after as many as the longest chain of requests
-    that change each other's verdict.
+    ``serial_legs`` bounds the open legs that one task may settle; the result is the
+    same at every value. With more open, the rounds go on by themselves, at most as many
+    as the longest chain of requests that change each other's verdict.
     """
     spark = accounts.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     judged, legs = _legs(distinct_requests(requests), accounts, kinds, block_size)
-    judged = cut_lineage(judged, "ledger_requests")
-    state = cut_lineage(legs.withColumn("start", F.lit(None).cast(MONEY)), "ledger_legs")
-    buckets = max(n, -(-state.count() // legs_per_bucket))
-    state = cut_lineage(_fold_round(state, buckets), "ledger_round")
-    rounds = 1
-    while True:
-        changed = cut_lineage(
-            state.where((F.col("role") == DECISION) & (F.col("ok") != F.col("prev_ok")))
-            .select("seq", F.col("ok").alias("_new"), F.col("account").alias("_source")),
-            "ledger_changes")
-        if changed.isEmpty():
-            break
+    judged, legs = cut_lineage(judged, "ledger_requests"), cut_lineage(legs, "ledger_legs")
+    bounded = cut_lineage(_settle_by_bounds(legs), "ledger_bounds")
+    path = work_path(spark, "ledger_verdicts")
+    settled = bounded.where(F.col("ok").isNotNull()).select("seq", "ok")
+    settled.write.parquet(path)
+    left, rounds = bounded.drop("ok"), 1
+    while (n_open := (left := cut_lineage(_still_open(left, settled), "ledger_open")).count()):
+        if n_open <= serial_legs:
+            found = (left.repartition(1).sortWithinPartitions("seq", "role")
+                     .mapInPandas(_settle_in_order, VERDICT))
+        else:
+            buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                          -(-n_open // legs_per_bucket))
+            found = _settle_by_blocks(left, buckets)
+        settled = cut_lineage(found, "ledger_round")
+        settled.write.mode("append").parquet(path)
         rounds += 1
-        state = cut_lineage(_next_round(state, changed, buckets), "ledger_round")
-    verdicts = state.where(F.col("role") == DECISION).select("seq", F.col("ok").alias("_ok"))
-    decided = (judged.join(verdicts, "seq", "left")
-               .withColumn("accepted", F.coalesce(F.col("_ok"), F.lit(False)) & F.col("static_ok"))
-               .drop("_ok"))
-    return LedgerRun(requests=decided, legs=state, rounds=rounds)
+        if n_open <= serial_legs:
+            break
+    verdicts = spark.read.schema(VERDICT).parquet(path)
+    ok = F.coalesce(F.col("ok"), F.col("kind_code") == DEPOSIT)
+    told = legs.join(verdicts, "seq", "left").withColumn("ok", ok)
+    before = (F.col("b0") + F.col("moved")).cast(MONEY)
+    after = F.when(F.col("ok"), before + signed_amount()).otherwise(before).cast(MONEY)
+    changes = _sums_before(told, {"moved": F.when(F.col("ok"), signed_amount())}).select(
+        "account", "seq", "role", "kind_code", "amount", "ok", before.alias("before"), after.alias("after"))
+    accepted = F.col("static_ok") & F.coalesce(F.col("ok"), F.col("kind") == "deposit")
+    decided = judged.join(verdicts, "seq", "left").withColumn("accepted", accepted).drop("ok")
+    return LedgerRun(requests=decided, legs=cut_lineage(changes, "ledger_changes"), rounds=rounds)
 
 
 def final_balances(accounts: DataFrame, run: LedgerRun) -> DataFrame:

@@ -76,7 +76,7 @@ def test_chain_of_dependent_transfers(spark):
     run = ledger.apply_requests(
         spark.createDataFrame(list(accounts.items()), "id long, balance decimal(19,4)"),
         spark.createDataFrame(requests, "seq long, kind string, account_id long, "
-                                        "to_account_id long, amount decimal(19,4)"))
+                                        "to_account_id long, amount decimal(19,4)"), serial_legs=0)
     _, want, _ = apply_serially(accounts, requests)
     assert {r["seq"]: r["accepted"] for r in run.requests.collect()} == want
     assert run.rounds > 10

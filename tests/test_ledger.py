@@ -28,13 +28,14 @@ def dataset(request, data_root):
     return path, accounts, requests
 
 
-@pytest.mark.parametrize("block_size", [engine.DEFAULT_BLOCK_SIZE, 997])
-def test_full_ledger_matches_serial_model(spark, dataset, block_size):
+@pytest.mark.parametrize("block_size, serial_legs", [
+    (engine.DEFAULT_BLOCK_SIZE, engine.DEFAULT_SERIAL_LEGS), (997, 0)])
+def test_full_ledger_matches_serial_model(spark, dataset, block_size, serial_legs):
     path, accounts, requests = dataset
     balances, verdicts, log = apply_serially(accounts, requests)
     acc = tables.load(spark, path, "accounts")
     req = tables.load(spark, path, "account_requests")
-    run = engine.apply_requests(acc, req, block_size=block_size)
+    run = engine.apply_requests(acc, req, block_size=block_size, serial_legs=serial_legs)
     got_verdicts = {r.seq: r.accepted for r in run.requests.select("seq", "accepted").collect()}
     assert got_verdicts == verdicts
     got_balances = {r.account_id: r.balance for r in engine.final_balances(acc, run).collect()}
@@ -120,11 +121,22 @@ def test_multi_block_ledger_at_larger_scale(spark, data_root):
     balances, verdicts, _ = apply_serially(accounts, requests)
     acc = tables.load(spark, path, "accounts")
     run = engine.apply_requests(acc, tables.load(spark, path, "account_requests"),
-                                block_size=50_000)
+                                block_size=50_000, serial_legs=500)
     assert {r.seq: r.accepted for r in run.requests.select("seq", "accepted").collect()} == verdicts
     assert {r.account_id: r.balance for r in engine.final_balances(acc, run).collect()} == balances
 
 
+def test_only_open_legs_go_on(spark, sf01):
+    # Bounds settle almost all requests before a single one is walked through.
+    _, legs = engine._legs(engine.distinct_requests(tables.load(spark, sf01, "account_requests")),
+                           tables.load(spark, sf01, "accounts"), engine.KINDS, 1 << 20)
+    bounded = engine._settle_by_bounds(legs)
+    settled = bounded.where("ok is not null").select("seq", "ok")
+    left = engine._still_open(bounded.drop("ok"), settled)
+    assert left.join(settled, "seq", "left_semi").isEmpty()
+    assert 0 < left.count() < legs.count() / 2
+
+
 def test_no_valid_requests_leaves_balances(spark):
     # Invented accounts; every request is refused before any balance is read.
     accounts = spark.createDataFrame([(1, 1, D("5.0000")), (2, 1, None)],

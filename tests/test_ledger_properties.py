@@ -19,8 +19,8 @@ balances = st.lists(st.one_of(st.none(), st.integers(min_value=0, max_value=80).
 
 @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 @given(requests=requests, opening=balances, block_size=st.sampled_from([1, 3, 1 << 20]),
-       repeat=st.integers(min_value=0, max_value=5))
-def test_ledger_equals_serial_model(spark, requests, opening, block_size, repeat):
+       repeat=st.integers(min_value=0, max_value=5), serial_legs=st.sampled_from([0, 5, 1000]))
+def test_ledger_equals_serial_model(spark, requests, opening, block_size, repeat, serial_legs):
     # Invented accounts and requests; some rows are sent twice.
     rows = [(seq + 1, kind, acc, to if kind == "transfer" else None, amount)
             for seq, (kind, acc, to, amount) in enumerate(requests)]
@@ -32,7 +32,7 @@ def test_ledger_equals_serial_model(spark, requests, opening, block_size, repeat
                                    "id bigint, account_holder_id bigint, balance decimal(19,4)")
     req_df = spark.createDataFrame(
         rows, "seq bigint, kind string, account_id bigint, to_account_id bigint, amount decimal(19,4)")
-    run = engine.apply_requests(acc_df, req_df, block_size=block_size)
+    run = engine.apply_requests(acc_df, req_df, block_size=block_size, serial_legs=serial_legs)
     assert {r.seq: r.accepted for r in run.requests.collect()} == want_verdicts
     got = {r.account_id: r.balance for r in engine.final_balances(acc_df, run).collect()}
     assert got == want_balances
