@@ -126,32 +126,9 @@ STAFF_KEYS = {"towns": "town_id", "departments": "department_id", "addresses": "
 def staff_findings(staff_tables: dict[str, DataFrame]) -> DataFrame:
     """Every primary key, required column and reference rule the staff tables
     break, one row per finding (table_name, rule, column_name, value, n_rows)."""
-    found = []
-    for name, key in STAFF_KEYS.items():
-        dup = quality.check_unique(staff_tables[name], [key], "n_rows")
-        found.append(dup.select(F.lit(name).alias("table_name"), F.lit("primary_key").alias("rule"),
-                                F.lit(key).alias("column_name"),
-                                F.col(key).cast("string").alias("value"), "n_rows"))
-    pair = quality.check_unique(staff_tables["employees_projects"], ["employee_id", "project_id"])
-    found.append(pair.select(F.lit("employees_projects").alias("table_name"),
-                             F.lit("primary_key").alias("rule"),
-                             F.lit("employee_id,project_id").alias("column_name"),
-                             F.concat_ws(",", F.col("employee_id").cast("string"),
-                                         F.col("project_id").cast("string")).alias("value"),
-                             "n_rows"))
-    for name, cols in STAFF_REQUIRED.items():
-        counts = quality.null_counts(staff_tables[name], cols)
-        found.append(counts.where(F.col("null_rows") > 0).select(
-            F.lit(name).alias("table_name"), F.lit("not_null").alias("rule"), "column_name",
-            F.lit(None).cast("string").alias("value"), F.col("null_rows").alias("n_rows")))
-    for child, col, parent, parent_col in STAFF_REFERENCES:
-        broken = quality.check_foreign_key(staff_tables[child], col, staff_tables[parent],
-                                           parent_col)
-        found.append(broken.select(F.lit(child).alias("table_name"),
-                                   F.lit("foreign_key").alias("rule"),
-                                   F.lit(col).alias("column_name"),
-                                   F.col(col).cast("string").alias("value"), "n_rows"))
-    return _union(found)
+    return quality.key_findings(
+        staff_tables, STAFF_KEYS | {"employees_projects": "employee_id,project_id"}, STAFF_REQUIRED,
+        [(child, child, *reference) for child, *reference in STAFF_REFERENCES])
 
 
 def staff_integrity_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None
@@ -212,17 +189,7 @@ BANK_REFERENCES = [
 def bank_findings(bank_tables: dict[str, DataFrame]) -> DataFrame:
     """Repeated ids and references to missing parents in the bank tables
     (table_name, rule, value, n_rows)."""
-    found = []
-    for name, key in BANK_KEYS.items():
-        dup = quality.check_unique(bank_tables[name], [key], "n_rows")
-        found.append(dup.select(F.lit(name).alias("table_name"), F.lit("primary_key").alias("rule"),
-                                F.col(key).cast("string").alias("value"), "n_rows"))
-    for label, child, col, parent, parent_col in BANK_REFERENCES:
-        broken = quality.check_foreign_key(bank_tables[child], col, bank_tables[parent], parent_col)
-        found.append(broken.select(F.lit(label).alias("table_name"),
-                                   F.lit("foreign_key").alias("rule"),
-                                   F.col(col).cast("string").alias("value"), "n_rows"))
-    return _union(found)
+    return quality.key_findings(bank_tables, BANK_KEYS, {}, BANK_REFERENCES).drop("column_name")
 
 
 def bank_bulk_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None

@@ -6,6 +6,8 @@ import pytest
 
 from tablewright.jobs import JOBS
 from tablewright.plans import bank, checks, photos, staff, towns
+from tablewright.sources import tables
+from tablewright.sources.schemas import BANK_TABLES, STAFF_TABLES
 
 PLANNED = [staff.above_department_average, staff.third_highest_salary_per_department,
            staff.top_paid_per_department, staff.employee_address_report,
@@ -51,3 +53,10 @@ def test_ranked_report_limits_before_shuffle(spark, data_root):
     df = staff.third_highest_salary_per_department(spark, os.path.join(data_root, "sf0.001"))
     plan = _plan(df)
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_integrity_findings_scan_each_table_once(spark, sf001):
+    for names, findings in ((STAFF_TABLES, checks.staff_findings), (BANK_TABLES, checks.bank_findings)):
+        plan = _plan(findings(tables.load_many(spark, sf001, *names)))
+        for name in names:
+            assert plan.count(f"/{name}.parquet") == 1
