@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.rolling import ALPHANUMERIC, BYTE_HASHES, LOWER, blocks, find_words, span_hashes
+from tablewright.llm.rolling import ALPHANUMERIC, LOWER, blocks, find_words, word_hashes
 from tablewright.llm.suffixes import order_names
 
 WINDOW = 10
@@ -30,7 +30,7 @@ def _hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     hashes, counts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     for _, data, lengths in blocks(texts):
         start, end, count = find_words(data, lengths, ALPHANUMERIC)
-        hashes.append(span_hashes(BYTE_HASHES[LOWER[data]], start, end))
+        hashes.append(word_hashes(LOWER[data], start, end))
         counts.append(count)
     return np.concatenate(hashes), np.concatenate(counts)
 

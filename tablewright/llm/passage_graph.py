@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.rolling import BYTE_HASHES, NOT_SPACE, anchored_segments, blocks, find_words, span_hashes
+from tablewright.llm.rolling import NOT_SPACE, anchored_segments, blocks, find_words, span_hashes, word_hashes
 from tablewright.session import cut_lineage
 
 ANCHOR_WORDS = 10
@@ -32,7 +32,7 @@ def _word_blocks(texts: list[bytes]):
     """Of each block of texts: the first one, words per text and the words' hashes."""
     for first, data, lengths in blocks(texts):
         start, end, counts = find_words(data, lengths, NOT_SPACE)
-        yield first, counts, span_hashes(BYTE_HASHES[data], start, end)
+        yield first, counts, word_hashes(data, start, end)
 
 
 def _labels(tokens, start, end) -> list[pa.Array]:

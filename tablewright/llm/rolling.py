@@ -94,7 +94,8 @@ ALPHANUMERIC = np.zeros(256, dtype=bool)
 ALPHANUMERIC[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 BYTES = np.arange(256, dtype=np.uint8)
 LOWER = BYTES + np.where((BYTES >= 65) & (BYTES <= 90), 32, 0).astype(np.uint8)
-BYTE_HASHES = mix(BYTES, 7)
+# What remains of eight bytes where a word has only 0 to 8 of them left.
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
 
 
 def blocks(texts: list[bytes], limit: int = 1 << 18):
@@ -130,12 +131,32 @@ def find_words(data: np.ndarray, lengths: np.ndarray,
     return starts, np.flatnonzero(closes) + 1, counts
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word data[start:end] of a byte array; words aren't empty.
+
+    Eight bytes at a time are scrambled together with their place in the word. A sum
+    of powers would do for short runs, but gives some long words of two letters the
+    same hash whatever its base is.
+    """
+    if not len(starts):
+        return np.empty(0, dtype=np.uint64)
+    groups = (ends - starts + 7) // 8
+    first = np.cumsum(groups) - groups
+    place = np.arange(groups.sum()) - np.repeat(first, groups)
+    at = np.repeat(starts, groups) + 8 * place
+    padded = np.concatenate([data, np.zeros(8, dtype=np.uint8)])
+    eights = np.ndarray(len(data) + 1, dtype="<u8", buffer=padded, strides=(1,))[at]
+    eights &= _FIRST_BYTES[np.minimum(np.repeat(ends, groups) - at, 8)]
+    scrambled = mix(mix(eights, 7) + place.astype(np.uint64))
+    return mix(np.add.reduceat(scrambled, first) + (ends - starts).astype(np.uint64), 1)
+
+
 def word_runs(data: np.ndarray, lengths: np.ndarray, words: int,
               letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all runs of lower-cased words in a block's texts, the runs that
     each text has, and its words."""
     start, end, counts = find_words(data, lengths, letters)
-    tokens = span_hashes(BYTE_HASHES[LOWER[data]], start, end)
+    tokens = word_hashes(LOWER[data], start, end)
     runs = np.maximum(counts - words + 1, 0)
     shift = np.cumsum(counts) - counts - np.cumsum(runs) + runs
     begin = np.repeat(shift, runs) + np.arange(runs.sum())

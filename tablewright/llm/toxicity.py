@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.rolling import ALPHANUMERIC, BYTE_HASHES, LOWER, blocks, find_words, span_hashes
+from tablewright.llm.rolling import ALPHANUMERIC, LOWER, blocks, find_words, word_hashes
 from tablewright.llm.statistics import bounded_sample, fold, learning_labels
 from tablewright.session import cut_lineage
 
@@ -35,10 +35,10 @@ INPUTS = ("per_word", "first", "second", "size")
 def _words(texts: list[bytes]):
     """Of each block: its first text, words per text, hashes of words and beginnings."""
     for first, data, lengths in blocks(texts):
-        tokens = BYTE_HASHES[LOWER[data]]
+        letters = LOWER[data]
         start, end, counts = find_words(data, lengths, ALPHANUMERIC)
-        yield (first, counts, span_hashes(tokens, start, end).view(np.int64),
-               span_hashes(tokens, start, np.minimum(end, start + BEGINNING)).view(np.int64))
+        yield (first, counts, word_hashes(letters, start, end).view(np.int64),
+               word_hashes(letters, start, np.minimum(end, start + BEGINNING)).view(np.int64))
 
 
 def count_words(docs: DataFrame) -> DataFrame:

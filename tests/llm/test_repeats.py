@@ -204,3 +204,16 @@ def test_benchmark_passages(spark):
     assert max(m["words"] for r in got.values() for m in r["matches"] if m["item"] == "1") == 22
     clean = {r["doc_id"] for r in remove_contaminated(docs, benchmark).collect()}
     assert clean == {i for i, w in want.items() if not w[1]}
+
+
+def test_long_words_of_two_letters_differ(spark):
+    # Made-up words: sums of powers modulo 2**64 are equal for these two, whatever the base.
+    one, other = "a", "b"
+    for _ in range(12):
+        one, other = one + other, other + one
+    rows = [(1, " ".join([one] * 60), 0), (2, " ".join([other] * 60), 0)]
+    docs = documents(spark, rows)
+    assert {r["component_id"] for r in group_near_duplicates(docs).collect()} == {1, 2}
+    assert {r["kept"] for r in remove_repeated_passages(docs).collect()} == {t for _, t, _ in rows}
+    items = spark.createDataFrame([("x", rows[0][1])], "item_id string, text string")
+    assert {r["doc_id"]: r["n_hit"] for r in find_benchmark_passages(docs, items).collect()} == {1: 60, 2: 0}
