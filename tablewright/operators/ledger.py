@@ -238,8 +238,7 @@ def apply_requests(accounts: DataFrame, requests: DataFrame, kinds: Sequence[str
     judged, legs = cut_lineage(judged, "ledger_requests"), cut_lineage(legs, "ledger_legs")
     bounded = cut_lineage(_settle_by_bounds(legs), "ledger_bounds")
     path = work_path(spark, "ledger_verdicts")
-    settled = bounded.where(F.col("ok").isNotNull()).select("seq", "ok")
-    settled.write.parquet(path)
+    settled = verdicts = bounded.where(F.col("ok").isNotNull()).select("seq", "ok")
     left, rounds = bounded.drop("ok"), 1
     while (n_open := (left := cut_lineage(_still_open(left, settled), "ledger_open")).count()):
         if n_open <= serial_legs:
@@ -249,12 +248,13 @@ def apply_requests(accounts: DataFrame, requests: DataFrame, kinds: Sequence[str
             buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                           -(-n_open // legs_per_bucket))
             found = _settle_by_blocks(left, buckets)
-        settled = cut_lineage(found, "ledger_round")
-        settled.write.mode("append").parquet(path)
+        found.write.parquet(f"{path}/round={rounds}")
+        settled = spark.read.schema(VERDICT).parquet(f"{path}/round={rounds}")
         rounds += 1
         if n_open <= serial_legs:
             break
-    verdicts = spark.read.schema(VERDICT).parquet(path)
+    if rounds > 1:
+        verdicts = verdicts.unionByName(spark.read.schema(VERDICT).parquet(path).select("seq", "ok"))
     ok = F.coalesce(F.col("ok"), F.col("kind_code") == DEPOSIT)
     told = legs.join(verdicts, "seq", "left").withColumn("ok", ok)
     before = (F.col("b0") + F.col("moved")).cast(MONEY)
