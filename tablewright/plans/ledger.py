@@ -86,7 +86,7 @@ def ledger_notifications(spark: SparkSession, tables_dir: str, out_dir: str | No
     Appends what ``out_dir`` lacks, and returns all messages; nothing is sent."""
     run = run or run_ledger(spark, tables_dir)
     log = ledger_audit_log(spark, tables_dir, logs_dir, run)
-    messages = engine.notification_messages(log.join(run.requests.select("seq", "ts"), "seq"))
+    messages = engine.notification_messages(log.join(run.received.select("seq", "ts"), "seq"))
     return append_new(spark, messages, out_dir or work_path(spark, "notification_emails"),
                       ["id"], ["id"])
 
@@ -158,8 +158,8 @@ def monthly_account_statements(spark: SparkSession, tables_dir: str, run: engine
     run = run or run_ledger(spark, tables_dir)
     moved, zero = engine.signed_amount(), F.lit(0)
     month = F.trunc(dates.utc_wall(F.col("ts")), "month")
-    months = (run.legs.where("ok").select("seq", F.col("account").alias("account_id"), moved.alias("moved"))
-              .join(run.requests.select("seq", month.alias("month")), "seq")
+    months = (run.verdicts.where("ok").select("seq", F.col("account").alias("account_id"), moved.alias("moved"))
+              .join(run.received.select("seq", month.alias("month")), "seq")
               .groupBy("account_id", "month").agg(
                   F.count("*").alias("changes"),
                   F.sum(F.greatest("moved", zero)).alias("money_in"), F.sum(F.greatest(-F.col("moved"), zero)).alias("money_out")))

@@ -69,7 +69,7 @@ def _settle(accounts: DataFrame, out_dir: str):
         settled = run.legs.where(F.col("role") == DECISION).select(
             "seq", F.col("account").alias("account_id"), F.col("before").alias("old_sum"),
             F.col("after").alias("new_sum"), F.col("ok").alias("accepted"))
-        (settled.join(run.requests.select("seq", "ts"), "seq")
+        (settled.join(run.received.select("seq", "ts"), "seq")
          .select("seq", "account_id", "old_sum", "new_sum", "ts", "accepted")
          .write.mode("overwrite").parquet(f"{out_dir}/changes/batch_id={batch_id}"))
     return settle

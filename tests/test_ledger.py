@@ -137,6 +137,23 @@ def test_only_open_legs_go_on(spark, sf01):
     assert 0 < left.count() < legs.count() / 2
 
 
+def test_long_chains_through_a_busy_account_take_few_rounds(spark):
+    # Invented transfers: account 1 is always nearly empty and pays on what it is paid,
+    # so that each verdict hangs on the one before.
+    accounts = {1: D(0), **{i: D(4) for i in range(2, 62)}}
+    rows = []
+    for i in range(2, 61):
+        rows += [(2 * i, "transfer", i, 1, D(2 + i % 3)), (2 * i + 1, "transfer", 1, i + 1, D(1))]
+    balances, verdicts, _ = apply_serially(accounts, rows)
+    acc = spark.createDataFrame(list(accounts.items()), "id bigint, balance decimal(19,4)")
+    run = engine.apply_requests(acc, spark.createDataFrame(
+        rows, "seq bigint, kind string, account_id bigint, to_account_id bigint, amount decimal(19,4)"),
+        serial_legs=20)
+    assert {r.seq: r.accepted for r in run.requests.collect()} == verdicts
+    assert {r.account_id: r.balance for r in engine.final_balances(acc, run).collect()} == balances
+    assert run.rounds <= 5
+
+
 def test_no_valid_requests_leaves_balances(spark):
     # Invented accounts; every request is refused before any balance is read.
     accounts = spark.createDataFrame([(1, 1, D("5.0000")), (2, 1, None)],
