@@ -1,8 +1,8 @@
 """Quality rules: two fixed limits, then an isolation forest on the statistics.
 
 Random splits separate unusual documents from the others in few steps. The
-forest's trees each see a few dozen documents; labelled documents set how
-short a path may be before a document is rejected.
+forest's trees each see a few dozen documents; all documents labelled as good
+set how short a path may be before a document is rejected.
 """
 
 from __future__ import annotations
@@ -21,9 +21,10 @@ TREES, TREE_ROWS = 200, 64
 # Rates that ordinary documents share whatever their length: characters, symbols
 # and exclamation marks per word. Few rows per tree keep groups of junk rare in it.
 INPUTS = [1, 2, 7]
-CALIBRATION_ROWS = 20_000
 # Share of documents labelled as good that the forest may reject.
 GOOD_REJECTED = 0.002
+# Ranks are exact up to this many documents, and off by one in as many above it.
+RANKS = 1_000_000
 
 
 def base_failed(rows):
@@ -80,10 +81,29 @@ def _anomaly_rule(stats: DataFrame, labels: DataFrame) -> tuple[Forest | None, f
     if not len(sample):
         return None, 2.0
     forest = fit_isolation_forest(ratios(sample)[:, INPUTS])
-    known = bounded_sample(passed.join(learning_labels(labels, "quality"), "doc_id"),
-                           CALIBRATION_ROWS)
-    good = _anomaly(forest, known[known["label"] == 1])
-    return forest, float(np.quantile(good, 1 - GOOD_REJECTED)) if len(good) else 2.0
+    good = learning_labels(labels, "quality").where("label = 1").select("doc_id")
+    known = passed.join(good, "doc_id")
+    count = known.count()
+    if not count:
+        return forest, 2.0
+    # The limit lies between the anomalies of two neighbouring ranks.
+    place, part = divmod((count - 1) * (1 - GOOD_REJECTED), 1)
+    ranks = [(place + 0.5) / count, min(1.0, (place + 1.5) / count)]
+    low, high = _with_anomaly(known, forest).agg(
+        F.percentile_approx("anomaly", ranks, RANKS)).first()[0]
+    return forest, low + part * (high - low)
+
+
+def _with_anomaly(stats: DataFrame, forest: Forest | None) -> DataFrame:
+    """``stats`` with the ``anomaly`` of each row; 0 without a forest."""
+    def score(batches):
+        for batch in batches:
+            anomaly = _anomaly(forest, batch.to_pandas()) if forest else np.zeros(len(batch))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(anomaly)],
+                                             [*batch.schema.names, "anomaly"])
+
+    return stats.mapInArrow(score, "doc_id long, " + ", ".join(f"{f} long" for f in FIELDS)
+                            + ", anomaly double")
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -97,14 +117,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     stats = cut_lineage(with_statistics(docs), "statistics")
     forest, limit = _anomaly_rule(stats, labels)
 
-    def score(batches):
-        for batch in batches:
-            anomaly = _anomaly(forest, batch.to_pandas()) if forest else np.zeros(len(batch))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(anomaly)],
-                                             [*batch.schema.names, "anomaly"])
-
-    scored = stats.mapInArrow(score, "doc_id long, " + ", ".join(f"{f} long" for f in FIELDS)
-                               + ", anomaly double")
+    scored = _with_anomaly(stats, forest)
     return (scored.withColumn("base_failed", base_failed(scored))
             .withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= limit)))
 

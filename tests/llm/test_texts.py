@@ -13,7 +13,7 @@ from tablewright.llm import quality_model, quality_rules, toxicity, web_archives
 from tablewright.llm.license_texts import NOTICES
 from tablewright.llm.licenses import find_notices
 from tablewright.llm.pieces import encode_documents, read_model
-from tablewright.llm.statistics import bounded_sample, text_statistics
+from tablewright.llm.statistics import bounded_sample, learning_labels, text_statistics
 from tablewright.session import work_path
 from tests.llm.corpora import ODD_TEXTS, corpus, documents
 
@@ -115,6 +115,20 @@ def test_quality_rules_keep_good_documents(labelled):
     assert kept[1] > 0.98 and kept[0] < 0.3
 
 
+def test_all_good_documents_set_the_limit_of_quality_rules(spark):
+    # Invented statistics of 30,000 documents, all labelled as good.
+    rows = spark.range(30_000).select(F.col("id").alias("doc_id"), *[
+        F.when(F.lit(f) == "n_words", 100).when(F.lit(f) == "n_repeat_words", 0)
+        .otherwise(F.pmod(F.xxhash64("id", F.lit(f)), F.lit(900))).cast("long").alias(f)
+        for f in quality_rules.FIELDS])
+    labels = rows.select("doc_id", F.lit(1).alias("quality"))
+    forest, limit = quality_rules._anomaly_rule(rows, labels)
+    good = rows.join(learning_labels(labels, "quality"), "doc_id").toPandas()
+    assert len(good) > 20_000
+    assert limit == pytest.approx(
+        np.quantile(quality_rules._anomaly(forest, good), 1 - quality_rules.GOOD_REJECTED), abs=1e-12)
+
+
 def test_quality_rules_filter_whole_rows(labelled):
     docs, labels = labelled
     docs = docs.withColumn("n_words", F.lit("clashes"))
