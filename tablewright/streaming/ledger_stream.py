@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators import ids
-from tablewright.operators.ledger import DECISION, apply_requests, notification_messages
+from tablewright.operators.ledger import (DECISION, apply_requests, distinct_requests,
+                                             notification_messages, spread)
 from tablewright.session import path_exists
 from tablewright.sources import tables
 
@@ -41,7 +42,7 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def _newest(changes: DataFrame) -> DataFrame:
     """The last verdict of each request, if it was accepted."""
     columns = [c for c in changes.columns if c != "seq"]
-    newest = changes.groupBy("seq").agg(F.max_by(F.struct(*columns), "batch_id").alias("c"))
+    newest = spread(changes, changes.count(), "seq").groupBy("seq").agg(F.max_by(F.struct(*columns), "batch_id").alias("c"))
     return newest.select("seq", "c.*").where("accepted")
 
 
@@ -51,11 +52,12 @@ def _settle(accounts: DataFrame, out_dir: str):
         spark = batch.sparkSession
         earlier = F.col("batch_id") < batch_id
         known = _read(spark, f"{out_dir}/requests", REQUEST_SCHEMA).where(earlier).drop("batch_id")
-        (batch.distinct().join(known.select("seq"), "seq", "left_anti")
+        (distinct_requests(batch).join(known.select("seq"), "seq", "left_anti")
          .write.mode("overwrite").parquet(f"{out_dir}/requests/batch_id={batch_id}"))
         fresh = spark.read.parquet(f"{out_dir}/requests/batch_id={batch_id}")
 
-        since = fresh.groupBy("account_id").agg(F.min("seq").alias("since"))
+        # Looked up by hash, so that no task sorts the requests of a busy account.
+        since = fresh.groupBy("account_id").agg(F.min("seq").alias("since")).hint("shuffle_hash")
         changes = _newest(_read(spark, f"{out_dir}/changes", CHANGE_SCHEMA).where(earlier))
         before = (changes.join(since, "account_id").where("seq < since")
                   .groupBy("account_id").agg(F.max_by("new_sum", "seq").alias("reached")))
