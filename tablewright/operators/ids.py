@@ -2,11 +2,11 @@
 
 A global ``row_number()`` window without a partition key moves every row into
 one task, and ``monotonically_increasing_id`` leaves gaps. Instead rows are
-range-partitioned on the full (unique) sort key, the partitions are counted,
-and each row's number is its rank inside its partition plus the number of rows
-in all earlier partitions. The per-partition counts form a table with one row
+range-partitioned on the full (unique) sort key and sorted there, the partitions
+are counted, and each row's number is its place in its partition plus the number of
+rows in all earlier partitions. The per-partition counts form a table with one row
 per partition, so its size is bounded by the partition count and it is safe to
-broadcast. The range-partitioned rows are checkpointed first, so the sampled
+broadcast. The sorted rows are checkpointed with their places first, so the sampled
 partition bounds are fixed once and the counts and the numbering always agree,
 also when executors are lost and work is recomputed.
 """
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tablewright.session import cut_lineage
 
 _PART = "_tw_part"
+_PLACE = "_tw_place"
 _OFFSET = "_tw_offset"
 ROWS_PER_PARTITION = 1_000_000
 
@@ -42,15 +43,17 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str, start: int =
         df = cut_lineage(df, "numbering_input")
         num_partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                              -(-df.count() // ROWS_PER_PARTITION))
-    ranged = cut_lineage(df.repartitionByRange(num_partitions, *order)
-                         .withColumn(_PART, F.spark_partition_id()), "numbering_ranges")
+    # Spark's increasing ids count a partition's rows in their lower 33 bits.
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    ranged = cut_lineage(df.repartitionByRange(num_partitions, *order).sortWithinPartitions(*order)
+                         .withColumn(_PART, F.spark_partition_id()).withColumn(_PLACE, place),
+                         "numbering_ranges")
     counts = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFFSET))
-    within = Window.partitionBy(_PART).orderBy(*order)
     numbered = ranged.join(F.broadcast(offsets), _PART).withColumn(
-        name, (F.row_number().over(within) + F.col(_OFFSET) + F.lit(start - 1)).cast("bigint"))
-    return numbered.drop(_PART, _OFFSET)
+        name, (F.col(_PLACE) + F.col(_OFFSET) + F.lit(start)).cast("bigint"))
+    return numbered.drop(_PART, _PLACE, _OFFSET)
 
 
 def next_id(df: DataFrame, id_col: str) -> int:

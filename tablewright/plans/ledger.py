@@ -28,17 +28,19 @@ def run_ledger(spark: SparkSession, tables_dir: str, kinds=engine.KINDS) -> engi
 
 
 def append_new(spark: SparkSession, rows: DataFrame, table_dir: str, keys: list[str],
-               order: list[str], id_col: str | None = None) -> DataFrame:
+               order: list[str], id_col: str | None = None, count: int = 0) -> DataFrame:
     """Append the rows whose ``keys`` the table at ``table_dir`` doesn't hold yet,
     and return the whole table. With ``id_col``, new rows are numbered in ``order``,
-    going on from the largest number in the table."""
+    going on from the largest number in the table. A ``count`` that the rows don't
+    exceed saves writing them once to count them."""
     last = 0
     if path_exists(spark, table_dir):
         held = spark.read.parquet(table_dir)
         rows = rows.join(held.select(*keys), keys, "left_anti")
         last = held.agg(F.max(id_col)).first()[0] or 0 if id_col else 0
     if id_col:
-        rows = ids.number_rows(rows, [F.col(c).asc() for c in order], id_col)
+        rows = ids.number_rows(rows, [F.col(c).asc() for c in order], id_col,
+                               num_partitions=-(-count // ids.ROWS_PER_PARTITION) or None)
         rows = rows.withColumn(id_col, F.col(id_col) + F.lit(last))
     rows.write.mode("append").parquet(table_dir)
     return spark.read.parquet(table_dir)
@@ -75,7 +77,7 @@ def ledger_audit_log(spark: SparkSession, tables_dir: str, logs_dir: str | None
     returns the whole log."""
     run = run or run_ledger(spark, tables_dir)
     log = append_new(spark, engine.accepted_legs(run), logs_dir or work_path(spark, "logs"),
-                     ["seq", "account_id"], ["seq", "role"], "log_id")
+                     ["seq", "account_id"], ["seq", "role"], "log_id", run.verdicts.count())
     return log.select("log_id", "seq", "account_id", "old_sum", "new_sum")
 
 
