@@ -154,6 +154,19 @@ def test_long_chains_through_a_busy_account_take_few_rounds(spark):
     assert run.rounds <= 5
 
 
+def test_chain_longer_than_a_slice_takes_few_rounds(spark):
+    # Invented transfers: each account can pay on only once the one before it has paid.
+    accounts = {1: D(2), **{i: D(1) for i in range(2, 20)}}
+    rows = [(i, "transfer", i, i + 1, D(1)) for i in range(1, 19)]
+    balances, _, _ = apply_serially(accounts, rows)
+    acc = spark.createDataFrame(list(accounts.items()), "id bigint, balance decimal(19,4)")
+    run = engine.apply_requests(acc, spark.createDataFrame(
+        rows, "seq bigint, kind string, account_id bigint, to_account_id bigint, amount decimal(19,4)"),
+        serial_legs=10)
+    assert run.rounds <= 5
+    assert {r.account_id: r.balance for r in engine.final_balances(acc, run).collect()} == balances
+
+
 def test_no_valid_requests_leaves_balances(spark):
     # Invented accounts; every request is refused before any balance is read.
     accounts = spark.createDataFrame([(1, 1, D("5.0000")), (2, 1, None)],
