@@ -1,8 +1,9 @@
 """Quality rules: two fixed limits, then an isolation forest on the statistics.
 
 Random splits separate unusual documents from the others in few steps. The
-forest's trees each see a few dozen documents; all documents labelled as good
-set how short a path may be before a document is rejected.
+forest's trees split where a few dozen documents each lead them. All documents then
+count: how many reach a leaf gives its path length, and those labelled as good set
+how short a path may be before a document is rejected.
 """
 
 from __future__ import annotations
@@ -73,14 +74,39 @@ def _anomaly(forest: Forest, table) -> np.ndarray:
     return 2.0 ** (-mean / float(_expected_path(TREE_ROWS)))
 
 
+def weigh_leaves(forest: Forest, stats: DataFrame) -> None:
+    """Set the path length of each leaf from the share of all documents that reach it."""
+    def count_leaves(batches):
+        counts = np.zeros(len(forest.left), dtype=np.int64)
+        for batch in batches:
+            for leaf in forest.leaves(ratios(batch.to_pandas())[:, INPUTS]):
+                counts += np.bincount(leaf, minlength=len(counts))
+        nodes = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(counts[nodes])], ["node", "documents"])
+
+    # One row for each leaf of the forest, however many documents there are.
+    found = (stats.mapInArrow(count_leaves, "node long, documents long")
+             .groupBy("node").agg(F.sum("documents").alias("documents")).toPandas())
+    documents, depth = np.zeros(len(forest.left)), np.zeros(len(forest.left))
+    documents[found["node"]] = found["documents"]
+    for node, left in enumerate(forest.left):
+        if left != node:
+            depth[left:left + 2] = depth[node] + 1
+    # Out of TREE_ROWS documents, so many reach the leaf on average.
+    expected = np.maximum(1, TREE_ROWS * documents * len(forest.roots) / documents.sum())
+    whole, part = np.floor(expected), expected % 1
+    forest.value = list(depth + (1 - part) * _expected_path(whole) + part * _expected_path(whole + 1))
+
+
 def _anomaly_rule(stats: DataFrame, labels: DataFrame) -> tuple[Forest | None, float]:
     """The forest of a corpus, and the anomaly above which it rejects a document."""
     passed = stats.where(~base_failed(stats))
-    # The forest samples documents by design: a tree needs no more than a few dozen.
+    # An isolation forest draws few documents for each tree's splits; all of them weigh its leaves.
     sample = bounded_sample(passed, TREES * TREE_ROWS)
     if not len(sample):
         return None, 2.0
     forest = fit_isolation_forest(ratios(sample)[:, INPUTS])
+    weigh_leaves(forest, passed)
     good = learning_labels(labels, "quality").where("label = 1").select("doc_id")
     known = passed.join(good, "doc_id")
     count = known.count()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 
@@ -33,12 +35,17 @@ class Forest:
 
     def predict(self, rows: np.ndarray) -> np.ndarray:
         """Sum of the leaf values that each row reaches over all trees."""
-        feature, left = np.array(self.feature), np.array(self.left)
-        threshold, value = np.array(self.threshold), np.array(self.value)
-        total, at = np.zeros(len(rows)), np.arange(len(rows))
+        value, total = np.array(self.value), np.zeros(len(rows))
+        for leaf in self.leaves(rows):
+            total += value[leaf]
+        return total
+
+    def leaves(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """Tree by tree, the leaf that each row reaches."""
+        feature, left, threshold = np.array(self.feature), np.array(self.left), np.array(self.threshold)
+        at = np.arange(len(rows))
         for root in self.roots:
             node = np.full(len(rows), root)
             for _ in range(self.depth):
                 node = left[node] + (rows[at, feature[node]] > threshold[node])
-            total += value[node]
-        return total
+            yield node

@@ -129,6 +129,27 @@ def test_all_good_documents_set_the_limit_of_quality_rules(spark):
         np.quantile(quality_rules._anomaly(forest, good), 1 - quality_rules.GOOD_REJECTED), abs=1e-12)
 
 
+def test_all_documents_weigh_the_leaves_of_the_forest(spark):
+    # Made-up statistics: more documents than the trees' splits are drawn from.
+    rows = spark.range(30_000).select(F.col("id").alias("doc_id"), *[
+        (F.lit(100) if f == "n_words" else F.lit(0) if f == "n_repeat_words" else F.pmod(F.xxhash64("id", F.lit(f)), F.lit(50))
+         ).cast("long").alias(f) for f in quality_rules.FIELDS])
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    forest, _ = quality_rules._anomaly_rule(rows, labels)
+    reached = next(forest.leaves(quality_rules.ratios(rows.toPandas())[:, quality_rules.INPUTS]))
+    leaves, counts = np.unique(reached, return_counts=True)
+    lengths = np.array(forest.value)[leaves]
+    assert len(leaves) > 10
+    for leaf, length, count in zip(leaves, lengths, counts):
+        depth, node = 0, leaf
+        while node != forest.roots[0]:
+            node = next(i for i, left in enumerate(forest.left) if left != i and node in (left, left + 1))
+            depth += 1
+        few = max(1, 64 * count / 30_000)
+        low, high = (float(quality_rules._expected_path(n)) for n in (few // 1, few // 1 + 1))
+        assert length == pytest.approx(depth + low + few % 1 * (high - low))
+
+
 def test_quality_rules_filter_whole_rows(labelled):
     docs, labels = labelled
     docs = docs.withColumn("n_words", F.lit("clashes"))
