@@ -21,10 +21,11 @@ from tablewright.session import path_exists, work_path
 from tablewright.sources import tables
 
 
-def run_ledger(spark: SparkSession, tables_dir: str, kinds=engine.KINDS) -> engine.LedgerRun:
-    """Apply the requests on file. Reports take the run as ``run`` to share it."""
+def run_ledger(spark: SparkSession, tables_dir: str, kinds=engine.KINDS, carried=("ts",)) -> engine.LedgerRun:
+    """Apply the requests on file. Reports take the run as ``run`` to share it; messages
+    and statements need the requests' times."""
     return engine.apply_requests(tables.load(spark, tables_dir, "accounts"),
-                                 tables.load(spark, tables_dir, "account_requests"), kinds)
+                                 tables.load(spark, tables_dir, "account_requests"), kinds, carried=carried)
 
 
 def append_new(spark: SparkSession, rows: DataFrame, table_dir: str, keys: list[str],
@@ -42,7 +43,8 @@ def append_new(spark: SparkSession, rows: DataFrame, table_dir: str, keys: list[
         rows = ids.number_rows(rows, [F.col(c).asc() for c in order], id_col,
                                num_partitions=-(-count // ids.ROWS_PER_PARTITION) or None)
         rows = rows.withColumn(id_col, F.col(id_col) + F.lit(last))
-    rows.write.mode("append").parquet(table_dir)
+    # Messages are long and alike: they take half the space of Spark's usual compression.
+    rows.write.mode("append").option("compression", "zstd").parquet(table_dir)
     return spark.read.parquet(table_dir)
 
 
@@ -70,14 +72,18 @@ def ledger_request_verdicts(spark: SparkSession, tables_dir: str, out_dir: str |
     return tables.write(verdicts, out_dir or work_path(spark, "verdicts"))
 
 
+def _append_log(spark: SparkSession, logs_dir: str | None, run: engine.LedgerRun) -> DataFrame:
+    """Append what the log lacks; returns all of it, with the requests' times."""
+    return append_new(spark, engine.accepted_legs(run), logs_dir or work_path(spark, "logs"),
+                      ["seq", "account_id"], ["seq", "role"], "log_id", run.size)
+
+
 def ledger_audit_log(spark: SparkSession, tables_dir: str, logs_dir: str | None = None,
                      run: engine.LedgerRun | None = None) -> DataFrame:
     """One audit row per accepted balance change, numbered 1, 2, 3 ... by seq with a
     transfer's source before its destination. Appends what ``logs_dir`` lacks, and
     returns the whole log."""
-    run = run or run_ledger(spark, tables_dir)
-    log = append_new(spark, engine.accepted_legs(run), logs_dir or work_path(spark, "logs"),
-                     ["seq", "account_id"], ["seq", "role"], "log_id", run.verdicts.count())
+    log = _append_log(spark, logs_dir, run or run_ledger(spark, tables_dir))
     return log.select("log_id", "seq", "account_id", "old_sum", "new_sum")
 
 
@@ -86,11 +92,9 @@ def ledger_notifications(spark: SparkSession, tables_dir: str, out_dir: str | No
                          ) -> DataFrame:
     """The message for each row of the audit log, stamped with its request's time.
     Appends what ``out_dir`` lacks, and returns all messages; nothing is sent."""
-    run = run or run_ledger(spark, tables_dir)
-    log = ledger_audit_log(spark, tables_dir, logs_dir, run)
-    messages = engine.notification_messages(log.join(run.received.select("seq", "ts"), "seq"))
-    return append_new(spark, messages, out_dir or work_path(spark, "notification_emails"),
-                      ["id"], ["id"])
+    log = _append_log(spark, logs_dir, run or run_ledger(spark, tables_dir))
+    return append_new(spark, engine.notification_messages(log),
+                      out_dir or work_path(spark, "notification_emails"), ["id"], ["id"])
 
 
 def ledger_deposits(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -179,3 +179,10 @@ def test_no_valid_requests_leaves_balances(spark):
     assert {r.account_id: r.balance for r in engine.final_balances(accounts, run).collect()} == \
         {1: D("5.0000"), 2: None}
     assert engine.accepted_legs(run).count() == 0
+
+
+def test_log_holds_the_times_that_messages_name(spark, sf001, scratch):
+    logs = os.path.join(scratch, "logs-with-times")
+    messages = ledger.ledger_notifications(spark, sf001, logs_dir=logs)
+    log = spark.read.parquet(logs)
+    assert log.where("ts is null").isEmpty() and log.count() == messages.count() > 0
