@@ -53,7 +53,7 @@ def ledger_apply_requests(spark: SparkSession, tables_dir: str, out_dir: str | N
     """Apply all requests in arrival order and write the next accounts table;
     returns every account's final balance."""
     accounts = tables.load(spark, tables_dir, "accounts")
-    run = run or run_ledger(spark, tables_dir)
+    run = run or run_ledger(spark, tables_dir, carried=())
     final = engine.final_balances(accounts, run)
     next_accounts = accounts.join(final.withColumnRenamed("account_id", "id")
                                   .withColumnRenamed("balance", "_final"), "id", "left")
@@ -67,7 +67,7 @@ def ledger_request_verdicts(spark: SparkSession, tables_dir: str, out_dir: str |
                             run: engine.LedgerRun | None = None) -> DataFrame:
     """Whether each distinct request was accepted when applied in order,
     written as a table."""
-    run = run or run_ledger(spark, tables_dir)
+    run = run or run_ledger(spark, tables_dir, carried=())
     verdicts = run.requests.select("seq", "kind", "accepted")
     return tables.write(verdicts, out_dir or work_path(spark, "verdicts"))
 

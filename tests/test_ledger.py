@@ -4,6 +4,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.operators import ledger as engine
 from tablewright.plans import ledger
@@ -186,3 +187,12 @@ def test_log_holds_the_times_that_messages_name(spark, sf001, scratch):
     messages = ledger.ledger_notifications(spark, sf001, logs_dir=logs)
     log = spark.read.parquet(logs)
     assert log.where("ts is null").isEmpty() and log.count() == messages.count() > 0
+
+
+@pytest.mark.parametrize("kinds", [engine.KINDS, ("withdraw",)])
+def test_requests_are_written_once(spark, sf001, monkeypatch, kinds):
+    written, write = [], engine.cut_lineage
+    monkeypatch.setattr(engine, "cut_lineage", lambda rows, name: written.append(write(rows, name)) or written[-1])
+    ledger.run_ledger(spark, sf001, kinds)
+    asked = tables.load(spark, sf001, "account_requests").where(F.col("kind").isin(*kinds)).distinct().count()
+    assert sum(table.count() > 0.9 * asked for table in written) == 1
