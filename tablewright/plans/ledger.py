@@ -164,8 +164,7 @@ def monthly_account_statements(spark: SparkSession, tables_dir: str, run: engine
     run = run or run_ledger(spark, tables_dir)
     moved, zero = engine.signed_amount(), F.lit(0)
     month = F.trunc(dates.utc_wall(F.col("ts")), "month")
-    months = (run.verdicts.where("ok").select("seq", F.col("account").alias("account_id"), moved.alias("moved"))
-              .join(run.received.select("seq", month.alias("month")), "seq")
+    months = (run.verdicts.where("ok").select(F.col("account").alias("account_id"), month.alias("month"), moved.alias("moved"))
               .groupBy("account_id", "month").agg(
                   F.count("*").alias("changes"),
                   F.sum(F.greatest("moved", zero)).alias("money_in"), F.sum(F.greatest(-F.col("moved"), zero)).alias("money_out")))

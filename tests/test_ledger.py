@@ -196,3 +196,8 @@ def test_requests_are_written_once(spark, sf001, monkeypatch, kinds):
     ledger.run_ledger(spark, sf001, kinds)
     asked = tables.load(spark, sf001, "account_requests").where(F.col("kind").isin(*kinds)).distinct().count()
     assert sum(table.count() > 0.9 * asked for table in written) == 1
+
+
+def test_statements_take_months_from_the_legs(spark, sf001):
+    files = ledger.monthly_account_statements(spark, sf001).inputFiles()
+    assert files and not any("requests" in file for file in files)
