@@ -124,7 +124,7 @@ def ledger_withdrawals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply only withdrawals, in arrival order per account; a refused request
     does not stop later smaller ones."""
     return engine.final_balances(tables.load(spark, tables_dir, "accounts"),
-                                 run_ledger(spark, tables_dir, ("withdraw",)))
+                                 run_ledger(spark, tables_dir, ("withdraw",), ()))
 
 
 LEDGER_WITHDRAWALS_SQL = """
@@ -149,7 +149,7 @@ FROM accounts a LEFT JOIN (SELECT account_id, arg_max(bal, rn) AS bal FROM run G
 def ledger_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply only transfers in arrival order, both legs or neither."""
     return engine.final_balances(tables.load(spark, tables_dir, "accounts"),
-                                 run_ledger(spark, tables_dir, ("transfer",)))
+                                 run_ledger(spark, tables_dir, ("transfer",), ()))
 
 
 def monthly_account_statements(spark: SparkSession, tables_dir: str, run: engine.LedgerRun | None = None
