@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators import ids
-from tablewright.operators.ledger import (DECISION, apply_requests, distinct_requests,
-                                             notification_messages, spread)
-from tablewright.session import path_exists
+from tablewright.operators.ledger import (apply_requests, distinct_requests, notification_messages,
+                                         spread)
+from tablewright.session import cut_lineage, path_exists
 from tablewright.sources import tables
 
 KINDS = ("deposit", "withdraw")
@@ -61,18 +61,15 @@ def _settle(accounts: DataFrame, out_dir: str):
         changes = _newest(_read(spark, f"{out_dir}/changes", CHANGE_SCHEMA).where(earlier))
         before = (changes.join(since, "account_id").where("seq < since")
                   .groupBy("account_id").agg(F.max_by("new_sum", "seq").alias("reached")))
-        opening = (accounts.join(since, accounts["id"] == since["account_id"])
-                   .join(before, "account_id", "left")
-                   .select("id", F.coalesce("reached", "balance").alias("balance")))
-        again = (known.unionByName(fresh.select(*known.columns)).join(since, "account_id")
-                 .where("seq >= since").drop("since")
-                 .withColumn("to_account_id", F.lit(None).cast("long")))
-        run = apply_requests(opening, again, KINDS)
-        settled = run.legs.where(F.col("role") == DECISION).select(
-            "seq", F.col("account").alias("account_id"), F.col("before").alias("old_sum"),
-            F.col("after").alias("new_sum"), F.col("ok").alias("accepted"))
-        (settled.join(run.received.select("seq", "ts"), "seq")
-         .select("seq", "account_id", "old_sum", "new_sum", "ts", "accepted")
+        opening = cut_lineage(accounts.join(since, accounts["id"] == since["account_id"])
+                              .join(before, "account_id", "left")
+                              .select("id", F.coalesce("reached", "balance").alias("balance")), "stream_accounts")
+        later = cut_lineage(known.join(since, "account_id").where("seq >= since").drop("since"), "stream_requests")
+        again = later.unionByName(fresh.select(*known.columns)).withColumn(
+            "to_account_id", F.lit(None).cast("long"))
+        run = apply_requests(opening, again, KINDS, carried=("ts",))
+        (run.legs.select("seq", F.col("account").alias("account_id"), F.col("before").alias("old_sum"),
+                         F.col("after").alias("new_sum"), "ts", F.col("ok").alias("accepted"))
          .write.mode("overwrite").parquet(f"{out_dir}/changes/batch_id={batch_id}"))
     return settle
 
