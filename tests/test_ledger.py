@@ -201,3 +201,8 @@ def test_requests_are_written_once(spark, sf001, monkeypatch, kinds):
 def test_statements_take_months_from_the_legs(spark, sf001):
     files = ledger.monthly_account_statements(spark, sf001).inputFiles()
     assert files and not any("requests" in file for file in files)
+
+
+def test_tasks_get_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(engine, "ROWS_PER_TASK", 100)
+    assert engine.spread(spark.range(500), 500, "id").rdd.getNumPartitions() == 5
