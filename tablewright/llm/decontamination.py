@@ -26,13 +26,14 @@ _RESULT = ("doc_id long, n_words long, n_hit long, items array<string>, "
 _MATCHES = pa.list_(pa.struct([("item", pa.string()), ("start", pa.int32()), ("words", pa.int32())]))
 
 
-def _hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    hashes, counts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+def _hash_words(texts: list[bytes], name=lambda hashes: hashes) -> tuple[np.ndarray, np.ndarray]:
+    """What ``name`` makes of the hashes of all words, block by block, and the words of each text."""
+    names, counts = [name(np.empty(0, np.uint64))], [np.empty(0, np.int64)]
     for _, data, lengths in blocks(texts):
         start, end, count = find_words(data, lengths, ALPHANUMERIC)
-        hashes.append(word_hashes(LOWER[data], start, end))
+        names.append(name(word_hashes(LOWER[data], start, end)))
         counts.append(count)
-    return np.concatenate(hashes), np.concatenate(counts)
+    return np.concatenate(names), np.concatenate(counts)
 
 
 class TestItems:
@@ -56,9 +57,9 @@ class TestItems:
     def number(self, hashes: np.ndarray) -> np.ndarray:
         """Numbers of training words; 1 for those that no item has."""
         if not len(self.vocabulary):
-            return np.ones(len(hashes), dtype=np.int64)
+            return np.ones(len(hashes), dtype=np.int32)
         at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
-        return np.where(self.vocabulary[at] == hashes, at + 2, 1)
+        return np.where(self.vocabulary[at] == hashes, at + 2, 1).astype(np.int32)
 
 
 def _bound(text, array, low, high, depth, wanted, after: bool) -> np.ndarray:
@@ -125,16 +126,15 @@ def _passage_finder(benchmark: DataFrame, window: int):
 
     def find(batch: pa.RecordBatch) -> pa.RecordBatch:
         tests = shared.value
-        hashes, counts = _hash_words([t or b"" for t in batch["text"].to_pylist()])
-        hit, found = np.zeros(len(hashes), dtype=np.int64), [[] for _ in counts]
-        if len(hashes) and len(tests.suffix):
-            text, place = _shard(tests.number(hashes), counts, tests.shortest)
+        words, counts = _hash_words([t or b"" for t in batch["text"].to_pylist()], tests.number)
+        # Before each word, the passages that begin there less those that end.
+        edge, found = np.zeros(len(words) + 1, dtype=np.int32), [[] for _ in counts]
+        if len(words) and len(tests.suffix):
+            text, place = _shard(words, counts, tests.shortest)
             suffix, at = search(tests, text)
             first, size = place[at], tests.depth[suffix]
-            edge = np.zeros(len(hashes) + 1, dtype=np.int64)
             np.add.at(edge, first, 1)
             np.add.at(edge, first + size, -1)
-            hit = (np.cumsum(edge)[:-1] > 0).astype(np.int64)
             # Windows in a row, of an item and in the text, are one longer match.
             item, shift = tests.item[suffix], first - tests.place[suffix]
             order = np.lexsort((first, shift, item))
@@ -148,10 +148,11 @@ def _passage_finder(benchmark: DataFrame, window: int):
                 row = int(np.searchsorted(ends, a, side="right"))
                 found[row].append({"item": tests.names[i], "words": b - a,
                                    "start": a - int(ends[row] - counts[row])})
-        sums = np.r_[0, np.cumsum(hit)]
+        hit = np.flatnonzero(np.cumsum(edge, out=edge) > 0)
         ends = np.cumsum(counts)
+        n_hit = np.searchsorted(hit, ends) - np.searchsorted(hit, ends - counts)
         return pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(counts), pa.array(sums[ends] - sums[ends - counts]),
+            [batch["doc_id"], pa.array(counts), pa.array(n_hit),
              pa.array([sorted({m["item"] for m in f}) for f in found], pa.list_(pa.string())),
              pa.array(found, _MATCHES)], ["doc_id", "n_words", "n_hit", "items", "matches"])
 

@@ -5,13 +5,15 @@ pairs that form a piece. Taking the best-scored pair merges it and adds the
 pairs that the new piece forms with its neighbours, until the agenda is empty.
 
 No piece holds a space after another character, so words can be encoded apart:
-each Arrow batch encodes its different words together, one agenda per row of an
-array, and compares them with what the sentencepiece library says.
+each block of texts encodes its different words once, one agenda per row of an
+array, and compares them with what the sentencepiece library says. Working arrays
+only ever cover a small part of a block's texts or words.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain
@@ -23,13 +25,15 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.rolling import blocks
-
 SPACE = "▁"
 NEVER = np.int32(2**31 - 1)
 # Longer words get an agenda of their own; arrays of agendas are padded.
 ROW_CHARACTERS = 64
+# Texts that share their different words, texts whose ids are put together at once,
+# and words that are encoded at once.
 BLOCK_BYTES = 16 << 20
+PART_BYTES = 1 << 20
+PART_WORDS = 1 << 14
 
 
 class PieceTable:
@@ -208,23 +212,39 @@ class PieceTable:
                                       [None, pa.py_buffer(offsets), pa.py_buffer(data)])
         return words, np.diff(np.searchsorted(begins, np.r_[0, np.cumsum(lengths)]))
 
-    def encode(self, texts: list[bytes], end_id: int | None = None) -> pa.ListArray:
-        """Ids of each text, with the end id last if one is given."""
-        words, per_text = self.split(texts)
-        coded = words.dictionary_encode()
-        ids, counts = self.encode_words(coded.dictionary)
-        ids, counts = self.check_words(coded.dictionary, ids, counts)
-        which = coded.indices.to_numpy()
-        begins, sizes = (np.cumsum(counts) - counts)[which], counts[which]
-        ends = np.cumsum(sizes)
-        total = int(ends[-1]) if len(ends) else 0
-        all_ids = ids[np.repeat(begins - ends + sizes, sizes) + np.arange(total)]
-        bounds = np.r_[0, ends][np.r_[0, np.cumsum(per_text)]]
-        if end_id is not None:
-            all_ids = np.insert(all_ids, bounds[1:], end_id)
-            bounds = bounds + np.arange(len(bounds))
-        return pa.ListArray.from_arrays(pa.array(bounds, type=pa.int32()),
-                                        pa.array(all_ids, type=pa.int32()))
+    def encode_different(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Checked ids of all words in a row, and how many each word has."""
+        ids, counts = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+        for first in range(0, len(words), PART_WORDS):
+            part = words[first:first + PART_WORDS]
+            for found, to in zip(self.check_words(part, *self.encode_words(part)), (ids, counts)):
+                to.append(found)
+        return np.concatenate(ids), np.concatenate(counts)
+
+    def encode(self, texts: pa.Array, end_id: int | None = None) -> Iterator[pa.ListArray]:
+        """Ids of each text, with the end id last if one is given; a part of the texts at a time."""
+        coded, per_text = [], []
+        for part in slices(texts, PART_BYTES):
+            words, counts = self.split([t or b"" for t in part.to_pylist()])
+            coded.append(words.dictionary_encode())
+            per_text.append(counts)
+        if not coded:
+            return
+        coded = pa.chunked_array(coded).unify_dictionaries().chunks
+        ids, counts = self.encode_different(coded[0].dictionary)
+        first = np.cumsum(counts) - counts
+        for part, n_words in zip(coded, per_text):
+            which = part.indices.to_numpy()
+            begins, sizes = first[which], counts[which]
+            ends = np.cumsum(sizes)
+            total = int(ends[-1]) if len(ends) else 0
+            all_ids = ids[np.repeat(begins - ends + sizes, sizes) + np.arange(total)]
+            bounds = np.r_[0, ends][np.r_[0, np.cumsum(n_words)]]
+            if end_id is not None:
+                all_ids = np.insert(all_ids, bounds[1:], end_id)
+                bounds = bounds + np.arange(len(bounds))
+            yield pa.ListArray.from_arrays(pa.array(bounds, type=pa.int32()),
+                                           pa.array(all_ids, type=pa.int32()))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids, without the space put before its first word.
@@ -235,6 +255,17 @@ class PieceTable:
                         type=pa.string())
 
 
+def slices(texts: pa.Array, limit: int) -> Iterator[pa.Array]:
+    """Consecutive texts of about ``limit`` bytes together, a longer text alone."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64)
+    first = 0
+    while first < len(texts):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + limit, side="right")))
+        yield texts[first:last]
+        first = last
+
+
 @lru_cache(maxsize=2)
 def _table(model: bytes) -> PieceTable:
     return PieceTable(model)
@@ -257,12 +288,13 @@ def encode_documents(docs: DataFrame, model: bytes, end: bool = True) -> DataFra
         table = _table(model)
         end_id = table.library.eos_id() if end else None
         for batch in batches:
-            texts = [t or b"" for t in batch["text"].to_pylist()]
-            for first, _, lengths in blocks(texts, BLOCK_BYTES):
-                part = slice(first, first + len(lengths))
-                ids = table.encode(texts[part], end_id)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"][part], ids, table.decode(ids)], ["doc_id", "ids", "decoded"])
+            first = 0
+            for texts in slices(batch["text"], BLOCK_BYTES):
+                for ids in table.encode(texts, end_id):
+                    yield pa.RecordBatch.from_arrays(
+                        [batch["doc_id"][first:first + len(ids)], ids, table.decode(ids)],
+                        ["doc_id", "ids", "decoded"])
+                    first += len(ids)
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     return rows.mapInArrow(encode, "doc_id long, ids array<int>, decoded string")

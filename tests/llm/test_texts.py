@@ -3,8 +3,10 @@
 import base64
 import hashlib
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from tablewright.llm import quality_model, quality_rules, toxicity, web_archives
 from tablewright.llm.license_texts import NOTICES
 from tablewright.llm.licenses import find_notices
-from tablewright.llm.pieces import encode_documents, read_model
+from tablewright.llm.pieces import PieceTable, encode_documents, read_model
 from tablewright.llm.statistics import bounded_sample, learning_labels, text_statistics
 from tablewright.session import work_path
 from tests.llm.corpora import ODD_TEXTS, corpus, documents
@@ -28,6 +30,22 @@ def test_pieces_equal_the_library(spark):
         assert row["decoded"] == library.decode(row["ids"])
 
 
+def test_encoding_needs_little_memory_beside_the_texts():
+    table = PieceTable(read_model())
+    # Made-up words; the texts have 8 MB together.
+    words = np.array([f"word{i}" for i in range(5000)])
+    texts = [" ".join(words[np.random.default_rng(i).integers(0, 5000, 1000)]) for i in range(900)]
+    texts = pa.array(texts, type=pa.binary())
+    tracemalloc.start()
+    try:
+        rows = sum(len(ids) for ids in table.encode(texts, 2))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == len(texts)
+    assert peak < 5 * texts.nbytes
+
+
 def test_archives_round_trip(spark):
     pages = [(i, f"http://page.test/{i}", t) for i, t in enumerate(
         [*ODD_TEXTS, "same é" * 900, "same é" * 900, "WARC/1.1\r\n\r\n\r\n" * 30, None])]
